@@ -1,0 +1,86 @@
+"""Versioned Parquet tables with an atomic commit.
+
+A table is a folder.  Each write lands in a new ``version=<id>`` subfolder and
+becomes visible only when a small commit record naming it is written under
+``_commits/`` afterwards.  Readers take the newest committed version, so a
+reader never sees a half-written table, a job stopped midway leaves the
+previous version in force, and rerunning simply commits a new version.
+Nothing is ever deleted: old versions stay until an operator removes them.
+Commit ids start with a UTC timestamp, so they sort in commit order.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = "version string, meta string"
+
+
+def _new_version() -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    meta: dict | None = None,
+) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and commit it.
+
+    Returns the version id.  ``meta`` is stored with the commit (for example
+    the as_of a report was computed for, or the deliveries it includes).
+    """
+    spark = df.sparkSession
+    version = _new_version()
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/version={version}")
+    record = dict(meta or {})
+    record["schema"] = df.schema.json()
+    record["columns"] = df.columns
+    record["partition_by"] = list(partition_by)
+    commit = spark.createDataFrame([(version, json.dumps(record, default=str))], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
+    return version
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/_commits/*")
+    except AnalysisException:
+        return None
+
+
+def current_commit(spark: SparkSession, path: str) -> tuple[str, dict] | None:
+    """(version, meta) of the newest committed version, or None for no table."""
+    commits = _commits(spark, path)
+    if commits is None:
+        return None
+    rows = commits.orderBy(commits.version.desc()).limit(1).collect()
+    if not rows:
+        return None
+    return rows[0].version, json.loads(rows[0].meta)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed version, with its original column order and types."""
+    found = current_commit(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    version, meta = found
+    schema = T.StructType.fromJson(json.loads(meta["schema"]))
+    return spark.read.schema(schema).parquet(f"{path}/version={version}").select(*meta["columns"])
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return current_commit(spark, path) is not None
