@@ -86,7 +86,8 @@ def _sum_if(cond: Column, value: str) -> Column:
     return F.sum(F.when(cond, F.col(value)))
 
 
-def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column | None = None) -> DataFrame:
+def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column | None = None,
+               all_codes: bool = False) -> DataFrame:
     """Payroll lines summed to (cost_center, site, fiscal_year, fiscal_period).
 
     Per hour class (productive, overtime, sick) the cell holds the number of
@@ -94,23 +95,23 @@ def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column |
     NULL when every value is NULL, as a sum over the lines would be.  Only the
     codes the reports use and the in-scope years are read, and lines without
     a cost center or site are dropped since no dimension can match them.
+    With ``all_codes`` every hour code is kept and ``n_rows`` counts all lines.
     """
     code = F.col("hour_code")
     prod = code <= cfg.productive_max_code
     ot = code == cfg.overtime_code
     sick = code == cfg.sick_code
-    cond = (
-        (F.col("fiscal_year") >= cfg.min_fiscal_year)
-        & (prod | ot | sick)
-        & F.col("cost_center").isNotNull()
-        & F.col("site").isNotNull()
-    )
+    cond = (F.col("fiscal_year") >= cfg.min_fiscal_year) & F.col("cost_center").isNotNull() & F.col("site").isNotNull()
+    if not all_codes:
+        cond = cond & (prod | ot | sick)
     if period_filter is not None:
         cond = cond & period_filter
+    extra = [F.count(F.lit(1)).alias("n_rows")] if all_codes else []
     return (
         pay_hours.where(cond)
         .groupBy(*CELL_KEYS)
         .agg(
+            *extra,
             F.count_if(prod).alias("n_productive"),
             _sum_if(prod, "actual_hours").alias("productive_actual"),
             _sum_if(prod, "budget_hours").alias("productive_budget"),
@@ -124,9 +125,10 @@ def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column |
     )
 
 
-def scoped_cells(inputs: Inputs, cfg: ReportConfig, period_filter: Column | None = None) -> DataFrame:
+def scoped_cells(inputs: Inputs, cfg: ReportConfig, period_filter: Column | None = None,
+                 all_codes: bool = False) -> DataFrame:
     """Hour cells joined to the in-scope hierarchy (hours_site and org_site kept)."""
-    cells = hour_cells(inputs.pay_hours, cfg, period_filter)
+    cells = hour_cells(inputs.pay_hours, cfg, period_filter, all_codes)
     return cells.join(scope_dimension(inputs, cfg), ["cost_center", "site"], "inner").withColumnRenamed(
         "site", "hours_site"
     )

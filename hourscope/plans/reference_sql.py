@@ -243,3 +243,423 @@ SICK_REPORT = _st_report()
 OVERTIME_REPORT_STRICT = _ot_report(strict=True)
 SICK_REPORT_STRICT = _st_report(strict=True)
 OVERTIME_RATE_NET_OF_CASUAL = _ot_report(net=True, caption="Overtime rate excluding casual")
+
+
+# ---------------------------------------------------------------------------
+# Analytic views over the stages above.
+
+def _ot_top_cte() -> str:
+    return (",\not_top AS (SELECT fiscal_year, fiscal_period, junior AS director, overtime_hours, productive_hours, "
+            "overtime_rate FROM ot_rollup WHERE level = 'TOP')")
+
+
+_SCOPED_ONLY = _with(_SCOPED)
+
+BUDGET_VARIANCE = _SCOPED_ONLY + """,
+classes AS (
+    SELECT cost_center, fiscal_year, fiscal_period, 'productive' AS hour_class, actual_hours, budget_hours
+    FROM scoped WHERE hour_code <= 199
+    UNION ALL
+    SELECT cost_center, fiscal_year, fiscal_period, 'overtime', actual_hours, budget_hours
+    FROM scoped WHERE hour_code = 104
+    UNION ALL
+    SELECT cost_center, fiscal_year, fiscal_period, 'sick', actual_hours, budget_hours
+    FROM scoped WHERE hour_code = 206
+),
+g AS (
+    SELECT cost_center, fiscal_year, fiscal_period, hour_class,
+           CAST(SUM(actual_hours) AS DOUBLE) AS a, CAST(SUM(budget_hours) AS DOUBLE) AS b
+    FROM classes GROUP BY 1, 2, 3, 4
+)
+SELECT cost_center, fiscal_year, fiscal_period, hour_class, a AS actual_hours, b AS budget_hours,
+       a - b AS variance, CASE WHEN b IS NULL OR b = 0 THEN NULL ELSE (a - b) / b END AS variance_ratio
+FROM g"""
+
+ROLLING_OVERTIME_RATE = _ot_rollup_sql(("TOP",)) + _ot_top_cte() + """,
+w AS (
+    SELECT fiscal_year, fiscal_period, director,
+           SUM(overtime_hours) OVER win AS window_overtime_hours,
+           SUM(productive_hours) OVER win AS window_productive_hours,
+           CAST(COUNT(*) OVER win AS INTEGER) AS periods_present
+    FROM ot_top
+    WINDOW win AS (PARTITION BY director ORDER BY fiscal_year * 13 + fiscal_period - 1
+                   RANGE BETWEEN 12 PRECEDING AND CURRENT ROW)
+)
+SELECT fiscal_year, fiscal_period, director, window_overtime_hours, window_productive_hours,
+       CASE WHEN window_productive_hours IS NULL THEN NULL WHEN window_productive_hours = 0 THEN 0.0
+            ELSE window_overtime_hours / window_productive_hours END AS rolling_rate,
+       periods_present
+FROM w"""
+
+
+def _both_rollups() -> str:
+    return _with(*_BASE_OT, _overtime_detail(), _owned("ot_owned", "ot_detail"),
+                 _rollup("ot_rollup", "ot_owned", "Overtime rate", *_OT_COLS),
+                 _grain("prod_hrs", "hour_code <= 199", "hours_site"),
+                 _grain("sick", "hour_code = 206", "hours_site"),
+                 _sick_detail(), _owned("st_owned", "st_detail"),
+                 _rollup("st_rollup", "st_owned", "Sick rate", *_ST_COLS))
+
+
+YEAR_TO_DATE_RATES = _both_rollups() + """,
+keys AS (
+    SELECT fiscal_year, fiscal_period, junior AS director FROM ot_rollup WHERE level = 'TOP'
+    UNION
+    SELECT fiscal_year, fiscal_period, junior FROM st_rollup WHERE level = 'TOP'
+),
+ytd AS (
+    SELECT k.fiscal_year, k.fiscal_period, k.director,
+           COALESCE((SELECT SUM(o.overtime_hours) FROM ot_rollup o WHERE o.level = 'TOP'
+                     AND o.junior IS NOT DISTINCT FROM k.director AND o.fiscal_year = k.fiscal_year
+                     AND o.fiscal_period <= k.fiscal_period), 0) AS ytd_overtime_hours,
+           COALESCE((SELECT SUM(o.productive_hours) FROM ot_rollup o WHERE o.level = 'TOP'
+                     AND o.junior IS NOT DISTINCT FROM k.director AND o.fiscal_year = k.fiscal_year
+                     AND o.fiscal_period <= k.fiscal_period), 0) AS ytd_productive_hours,
+           COALESCE((SELECT SUM(s.sick_hours) FROM st_rollup s WHERE s.level = 'TOP'
+                     AND s.junior IS NOT DISTINCT FROM k.director AND s.fiscal_year = k.fiscal_year
+                     AND s.fiscal_period <= k.fiscal_period), 0) AS ytd_sick_hours,
+           COALESCE((SELECT SUM(s.productive_hours) FROM st_rollup s WHERE s.level = 'TOP'
+                     AND s.junior IS NOT DISTINCT FROM k.director AND s.fiscal_year = k.fiscal_year
+                     AND s.fiscal_period <= k.fiscal_period), 0) AS ytd_net_productive_hours
+    FROM keys k
+)
+SELECT fiscal_year, fiscal_period, director, ytd_overtime_hours, ytd_productive_hours,
+       CASE WHEN ytd_productive_hours = 0 THEN 0.0 ELSE ytd_overtime_hours / ytd_productive_hours END,
+       ytd_sick_hours, ytd_net_productive_hours,
+       CASE WHEN ytd_net_productive_hours = 0 THEN 0.0 ELSE ytd_sick_hours / ytd_net_productive_hours END
+FROM ytd"""
+
+RATE_CHANGE = _both_rollups() + "," + _PERIODS.format(cutoff=CUTOFF) + """,
+tops AS (
+    SELECT 'overtime' AS report, fiscal_year, fiscal_period, junior AS director, overtime_rate AS rate,
+           fiscal_year * 13 + fiscal_period - 1 AS idx FROM ot_rollup WHERE level = 'TOP'
+    UNION ALL
+    SELECT 'sick', fiscal_year, fiscal_period, junior, sick_rate, fiscal_year * 13 + fiscal_period - 1
+    FROM st_rollup WHERE level = 'TOP'
+)
+SELECT t.report, t.fiscal_year, t.fiscal_period, t.director, t.rate, p.rate AS prev_rate,
+       y.rate AS year_ago_rate, t.rate - p.rate AS change_prev, t.rate - y.rate AS change_year
+FROM tops t
+JOIN periods d ON d.fiscal_year = t.fiscal_year AND d.fiscal_period = t.fiscal_period
+LEFT JOIN tops p ON p.report = t.report AND p.director IS NOT DISTINCT FROM t.director AND p.idx = t.idx - 1
+LEFT JOIN tops y ON y.report = t.report AND y.director IS NOT DISTINCT FROM t.director AND y.idx = t.idx - 13"""
+
+_KEPT = "program IS NOT NULL AND program NOT IN ('Volunteer Services', 'Research Operations', 'Retail Food Services')"
+
+PROGRAM_RATES = _with(*_BASE_OT, _overtime_detail(), _grain("prod_hrs", "hour_code <= 199", "hours_site"),
+                      _grain("sick", "hour_code = 206", "hours_site"), _sick_detail()) + f""",
+o AS (SELECT program, fiscal_year, fiscal_period, SUM(overtime_hours) AS oh, SUM(productive_hours) AS ph
+      FROM ot_detail WHERE {_KEPT} GROUP BY 1, 2, 3),
+s AS (SELECT program, fiscal_year, fiscal_period, SUM(sick_hours) AS sh, SUM(productive_hours) AS nh
+      FROM st_detail WHERE {_KEPT} GROUP BY 1, 2, 3)
+SELECT COALESCE(o.program, s.program) AS program, COALESCE(o.fiscal_year, s.fiscal_year) AS fiscal_year,
+       COALESCE(o.fiscal_period, s.fiscal_period) AS fiscal_period,
+       CAST(o.oh AS DOUBLE), CAST(o.ph AS DOUBLE),
+       CASE WHEN o.ph IS NULL THEN NULL WHEN o.ph = 0 THEN 0.0 ELSE CAST(o.oh AS DOUBLE) / CAST(o.ph AS DOUBLE) END,
+       CAST(s.sh AS DOUBLE), CAST(s.nh AS DOUBLE),
+       CASE WHEN s.nh IS NULL THEN NULL WHEN s.nh = 0 THEN 0.0 ELSE CAST(s.sh AS DOUBLE) / CAST(s.nh AS DOUBLE) END
+FROM o FULL JOIN s ON o.program = s.program AND o.fiscal_year = s.fiscal_year AND o.fiscal_period = s.fiscal_period"""
+
+SITE_RATES = _SCOPED_ONLY + """,
+g AS (
+    SELECT hours_site AS site, fiscal_year, fiscal_period,
+           CAST(COALESCE(SUM(CASE WHEN hour_code <= 199 THEN actual_hours END), 0) AS DOUBLE) AS p,
+           CAST(COALESCE(SUM(CASE WHEN hour_code = 104 THEN actual_hours END), 0) AS DOUBLE) AS o,
+           CAST(COALESCE(SUM(CASE WHEN hour_code = 206 THEN actual_hours END), 0) AS DOUBLE) AS s
+    FROM scoped GROUP BY 1, 2, 3
+)
+SELECT site, fiscal_year, fiscal_period, p, o, s,
+       CASE WHEN p = 0 THEN 0.0 ELSE o / p END, CASE WHEN p = 0 THEN 0.0 ELSE s / p END
+FROM g"""
+
+CASUAL_SHARE = _with(_SCOPED, _grain("prod_org", "hour_code <= 199", "org_site"), _CASUAL) + """,
+p AS (SELECT program, fiscal_year, fiscal_period, SUM(act) AS ph FROM prod_org GROUP BY 1, 2, 3),
+c AS (SELECT program, fiscal_year, fiscal_period, SUM(cp) AS ch FROM casual GROUP BY 1, 2, 3)
+SELECT p.program, p.fiscal_year, p.fiscal_period, CAST(p.ph AS DOUBLE), CAST(COALESCE(c.ch, 0) AS DOUBLE),
+       CASE WHEN p.ph IS NULL THEN NULL WHEN p.ph = 0 THEN 0.0
+            ELSE CAST(COALESCE(c.ch, 0) AS DOUBLE) / CAST(p.ph AS DOUBLE) END
+FROM p LEFT JOIN c ON p.program IS NOT DISTINCT FROM c.program AND p.fiscal_year = c.fiscal_year
+    AND p.fiscal_period = c.fiscal_period"""
+
+OVERTIME_STREAKS = _ot_rollup_sql(("BOTTOM",)) + """,
+per AS (
+    SELECT junior AS cost_center, fiscal_year, fiscal_period, SUM(overtime_hours) AS oh,
+           SUM(productive_hours) AS ph, fiscal_year * 13 + fiscal_period - 1 AS idx
+    FROM ot_rollup GROUP BY 1, 2, 3
+),
+high AS (
+    SELECT *, idx - ROW_NUMBER() OVER (PARTITION BY cost_center ORDER BY idx) AS run
+    FROM per WHERE (CASE WHEN ph IS NULL THEN NULL WHEN ph = 0 THEN 0.0 ELSE oh / ph END) > 0.10
+),
+runs AS (
+    SELECT cost_center, MIN(idx) AS s, MAX(idx) AS e, COUNT(*) AS n, SUM(oh) AS oh, SUM(ph) AS ph
+    FROM high GROUP BY cost_center, run
+)
+SELECT cost_center, CAST(s // 13 AS INTEGER), CAST(s % 13 + 1 AS INTEGER), CAST(e // 13 AS INTEGER),
+       CAST(e % 13 + 1 AS INTEGER), CAST(n AS INTEGER), oh, ph
+FROM runs WHERE n >= 3"""
+
+TOP_COST_CENTERS_BY_DIRECTOR = (_with(*_BASE_OT, _overtime_detail(), _owned("ot_owned", "ot_detail"))
+                                + "," + _PERIODS.format(cutoff=CUTOFF) + """,
+per AS (
+    SELECT o.fiscal_year, o.fiscal_period, o.director, o.cost_center,
+           CAST(SUM(o.overtime_hours) AS DOUBLE) AS oh, CAST(SUM(o.productive_hours) AS DOUBLE) AS ph
+    FROM ot_owned o JOIN periods d ON d.fiscal_year = o.fiscal_year AND d.fiscal_period = o.fiscal_period
+    GROUP BY 1, 2, 3, 4
+),
+ranked AS (
+    SELECT *, oh / ph AS rate,
+           ROW_NUMBER() OVER (PARTITION BY fiscal_year, fiscal_period, director
+                              ORDER BY oh / ph DESC, cost_center ASC) AS rnk
+    FROM per WHERE director IS NOT NULL AND ph >= 100
+)
+SELECT fiscal_year, fiscal_period, director, CAST(rnk AS INTEGER), cost_center, oh, ph, rate
+FROM ranked WHERE rnk <= 5""")
+
+OVERTIME_OUTLIERS = _SCOPED_ONLY + """,
+per AS (
+    SELECT cost_center, fiscal_year, fiscal_period, fiscal_year * 13 + fiscal_period - 1 AS idx,
+           SUM(CASE WHEN hour_code <= 199 THEN actual_hours END) AS p,
+           COALESCE(SUM(CASE WHEN hour_code = 104 THEN actual_hours END), 0) AS o
+    FROM scoped GROUP BY 1, 2, 3
+),
+r AS (
+    SELECT cost_center, fiscal_year, fiscal_period, idx,
+           CASE WHEN p IS NULL OR p <= 0 THEN NULL ELSE CAST(o AS DOUBLE) / CAST(p AS DOUBLE) END AS rate
+    FROM per
+),
+b AS (
+    SELECT *, COUNT(rate) OVER win AS n, AVG(rate) OVER win AS m, STDDEV_POP(rate) OVER win AS sd
+    FROM r WINDOW win AS (PARTITION BY cost_center ORDER BY idx RANGE BETWEEN 13 PRECEDING AND 1 PRECEDING)
+)
+SELECT cost_center, fiscal_year, fiscal_period, rate, m, sd, (rate - m) / sd
+FROM b WHERE n >= 8 AND rate IS NOT NULL AND sd <> 0 AND ABS((rate - m) / sd) >= 3"""
+
+BUDGET_RATE_REPORT = (_both_rollups() + "," + _PERIODS.format(cutoff=CUTOFF) + """,
+t AS (
+    SELECT 'overtime' AS report, fiscal_year, fiscal_period, junior AS director, overtime_rate AS rate,
+           budget_overtime_hours AS bm, budget_productive_hours AS bp FROM ot_rollup WHERE level = 'TOP'
+    UNION ALL
+    SELECT 'sick', fiscal_year, fiscal_period, junior, sick_rate, budget_sick_hours, budget_productive_hours
+    FROM st_rollup WHERE level = 'TOP'
+),
+r AS (
+    SELECT t.*, CASE WHEN bp IS NULL THEN NULL WHEN bp = 0 THEN 0.0 ELSE bm / bp END AS budget_rate
+    FROM t JOIN periods d ON d.fiscal_year = t.fiscal_year AND d.fiscal_period = t.fiscal_period
+)
+SELECT report, fiscal_year, fiscal_period, director, rate, budget_rate, rate - budget_rate FROM r""")
+
+# ---------------------------------------------------------------------------
+# Audits and profiles.
+
+_DISTINCT_POSTINGS = "postings AS (SELECT DISTINCT * FROM pay_hours)"
+
+PAY_RUN_TOTALS = "WITH " + _DISTINCT_POSTINGS + """
+SELECT pay_date, site, CASE WHEN hour_code <= 199 THEN 'productive' ELSE 'non_productive' END AS hour_class,
+       COUNT(*) AS postings, CAST(SUM(actual_hours) AS DOUBLE) AS actual_hours,
+       COUNT(DISTINCT cost_center) AS cost_centers
+FROM postings GROUP BY 1, 2, 3"""
+
+UNRESOLVED_HOURS_AUDIT = """
+WITH r AS (
+    SELECT h.fiscal_year, h.actual_hours,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM cost_centers c WHERE c.cost_center = h.cost_center)
+                    THEN 'no_cost_center'
+                WHEN NOT EXISTS (SELECT 1 FROM cost_centers c JOIN units u ON u.cost_center_id = c.cost_center_id
+                                 WHERE c.cost_center = h.cost_center AND u.site = h.site) THEN 'no_unit'
+                WHEN NOT EXISTS (SELECT 1 FROM cost_centers c JOIN units u ON u.cost_center_id = c.cost_center_id
+                                 JOIN org_programs o ON o.unit_id = u.unit_id
+                                 WHERE c.cost_center = h.cost_center AND u.site = h.site) THEN 'no_program'
+                WHEN NOT EXISTS (SELECT 1 FROM owner_map m WHERE m.cost_center = h.cost_center AND m.site = h.site)
+                    THEN 'no_owner'
+           END AS reason
+    FROM pay_hours h
+)
+SELECT reason, fiscal_year, COUNT(*) AS rows, CAST(SUM(actual_hours) AS DOUBLE) AS actual_hours
+FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+GRAIN_MULTIPLICATION_AUDIT = _with(*_BASE_OT, _overtime_detail()) + """,
+per AS (
+    SELECT entity, program, cost_center, site, fiscal_year, fiscal_period, COUNT(*) AS detail_rows,
+           COUNT(DISTINCT sub_program) AS sub_programs, SUM(casual_productive_hours) AS dc
+    FROM ot_detail GROUP BY 1, 2, 3, 4, 5, 6 HAVING COUNT(*) > 1
+),
+c6 AS (SELECT entity, program, cost_center, site, fiscal_year, fiscal_period, SUM(cp) AS c
+       FROM casual GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT p.entity, p.program, p.cost_center, p.site, p.fiscal_year, p.fiscal_period, p.detail_rows,
+       p.sub_programs, CAST(p.dc - COALESCE(c.c, 0) AS DOUBLE)
+FROM per p LEFT JOIN c6 c ON p.entity = c.entity AND p.program = c.program AND p.cost_center = c.cost_center
+    AND p.site = c.site AND p.fiscal_year = c.fiscal_year AND p.fiscal_period = c.fiscal_period"""
+
+CASUAL_ORPHAN_AUDIT = """
+WITH r AS (
+    SELECT h.fiscal_year, h.productive_hours,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM units u WHERE u.unit_id = h.unit_id) THEN 'unknown_unit'
+                WHEN NOT EXISTS (SELECT 1 FROM units u WHERE u.unit_id = h.unit_id AND u.site = h.site)
+                    THEN 'site_mismatch'
+                WHEN NOT EXISTS (SELECT 1 FROM units u JOIN cost_centers c ON c.cost_center_id = u.cost_center_id
+                                 WHERE u.unit_id = h.unit_id AND c.cost_center = h.cost_center)
+                    THEN 'cost_center_mismatch'
+           END AS issue
+    FROM casual_hours h
+)
+SELECT issue, fiscal_year, COUNT(*) AS rows, CAST(SUM(productive_hours) AS DOUBLE) AS productive_hours
+FROM r WHERE issue IS NOT NULL GROUP BY 1, 2"""
+
+CALENDAR_VALIDATION = """
+WITH per AS (
+    SELECT fiscal_year, fiscal_period, COUNT(*) AS n, COUNT(DISTINCT calendar_date) AS nd,
+           COUNT(DISTINCT (period_label, period_start, period_end, period_end_id)) AS nl,
+           MIN(calendar_date) AS d0, MAX(calendar_date) AS d1, MIN(period_start) AS s, MAX(period_end) AS e,
+           BOOL_OR(period_end_id IS NULL OR period_end_id <> CAST(strftime(period_end, '%Y%m%d') AS INTEGER)) AS bad_id
+    FROM fiscal_calendar GROUP BY 1, 2
+),
+o AS (SELECT *, LAG(e) OVER (ORDER BY fiscal_year, fiscal_period) AS pe FROM per)
+SELECT fiscal_year, fiscal_period, 'one_label' AS rule FROM o WHERE nl > 1
+UNION ALL
+SELECT fiscal_year, fiscal_period, 'days' FROM o
+WHERE NOT COALESCE(n = nd AND n = date_diff('day', s, e) + 1 AND d0 = s AND d1 = e, FALSE)
+UNION ALL
+SELECT fiscal_year, fiscal_period, 'end_id' FROM o WHERE bad_id
+UNION ALL
+SELECT fiscal_year, fiscal_period, 'contiguous' FROM o WHERE pe IS NOT NULL AND NOT COALESCE(s = pe + 1, FALSE)
+UNION ALL
+SELECT fiscal_year, CAST(NULL AS INTEGER), 'count' FROM per GROUP BY fiscal_year HAVING COUNT(*) <> 13"""
+
+POSTING_LAG_PROFILE = "WITH " + _DISTINCT_POSTINGS + """,
+ends AS (SELECT DISTINCT fiscal_year, fiscal_period, period_end FROM fiscal_calendar),
+l AS (
+    SELECT p.posting_id, p.fiscal_year, p.fiscal_period, p.actual_hours,
+           date_diff('day', e.period_end, CAST(p.posted_at AS DATE)) AS lag
+    FROM postings p JOIN ends e ON e.fiscal_year = p.fiscal_year AND e.fiscal_period = p.fiscal_period
+)
+SELECT fiscal_year, fiscal_period,
+       CASE WHEN lag < 0 THEN 'before_end' WHEN lag <= 7 THEN '0-7' WHEN lag <= 30 THEN '8-30'
+            WHEN lag <= 90 THEN '31-90' ELSE '91+' END AS band,
+       COUNT(DISTINCT posting_id) AS rows, CAST(SUM(actual_hours) AS DOUBLE) AS actual_hours
+FROM l GROUP BY 1, 2, 3"""
+
+CODE_TEXT_AUDIT = r"""
+WITH v AS (
+    SELECT cost_center, COUNT(*) AS rows, CAST(SUM(actual_hours) AS DOUBLE) AS actual_hours
+    FROM pay_hours GROUP BY cost_center
+)
+SELECT v.cost_center,
+       CASE WHEN EXISTS (SELECT 1 FROM cost_centers c
+                         WHERE regexp_replace(c.cost_center, '^\s+|\s+$', '', 'g')
+                             = regexp_replace(v.cost_center, '^\s+|\s+$', '', 'g'))
+            THEN 'trim_match' ELSE 'unknown' END AS status,
+       v.rows, v.actual_hours
+FROM v WHERE NOT EXISTS (SELECT 1 FROM cost_centers c WHERE c.cost_center = v.cost_center)"""
+
+REVERSAL_SUMMARY = "WITH " + _DISTINCT_POSTINGS + """
+SELECT cost_center, fiscal_year, COUNT(*) FILTER (WHERE actual_hours < 0) AS reversals,
+       CAST(SUM(actual_hours) FILTER (WHERE actual_hours < 0) AS DOUBLE),
+       CAST(SUM(actual_hours) FILTER (WHERE actual_hours > 0) AS DOUBLE),
+       CAST(SUM(actual_hours) AS DOUBLE)
+FROM postings GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE actual_hours < 0) > 0"""
+
+DEDUP_POSTINGS = """
+WITH a AS (SELECT fiscal_year, COUNT(*) AS rows, SUM(actual_hours) AS s FROM pay_hours GROUP BY 1),
+d AS (SELECT fiscal_year, COUNT(*) AS n, SUM(actual_hours) AS s FROM (SELECT DISTINCT * FROM pay_hours) q GROUP BY 1)
+SELECT a.fiscal_year, a.rows, d.n, a.rows - d.n, CAST(COALESCE(a.s - d.s, 0) AS DOUBLE)
+FROM a JOIN d ON a.fiscal_year IS NOT DISTINCT FROM d.fiscal_year"""
+
+HOT_COST_CENTER_PROFILE = """
+WITH per AS (
+    SELECT cost_center, COUNT(*) AS rows, CAST(SUM(actual_hours) AS DOUBLE) AS actual_hours,
+           COUNT(DISTINCT site) AS sites
+    FROM pay_hours GROUP BY cost_center
+),
+t AS (SELECT *, ROW_NUMBER() OVER (ORDER BY rows DESC, cost_center ASC NULLS LAST) AS rnk FROM per)
+SELECT CAST(rnk AS INTEGER), cost_center, rows, rows / (SELECT CAST(COUNT(*) AS DOUBLE) FROM pay_hours),
+       actual_hours, sites
+FROM t WHERE rnk <= 20"""
+
+APPROX_HEAVY_COST_CENTERS = """
+SELECT cost_center, COUNT(*) AS est_rows FROM pay_hours GROUP BY cost_center
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM pay_hours)"""
+
+CASUAL_EMPLOYEE_SUMMARY = """
+SELECT employee_id, fiscal_year, CAST(SUM(productive_hours) AS DOUBLE), CAST(SUM(sick_hours) AS DOUBLE),
+       CAST(SUM(overtime_hours) AS DOUBLE), COUNT(DISTINCT unit_id), COUNT(DISTINCT cost_center),
+       COUNT(DISTINCT fiscal_period)
+FROM (SELECT DISTINCT * FROM casual_hours) q GROUP BY 1, 2"""
+
+CASUAL_CROSS_PROGRAM_STAFF = """
+WITH l AS (
+    SELECT DISTINCT c.employee_id, c.fiscal_year, c.fiscal_period,
+           CASE WHEN o.unit_id = 3 THEN 'Volunteer Resources' ELSE o.program END AS program
+    FROM casual_hours c JOIN org_programs o ON o.unit_id = c.unit_id
+)
+SELECT employee_id, fiscal_year, fiscal_period, COUNT(*) AS programs, list_sort(list(program)) AS program_list
+FROM l WHERE program IS NOT NULL GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2"""
+
+HOURS_BY_CODE_WIDE = "WITH " + _DISTINCT_POSTINGS + """,
+g AS (
+    SELECT cost_center, site, fiscal_year, fiscal_period,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code = 101), 0) AS a,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code = 104), 0) AS b,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code <= 199 AND hour_code NOT IN (101, 104)), 0) AS c,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code = 206), 0) AS d,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code = 201), 0) AS e,
+           COALESCE(SUM(actual_hours) FILTER (WHERE hour_code > 199 AND hour_code NOT IN (201, 206)), 0) AS f
+    FROM postings GROUP BY 1, 2, 3, 4
+)
+SELECT cost_center, site, fiscal_year, fiscal_period, CAST(a AS DOUBLE), CAST(b AS DOUBLE), CAST(c AS DOUBLE),
+       CAST(d AS DOUBLE), CAST(e AS DOUBLE), CAST(f AS DOUBLE), CAST(a + b + c + d + e + f AS DOUBLE)
+FROM g"""
+
+BUDGET_FIT_BY_COST_CENTER = "WITH " + _DISTINCT_POSTINGS + """,
+per AS (
+    SELECT cost_center, fiscal_year, fiscal_period, CAST(SUM(actual_hours) AS DOUBLE) AS y,
+           CAST(SUM(budget_hours) AS DOUBLE) AS x
+    FROM postings WHERE hour_code <= 199 GROUP BY 1, 2, 3
+)
+SELECT cost_center, COUNT(*) AS n, regr_slope(y, x), regr_intercept(y, x), corr(x, y) * corr(x, y)
+FROM per WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY cost_center
+HAVING COUNT(*) >= 3 AND var_pop(x) > 0"""
+
+PERIOD_COVERAGE = _with(_PERIODS.format(cutoff=CUTOFF)) + """,
+g AS (
+    SELECT fiscal_year, fiscal_period, COUNT(DISTINCT posting_id) AS n, COUNT(DISTINCT cost_center) AS c
+    FROM pay_hours WHERE actual_hours IS NOT NULL GROUP BY 1, 2
+)
+SELECT p.period_label, p.fiscal_year, p.fiscal_period, p.period_end, COALESCE(g.n, 0), COALESCE(g.c, 0)
+FROM periods p LEFT JOIN g ON g.fiscal_year = p.fiscal_year AND g.fiscal_period = p.fiscal_period"""
+
+LOAD_DIMENSIONS = """
+SELECT 'cost_centers' AS dimension, cost_center AS key, COUNT(*) AS rows,
+       COUNT(DISTINCT (cost_center_id, cost_center, cost_center_name)) AS distinct_rows
+FROM cost_centers WHERE cost_center IS NOT NULL GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'units', CAST(cost_center_id AS VARCHAR) || '|' || site, COUNT(*), COUNT(DISTINCT (unit_id, cost_center_id, site))
+FROM units WHERE cost_center_id IS NOT NULL AND site IS NOT NULL GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'org_programs', CAST(unit_id AS VARCHAR), COUNT(*),
+       COUNT(DISTINCT (unit_id, entity, entity_program, program, sub_program, site))
+FROM org_programs WHERE unit_id IS NOT NULL GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'owner_map', cost_center || '|' || site, COUNT(*), COUNT(DISTINCT (cost_center, site, director, manager))
+FROM owner_map WHERE cost_center IS NOT NULL AND site IS NOT NULL GROUP BY 2 HAVING COUNT(*) > 1"""
+
+OWNER_HIERARCHY = """
+WITH pairs AS (
+    SELECT DISTINCT c.cost_center, u.site FROM units u JOIN cost_centers c ON c.cost_center_id = u.cost_center_id
+)
+SELECT p.cost_center, p.site,
+       CASE WHEN p.cost_center IN ('0000420') AND p.site = '100' THEN 'Unallocated' ELSE m.director END,
+       CASE WHEN p.cost_center IN ('0000420') AND p.site = '100' THEN 'Unallocated'
+            ELSE COALESCE(m.manager, m.director) END,
+       CASE WHEN p.cost_center IN ('0000420') AND p.site = '100' THEN 'override'
+            WHEN m.cost_center IS NOT NULL THEN 'map' ELSE 'unmapped' END
+FROM pairs p LEFT JOIN owner_map m ON m.cost_center = p.cost_center AND m.site = p.site"""
+
+UNIT_DIMENSION = """
+SELECT u.unit_id, u.cost_center_id, c.cost_center, u.site, o.entity, o.entity_program,
+       CASE WHEN o.unit_id = 3 THEN 'Volunteer Resources' ELSE o.program END, o.sub_program,
+       o.site AS org_site, m.director, m.manager
+FROM units u
+LEFT JOIN cost_centers c ON c.cost_center_id = u.cost_center_id
+LEFT JOIN org_programs o ON o.unit_id = u.unit_id
+LEFT JOIN owner_map m ON m.cost_center = c.cost_center AND m.site = u.site"""
