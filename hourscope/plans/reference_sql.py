@@ -22,19 +22,20 @@ periods AS (
     LIMIT 39
 )"""
 
-_SCOPED = """
+_SCOPED_TEMPLATE = """
 scoped AS (
     SELECT o.entity, o.entity_program,
            CASE WHEN o.unit_id = 3 THEN 'Volunteer Resources' ELSE o.program END AS program,
            o.sub_program, h.cost_center, h.site AS hours_site, o.site AS org_site, o.unit_id,
            h.fiscal_year, h.fiscal_period, h.hour_code, h.actual_hours, h.budget_hours
-    FROM pay_hours h
+    FROM {hours} h
     JOIN cost_centers c ON h.cost_center = c.cost_center
     JOIN units u ON u.cost_center_id = c.cost_center_id AND u.site = h.site
     JOIN org_programs o ON o.unit_id = u.unit_id
     WHERE o.entity IN ('Main Hospital') AND o.entity_program IN ('Acute Care', 'Community Care')
       AND h.fiscal_year >= 2015
 )"""
+_SCOPED = _SCOPED_TEMPLATE.format(hours="pay_hours")
 
 
 def _grain(name: str, code_filter: str, site: str) -> str:
@@ -663,3 +664,93 @@ FROM units u
 LEFT JOIN cost_centers c ON c.cost_center_id = u.cost_center_id
 LEFT JOIN org_programs o ON o.unit_id = u.unit_id
 LEFT JOIN owner_map m ON m.cost_center = c.cost_center AND m.site = u.site"""
+
+
+# ---------------------------------------------------------------------------
+# Scheduled runs, point-in-time views and ingestion.
+
+_REFRESH_SELECT = """
+SELECT '{report}' AS report, d.period_label, d.period_end, r.fiscal_year, r.fiscal_period, r.level,
+       r.indicator_name, r.senior, r.junior, r.{measure} AS measure_hours, r.{budget} AS budget_measure_hours,
+       r.productive_hours, r.casual_productive_hours, r.budget_productive_hours, r.{rate} AS rate
+FROM {rollup} r JOIN periods d ON r.fiscal_year = d.fiscal_year AND r.fiscal_period = d.fiscal_period"""
+
+WORKFORCE_REPORTS_REFRESH = (_both_rollups() + "," + _PERIODS.format(cutoff=CUTOFF)
+                             + _REFRESH_SELECT.format(report="overtime", measure="overtime_hours",
+                                                      budget="budget_overtime_hours", rate="overtime_rate",
+                                                      rollup="ot_rollup")
+                             + "\nUNION ALL" + _REFRESH_SELECT.format(report="sick", measure="sick_hours",
+                                                                      budget="budget_sick_hours", rate="sick_rate",
+                                                                      rollup="st_rollup"))
+
+INCREMENTAL_REPORT_REFRESH = WORKFORCE_REPORTS_REFRESH
+
+LEVEL_TOTALS_CHECK = f"""
+WITH r AS ({WORKFORCE_REPORTS_REFRESH}),
+s AS (
+    SELECT report, fiscal_year, fiscal_period, level, SUM(measure_hours) AS m, SUM(productive_hours) AS p,
+           SUM(budget_productive_hours) AS b
+    FROM r GROUP BY 1, 2, 3, 4
+)
+SELECT a.report, a.fiscal_year, a.fiscal_period, a.level, a.m, a.p, a.b,
+       NOT EXISTS (
+           SELECT 1 FROM s o WHERE o.report = a.report AND o.fiscal_year = a.fiscal_year
+             AND o.fiscal_period = a.fiscal_period AND o.level <> a.level
+             AND ((a.m IS NULL) <> (o.m IS NULL) OR abs(a.m - o.m) > 1e-9 * greatest(abs(a.m), abs(o.m))
+               OR (a.p IS NULL) <> (o.p IS NULL) OR abs(a.p - o.p) > 1e-9 * greatest(abs(a.p), abs(o.p))
+               OR (a.b IS NULL) <> (o.b IS NULL) OR abs(a.b - o.b) > 1e-9 * greatest(abs(a.b), abs(o.b)))
+       ) AS consistent
+FROM s a"""
+
+
+def _point_in_time(known_at: str, cutoff: str) -> str:
+    hours = f"(SELECT * FROM pay_hours WHERE posted_at < TIMESTAMP '{known_at}')"
+    base = [_SCOPED_TEMPLATE.format(hours=hours), _grain("prod_org", "hour_code <= 199", "org_site"),
+            _grain("ot_org", "hour_code = 104", "org_site"), _CASUAL]
+    return (_with(*base, _overtime_detail(), _owned("ot_owned", "ot_detail"),
+                  _rollup("ot_rollup", "ot_owned", "Overtime rate", *_OT_COLS))
+            + "," + _PERIODS.format(cutoff=cutoff)
+            + "\nSELECT d.period_label, d.period_end, r.* FROM ot_rollup r "
+              "JOIN periods d ON r.fiscal_year = d.fiscal_year AND r.fiscal_period = d.fiscal_period")
+
+
+POINT_IN_TIME_OVERTIME_REPORT = _point_in_time("2026-07-01 00:00:00", "2026-06-30")
+
+
+def _diff(a: str, b: str) -> str:
+    return (f"(NOT ({a} IS NULL AND {b} IS NULL) AND (({a} IS NULL) <> ({b} IS NULL) "
+            f"OR abs({a} - {b}) > 1e-9 * greatest(abs({a}), abs({b}))))")
+
+
+OVERTIME_RESTATEMENTS = f"""
+WITH o AS ({_point_in_time("2026-10-01 00:00:00", "2026-09-30")}),
+n AS ({_point_in_time("2027-01-08 00:00:00", "2026-09-30")}),
+j AS (
+    SELECT o.fiscal_year AS oy, n.fiscal_year AS ny, o.fiscal_period AS op, n.fiscal_period AS np,
+           o.level AS ol, n.level AS nl, o.senior AS os, n.senior AS ns, o.junior AS oj, n.junior AS nj,
+           o.overtime_hours AS a1, n.overtime_hours AS b1, o.productive_hours AS a2, n.productive_hours AS b2,
+           o.overtime_rate AS a3, n.overtime_rate AS b3, o.level IS NOT NULL AS has_old, n.level IS NOT NULL AS has_new
+    FROM o FULL JOIN n ON o.fiscal_year = n.fiscal_year AND o.fiscal_period = n.fiscal_period
+        AND o.level = n.level AND o.senior IS NOT DISTINCT FROM n.senior AND o.junior IS NOT DISTINCT FROM n.junior
+)
+SELECT COALESCE(ny, oy), COALESCE(np, op), COALESCE(nl, ol), CASE WHEN has_new THEN ns ELSE os END,
+       CASE WHEN has_new THEN nj ELSE oj END,
+       CASE WHEN NOT has_old THEN 'added' WHEN NOT has_new THEN 'removed' ELSE 'changed' END,
+       a1, b1, a2, b2, a3, b3
+FROM j WHERE {_diff('a1', 'b1')} OR {_diff('a2', 'b2')} OR {_diff('a3', 'b3')}"""
+
+INGEST_PAY_HOURS = """
+SELECT DISTINCT h.* FROM pay_hours h
+WHERE h.fiscal_year IS NOT NULL AND h.fiscal_period IS NOT NULL
+  AND EXISTS (SELECT 1 FROM fiscal_calendar c WHERE c.fiscal_year = h.fiscal_year
+              AND c.fiscal_period = h.fiscal_period)
+  AND h.hour_code BETWEEN 100 AND 299 AND h.cost_center IS NOT NULL AND h.site IS NOT NULL"""
+
+INGEST_CASUAL_HOURS = """
+SELECT DISTINCT h.* FROM casual_hours h
+WHERE EXISTS (SELECT 1 FROM units u WHERE u.unit_id = h.unit_id)
+  AND EXISTS (SELECT 1 FROM fiscal_calendar c WHERE c.fiscal_year = h.fiscal_year
+              AND c.fiscal_period = h.fiscal_period)
+  AND NOT (h.productive_hours IS NULL AND h.sick_hours IS NULL AND h.overtime_hours IS NULL)"""
+
+UPSERT_PAY_HOURS = "SELECT DISTINCT * FROM pay_hours"

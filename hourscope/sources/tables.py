@@ -1,12 +1,16 @@
-"""Versioned Parquet tables with an atomic commit.
-
-A table is a folder.  Each write lands in a new ``version=<id>`` subfolder and
-becomes visible only when a small commit record naming it is written under
-``_commits/`` afterwards.  Readers take the newest committed version, so a
-reader never sees a half-written table, a job stopped midway leaves the
-previous version in force, and rerunning simply commits a new version.
-Nothing is ever deleted: old versions stay until an operator removes them.
-Commit ids start with a UTC timestamp, so they sort in commit order.
+"""Versioned Parquet tables with an atomic commit and partition-level replace.
+
+A table is a folder.  Each write lands in a new ``version=<id>`` subfolder
+(partitioned inside as requested) and becomes visible only when a small
+commit record is written under ``_commits/`` afterwards.  The record lists
+the partition folders that make up the table at that commit, so a write can
+replace some partitions and keep the others where they are: a merge or an
+incremental refresh rewrites only what it touches.
+
+Readers take the newest commit, so they never see a half-written table; a job
+stopped midway leaves the previous commit in force, and rerunning simply
+commits again.  Nothing is deleted: superseded folders stay until an operator
+removes them.  Commit ids start with a UTC timestamp, so they sort in order.
 """
 
 from __future__ import annotations
@@ -14,10 +18,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = "version string, meta string"
@@ -28,16 +33,44 @@ def _new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _written_parts(spark: SparkSession, path: str, version: str, partition_by: Sequence[str]) -> list[str]:
+    """Partition folders (relative to the table) that a version's files live in.
+
+    Taken from the file listing, so it costs no Spark job.
+    """
+    marker = f"version={version}"
+    try:
+        files = spark.read.parquet(f"{path}/{marker}").inputFiles()
+    except AnalysisException:
+        return []
+    parts = set()
+    for f in files:
+        rel = f[f.rindex(marker):]
+        folder = rel.rsplit("/", 1)[0]
+        parts.add(folder)
+    return sorted(parts)
+
+
+def _part_key(part: str) -> str:
+    """The partition values of a folder, without its version (e.g. 'fiscal_year=2024')."""
+    return part.split("/", 1)[1] if "/" in part else ""
+
+
 def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     meta: dict | None = None,
+    replace_partitions: Iterable[str] | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``path`` and commit it.
-
-    Returns the version id.  ``meta`` is stored with the commit (for example
-    the as_of a report was computed for, or the deliveries it includes).
+    """Write ``df`` to the table at ``path`` and commit it; returns the version id.
+
+    By default the new rows replace the whole table.  With
+    ``replace_partitions`` (partition keys such as ``'fiscal_year=2024'``) only
+    those partitions are replaced: the rows of ``df`` must all fall in them, and
+    every other partition of the current commit is kept as it is.  ``meta`` is
+    stored with the commit (for example the as_of of a report or the list of
+    deliveries a table includes).
     """
     spark = df.sparkSession
     version = _new_version()
@@ -45,42 +78,59 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/version={version}")
+    new_parts = _written_parts(spark, path, version, partition_by)
+    if replace_partitions is not None:
+        current = current_commit(spark, path)
+        keep_from = current[1].get("parts", []) if current else []
+        replaced = set(replace_partitions)
+        stray = [p for p in new_parts if _part_key(p) not in replaced]
+        if stray:
+            raise ValueError(f"rows outside the replaced partitions: {stray[:3]}")
+        parts = [p for p in keep_from if _part_key(p) not in replaced] + new_parts
+    else:
+        parts = new_parts
     record = dict(meta or {})
-    record["schema"] = df.schema.json()
-    record["columns"] = df.columns
-    record["partition_by"] = list(partition_by)
+    record.update(
+        schema=df.schema.json(),
+        columns=df.columns,
+        partition_by=list(partition_by),
+        parts=sorted(parts),
+    )
     commit = spark.createDataFrame([(version, json.dumps(record, default=str))], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{version}")
     return version
 
 
-def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+def current_commit(spark: SparkSession, path: str) -> tuple[str, dict] | None:
+    """(version, meta) of the newest commit, or None when there is no table."""
     try:
-        return spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/_commits/*")
+        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/_commits/*")
     except AnalysisException:
         return None
-
-
-def current_commit(spark: SparkSession, path: str) -> tuple[str, dict] | None:
-    """(version, meta) of the newest committed version, or None for no table."""
-    commits = _commits(spark, path)
-    if commits is None:
-        return None
-    rows = commits.orderBy(commits.version.desc()).limit(1).collect()
+    rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
     if not rows:
         return None
     return rows[0].version, json.loads(rows[0].meta)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed version, with its original column order and types."""
+    """The table as of its newest commit, with its original column order and types."""
     found = current_commit(spark, path)
     if found is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    version, meta = found
+    _, meta = found
     schema = T.StructType.fromJson(json.loads(meta["schema"]))
-    return spark.read.schema(schema).parquet(f"{path}/version={version}").select(*meta["columns"])
+    parts = meta.get("parts", [])
+    if not parts:
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", path).parquet(*[f"{path}/{p}" for p in parts])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     return current_commit(spark, path) is not None
+
+
+def partition_key(values: dict) -> str:
+    """Folder key of one partition, e.g. ``{'fiscal_year': 2024}`` -> 'fiscal_year=2024'."""
+    return "/".join(f"{k}={v}" for k, v in values.items())
