@@ -754,3 +754,23 @@ WHERE EXISTS (SELECT 1 FROM units u WHERE u.unit_id = h.unit_id)
   AND NOT (h.productive_hours IS NULL AND h.sick_hours IS NULL AND h.overtime_hours IS NULL)"""
 
 UPSERT_PAY_HOURS = "SELECT DISTINCT * FROM pay_hours"
+
+# ---------------------------------------------------------------------------
+# Streaming jobs, stated over their whole input.
+
+STREAM_PERIOD_HOURS = "WITH " + _DISTINCT_POSTINGS + """
+SELECT cost_center, site, fiscal_year, fiscal_period, hour_code, COUNT(*) AS postings,
+       CAST(SUM(actual_hours) AS DOUBLE), CAST(SUM(budget_hours) AS DOUBLE), MAX(posted_at)
+FROM postings GROUP BY 1, 2, 3, 4, 5"""
+
+STREAM_CLOSED_PERIOD_HOURS = "WITH " + _DISTINCT_POSTINGS + """,
+ends AS (SELECT DISTINCT fiscal_year, fiscal_period, period_end FROM fiscal_calendar),
+p AS (
+    SELECT p.*, p.posted_at < CAST(e.period_end + 15 AS TIMESTAMP) AS on_time
+    FROM postings p JOIN ends e ON e.fiscal_year = p.fiscal_year AND e.fiscal_period = p.fiscal_period
+)
+SELECT fiscal_year, fiscal_period, hour_code, COUNT(*) FILTER (WHERE on_time),
+       COUNT(*) FILTER (WHERE NOT on_time),
+       CAST(SUM(actual_hours) FILTER (WHERE on_time) AS DOUBLE),
+       CAST(SUM(budget_hours) FILTER (WHERE on_time) AS DOUBLE)
+FROM p GROUP BY 1, 2, 3"""
