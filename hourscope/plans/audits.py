@@ -325,11 +325,15 @@ def budget_fit_by_cost_center(spark: SparkSession, data_dir: str, cfg: ReportCon
         as_double(F.sum("actual_hours")).alias("y"), as_double(F.sum("budget_hours")).alias("x"))
     per = per.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     fit = per.groupBy("cost_center").agg(
-        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("_vx"),
-        F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
-        F.corr("x", "y").alias("_r"))
-    return fit.where((F.col("n") >= min_pairs) & (F.col("_vx") > 0)).select(
-        "cost_center", "n", "slope", "intercept", (F.col("_r") * F.col("_r")).alias("r2"))
+        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
+        F.covar_pop("x", "y").alias("_cxy"), F.avg("x").alias("_mx"), F.avg("y").alias("_my"))
+    # Moments first, ratios after, each behind its own zero test: ANSI mode
+    # raises on a division by zero inside corr() when one side never varies.
+    fit = fit.where((F.col("n") >= min_pairs) & (F.col("_vx") > 0))
+    slope = F.col("_cxy") / F.col("_vx")
+    r2 = F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    return fit.select("cost_center", "n", slope.alias("slope"),
+                      (F.col("_my") - slope * F.col("_mx")).alias("intercept"), r2.alias("r2"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
