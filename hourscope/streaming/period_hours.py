@@ -71,7 +71,15 @@ _TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def start_period_totals(spark: SparkSession, source: str, output_dir: str, available_now: bool = True):
+def _postings(spark: SparkSession, source: str, max_files_per_trigger: int | None):
+    reader = spark.readStream.schema(schemas.PAY_HOURS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def start_period_totals(spark: SparkSession, source: str, output_dir: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
     """Start the running-totals stream over the posting files at ``source``.
 
     Re-sent copies are dropped by posting id whenever they arrive, which keeps
@@ -79,7 +87,7 @@ def start_period_totals(spark: SparkSession, source: str, output_dir: str, avail
     state store provider so that state lives on local disk rather than heap.
     Late postings simply update their period: nothing is dropped for lateness.
     """
-    postings = spark.readStream.schema(schemas.PAY_HOURS).parquet(source)
+    postings = _postings(spark, source, max_files_per_trigger)
     totals = postings.dropDuplicates(["posting_id"]).groupBy(*TOTAL_KEYS).agg(
         F.count(F.lit(1)).alias("postings"),
         F.sum("actual_hours").cast("double").alias("actual_hours"),
@@ -186,7 +194,8 @@ def _route_events(output_dir: str):
 
 
 def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame, output_dir: str,
-                         grace_days: int = 14, watermark_delay: str = "1 day", available_now: bool = True):
+                         grace_days: int = 14, watermark_delay: str = "1 day", available_now: bool = True,
+                         max_files_per_trigger: int | None = None):
     """Start the closed-period stream.
 
     A posting is on time when posted before the start of the day
@@ -200,7 +209,7 @@ def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame,
     periods = calendar.select("fiscal_year", "fiscal_period", "period_end").distinct()
     close_at = F.to_timestamp(F.date_add("period_end", grace_days + 1))
     postings = (
-        spark.readStream.schema(schemas.PAY_HOURS).parquet(source)
+        _postings(spark, source, max_files_per_trigger)
         .withWatermark("posted_at", watermark_delay)
         .dropDuplicatesWithinWatermark(["posting_id"])
         .join(F.broadcast(periods), ["fiscal_year", "fiscal_period"], "inner")
