@@ -19,6 +19,24 @@ def as_double(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(T.DoubleType())
 
 
+def to_cents(c: Column | str) -> Column:
+    """Hours as an exact whole number of hundredths (a long).
+
+    Hours are decimal(18,2).  Summing them as decimals makes Spark carry a
+    28-digit buffer through slow arbitrary-precision arithmetic; summing the
+    hundredths as longs is exact as well and runs about twice as fast.  ANSI
+    mode turns an overflow into an error, never a wrong total.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return (col * F.lit(100)).cast(T.LongType())
+
+
+def cents_to_hours(c: Column | str) -> Column:
+    """Hundredths of an hour back to hours, as a double."""
+    col = F.col(c) if isinstance(c, str) else c
+    return col.cast(T.DoubleType()) / F.lit(100.0)
+
+
 def guarded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as an unrounded double.
 

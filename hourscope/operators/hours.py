@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourscope.config import ReportConfig
-from hourscope.functions.expressions import join_condition, relabelled_program, zero_if_null
+from hourscope.functions.expressions import join_condition, relabelled_program, to_cents, zero_if_null
 from hourscope.schemas import K6, K7
 from hourscope.sources.inputs import Inputs
 
@@ -83,7 +83,7 @@ def scoped_hours(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
 
 
 def _sum_if(cond: Column, value: str) -> Column:
-    return F.sum(F.when(cond, F.col(value)))
+    return F.sum(F.when(cond, to_cents(value)))
 
 
 def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column | None = None,
@@ -91,7 +91,9 @@ def hour_cells(pay_hours: DataFrame, cfg: ReportConfig, period_filter: Column |
     """Payroll lines summed to (cost_center, site, fiscal_year, fiscal_period).
 
     Per hour class (productive, overtime, sick) the cell holds the number of
-    lines and the sums of actual and budget hours.  Sums ignore NULLs and are
+    lines and the sums of actual and budget hours, in hundredths of an hour
+    (see ``to_cents``; everything derived from cells stays in that unit until
+    a job turns it back into hours for its output).  Sums ignore NULLs and are
     NULL when every value is NULL, as a sum over the lines would be.  Only the
     codes the reports use and the in-scope years are read, and lines without
     a cost center or site are dropped since no dimension can match them.
@@ -190,9 +192,9 @@ def casual_totals(inputs: Inputs, cfg: ReportConfig, period_filter: Column | Non
     if period_filter is not None:
         casual = casual.where(period_filter)
     per_unit = casual.groupBy("unit_id", "cost_center", "site", "fiscal_year", "fiscal_period").agg(
-        F.sum("productive_hours").alias("casual_productive_hours"),
-        F.sum("sick_hours").alias("casual_sick_hours"),
-        F.sum("overtime_hours").alias("casual_overtime_hours"),
+        F.sum(to_cents("productive_hours")).alias("casual_productive_hours"),
+        F.sum(to_cents("sick_hours")).alias("casual_sick_hours"),
+        F.sum(to_cents("overtime_hours")).alias("casual_overtime_hours"),
     )
     org = inputs.org_programs.select(
         "unit_id", "entity", relabelled_program(cfg).alias("program"), "sub_program"

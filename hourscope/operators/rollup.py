@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourscope.config import Indicator, ReportConfig
-from hourscope.functions.expressions import as_double, guarded_ratio
+from hourscope.functions.expressions import cents_to_hours, guarded_ratio
 
 LEVELS = ("TOP", "MIDDLE", "BOTTOM")
 
@@ -34,7 +34,8 @@ def rollup_columns(ind: Indicator) -> list[str]:
 def ownership_rollup(owned: DataFrame, ind: Indicator, cfg: ReportConfig, levels=LEVELS) -> DataFrame:
     """Sum an owned detail table at the requested ownership levels.
 
-    The rate is a ratio of the summed hours, never a mean of rates: 0 when the
+    Detail hours are in hundredths (see ``to_cents``); the sums are returned
+    in hours.  The rate is a ratio of the summed hours, never a mean of rates: 0 when the
     summed productive hours are 0, NULL when they are NULL.  Sums ignore NULLs.
     """
     y, p, d, m, c = (F.col(n) for n in ("fiscal_year", "fiscal_period", "director", "manager", "cost_center"))
@@ -64,6 +65,6 @@ def ownership_rollup(owned: DataFrame, ind: Indicator, cfg: ReportConfig, levels
         F.lit(ind.caption).alias("indicator_name"),
         senior.alias("senior"),
         junior.alias("junior"),
-        *[as_double(x).alias(x) for x in measures],
+        *[cents_to_hours(x).alias(x) for x in measures],
         guarded_ratio(ind.measure, "productive_hours").alias(ind.rate),
     )

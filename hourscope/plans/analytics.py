@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import as_double, guarded_ratio, kept_program, period_index, zero_if_null
+from hourscope.functions.expressions import (
+    as_double,
+    cents_to_hours,
+    guarded_ratio,
+    kept_program,
+    period_index,
+    zero_if_null,
+)
 from hourscope.operators import hours as H
 from hourscope.operators.owners import assign_owners
 from hourscope.plans.reports import (
@@ -48,7 +55,7 @@ def budget_variance(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
         for c in ("productive", "overtime", "sick")
     ])).alias("x")
     long = per_cc.select("cost_center", "fiscal_year", "fiscal_period", classes).where(F.col("x.n") > 0)
-    actual, budget = as_double("x.a"), as_double("x.b")
+    actual, budget = cents_to_hours("x.a"), cents_to_hours("x.b")
     variance = actual - budget
     ratio = F.when(budget.isNull() | (budget == 0), F.lit(None).cast("double")).otherwise(variance / budget)
     return long.select(
@@ -157,9 +164,11 @@ def program_rates(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAUL
     j = ot.join(st, ["program", "fiscal_year", "fiscal_period"], "full")
     return j.select(
         "program", "fiscal_year", "fiscal_period",
-        as_double("overtime_hours").alias("overtime_hours"), as_double("productive_hours").alias("productive_hours"),
+        cents_to_hours("overtime_hours").alias("overtime_hours"),
+        cents_to_hours("productive_hours").alias("productive_hours"),
         guarded_ratio("overtime_hours", "productive_hours").alias("overtime_rate"),
-        as_double("sick_hours").alias("sick_hours"), as_double("net_productive_hours").alias("net_productive_hours"),
+        cents_to_hours("sick_hours").alias("sick_hours"),
+        cents_to_hours("net_productive_hours").alias("net_productive_hours"),
         guarded_ratio("sick_hours", "net_productive_hours").alias("sick_rate"),
     )
 
@@ -174,8 +183,9 @@ def site_rates(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_C
     )
     return g.select(
         "site", "fiscal_year", "fiscal_period",
-        as_double("productive_hours").alias("productive_hours"), as_double("overtime_hours").alias("overtime_hours"),
-        as_double("sick_hours").alias("sick_hours"),
+        cents_to_hours("productive_hours").alias("productive_hours"),
+        cents_to_hours("overtime_hours").alias("overtime_hours"),
+        cents_to_hours("sick_hours").alias("sick_hours"),
         guarded_ratio("overtime_hours", "productive_hours").alias("overtime_rate"),
         guarded_ratio("sick_hours", "productive_hours").alias("sick_rate"),
     )
@@ -198,8 +208,8 @@ def casual_share(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT
     j = p.join(c, cond, "left").select("p.program", "p.fiscal_year", "p.fiscal_period", "p.productive_hours",
                                        zero_if_null("c.casual").alias("casual_productive_hours"))
     return j.select(
-        "program", "fiscal_year", "fiscal_period", as_double("productive_hours").alias("productive_hours"),
-        as_double("casual_productive_hours").alias("casual_productive_hours"),
+        "program", "fiscal_year", "fiscal_period", cents_to_hours("productive_hours").alias("productive_hours"),
+        cents_to_hours("casual_productive_hours").alias("casual_productive_hours"),
         guarded_ratio("casual_productive_hours", "productive_hours").alias("casual_share"),
     )
 
@@ -243,14 +253,16 @@ def top_cost_centers_by_director(spark: SparkSession, data_dir: str, cfg: Report
     owned = assign_owners(H.overtime_detail(inputs, cfg, periods.predicate), inputs.owner_map, cfg)
     per = owned.groupBy("fiscal_year", "fiscal_period", "director", "cost_center").agg(
         F.sum("overtime_hours").alias("overtime_hours"), F.sum("productive_hours").alias("productive_hours"))
-    per = per.where(F.col("director").isNotNull() & (F.col("productive_hours") >= min_productive_hours))
+    # Detail hours are hundredths of an hour.
+    per = per.where(F.col("director").isNotNull() & (F.col("productive_hours") >= min_productive_hours * 100))
     per = per.withColumn("overtime_rate", guarded_ratio("overtime_hours", "productive_hours"))
     w = Window.partitionBy("fiscal_year", "fiscal_period", "director").orderBy(
         F.col("overtime_rate").desc(), F.col("cost_center").asc())
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(
         "fiscal_year", "fiscal_period", "director", F.col("rank").cast("int").alias("rank"), "cost_center",
-        as_double("overtime_hours").alias("overtime_hours"), as_double("productive_hours").alias("productive_hours"),
+        cents_to_hours("overtime_hours").alias("overtime_hours"),
+        cents_to_hours("productive_hours").alias("productive_hours"),
         "overtime_rate",
     )
 

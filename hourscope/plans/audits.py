@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import as_double, hour_class_productive, relabelled_program
+from hourscope.functions.expressions import as_double, cents_to_hours, hour_class_productive, relabelled_program
 from hourscope.operators import hours as H
 from hourscope.plans.reports import ReportPeriods
 from hourscope.sources.inputs import read_inputs
@@ -86,7 +86,7 @@ def grain_multiplication_audit(spark: SparkSession, data_dir: str, cfg: ReportCo
         F.sum("casual_productive_hours").alias("casual"))
     j = per.join(casual, k6, "left")
     return j.select(*k6, "detail_rows", "sub_programs",
-                    as_double(F.col("detail_casual") - F.coalesce(F.col("casual"), F.lit(0))).alias(
+                    cents_to_hours(F.col("detail_casual") - F.coalesce(F.col("casual"), F.lit(0))).alias(
                         "inflated_casual_hours"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import as_double, guarded_ratio, period_index, zero_if_null
+from hourscope.functions.expressions import as_double, cents_to_hours, guarded_ratio, period_index, to_cents, zero_if_null
 from hourscope.operators import hours as H
 from hourscope.operators.periods import period_predicate
 from hourscope.plans.reports import ReportPeriods, sick_rollup_frame
@@ -144,14 +144,14 @@ def cost_center_features(inputs, cfg: ReportConfig, periods: ReportPeriods, year
         F.sum("productive_actual").alias("productive"), F.sum("overtime_actual").alias("overtime"),
         F.sum("sick_actual").alias("sick"))
     casual = inputs.casual_hours.where(pred).groupBy("cost_center").agg(
-        F.sum("productive_hours").alias("casual"))
+        F.sum(to_cents("productive_hours")).alias("casual"))
     j = hours.join(casual, "cost_center", "left")
     return j.where(F.col("productive") > 0).select(
         "cost_center",
         guarded_ratio(zero_if_null("overtime"), "productive").alias("overtime_rate"),
         guarded_ratio(zero_if_null("sick"), "productive").alias("sick_rate"),
         guarded_ratio(zero_if_null("casual"), "productive").alias("casual_share"),
-        as_double("productive").alias("productive_hours"),
+        cents_to_hours("productive").alias("productive_hours"),
     )
 
 

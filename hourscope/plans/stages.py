@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import as_double
+from hourscope.functions.expressions import as_double, cents_to_hours
 from hourscope.operators import hours as H
 from hourscope.operators.owners import assign_owners as _assign_owners
 from hourscope.operators.owners import owner_hierarchy as _owner_hierarchy
@@ -23,10 +23,17 @@ from hourscope.sources.workspace import job_dir
 
 
 def _doubles(df: DataFrame, cols) -> DataFrame:
+    """Decimal hours as doubles."""
     cols = set(cols)
     return df.select(*[as_double(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
+def _hours(df: DataFrame, cols) -> DataFrame:
+    """Hundredths of an hour (how stage sums are kept) as hours."""
+    cols = set(cols)
+    return df.select(*[cents_to_hours(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def reporting_periods(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Latest ``n_periods`` fiscal periods closed by ``as_of`` minus the lag."""
     return _reporting_periods(read_inputs(spark, data_dir).fiscal_calendar, cfg)
@@ -42,25 +49,25 @@ def productive_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     """Actual and budget productive hours per K7."""
     cells = H.scoped_cells(read_inputs(spark, data_dir), cfg)
     grain = H.productive_grain(cells, site_from)
-    return grain.select(*K7, as_double("productive_hours").alias("actual_hours"),
-                        as_double("budget_productive_hours").alias("budget_hours"))
+    return grain.select(*K7, cents_to_hours("productive_hours").alias("actual_hours"),
+                        cents_to_hours("budget_productive_hours").alias("budget_hours"))
 
 
 def overtime_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Actual and budget overtime hours per K7, site from org_programs."""
     cells = H.scoped_cells(read_inputs(spark, data_dir), cfg)
-    return _doubles(H.class_grain(cells, "overtime", "org"), ["overtime_hours", "budget_overtime_hours"])
+    return _hours(H.class_grain(cells, "overtime", "org"), ["overtime_hours", "budget_overtime_hours"])
 
 
 def sick_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Actual and budget sick hours per K7, site from the hours rows."""
     cells = H.scoped_cells(read_inputs(spark, data_dir), cfg)
-    return _doubles(H.class_grain(cells, "sick", "hours"), ["sick_hours", "budget_sick_hours"])
+    return _hours(H.class_grain(cells, "sick", "hours"), ["sick_hours", "budget_sick_hours"])
 
 
 def casual_totals(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Casual-staff hours per K7, labelled without any scope filter."""
-    return _doubles(H.casual_totals(read_inputs(spark, data_dir), cfg), H.CASUAL_MEASURES)
+    return _hours(H.casual_totals(read_inputs(spark, data_dir), cfg), H.CASUAL_MEASURES)
 
 
 DETAIL_MEASURES = ("productive_hours", "casual_productive_hours", "overtime_hours", "budget_productive_hours",
@@ -69,19 +76,19 @@ DETAIL_MEASURES = ("productive_hours", "casual_productive_hours", "overtime_hour
 
 def overtime_detail(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Productive hours per K7 with overtime and casual productive hours attached."""
-    return _doubles(H.overtime_detail(read_inputs(spark, data_dir), cfg), DETAIL_MEASURES)
+    return _hours(H.overtime_detail(read_inputs(spark, data_dir), cfg), DETAIL_MEASURES)
 
 
 def sick_detail(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Productive and sick hours net of casual staff per finance grain."""
     detail = H.sick_detail(read_inputs(spark, data_dir), cfg).drop("sub_program")
-    return _doubles(detail, DETAIL_MEASURES)
+    return _hours(detail, DETAIL_MEASURES)
 
 
 def assign_owners(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Overtime detail with excluded programs dropped and owners resolved."""
     inputs = read_inputs(spark, data_dir)
-    return _doubles(_assign_owners(H.overtime_detail(inputs, cfg), inputs.owner_map, cfg), DETAIL_MEASURES)
+    return _hours(_assign_owners(H.overtime_detail(inputs, cfg), inputs.owner_map, cfg), DETAIL_MEASURES)
 
 
 def owner_hierarchy(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,9 +104,9 @@ def unit_dimension(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
 
 
 STAGES = {
-    "overtime_detail": lambda inputs, cfg: _doubles(H.overtime_detail(inputs, cfg), DETAIL_MEASURES),
-    "sick_detail": lambda inputs, cfg: _doubles(H.sick_detail(inputs, cfg).drop("sub_program"), DETAIL_MEASURES),
-    "casual_totals": lambda inputs, cfg: _doubles(H.casual_totals(inputs, cfg), H.CASUAL_MEASURES),
+    "overtime_detail": lambda inputs, cfg: _hours(H.overtime_detail(inputs, cfg), DETAIL_MEASURES),
+    "sick_detail": lambda inputs, cfg: _hours(H.sick_detail(inputs, cfg).drop("sub_program"), DETAIL_MEASURES),
+    "casual_totals": lambda inputs, cfg: _hours(H.casual_totals(inputs, cfg), H.CASUAL_MEASURES),
 }
 
 
