@@ -31,14 +31,17 @@ def merge_deliveries(spark: SparkSession, target: str, rows: DataFrame, delivery
     tagged = rows.withColumn("_delivery", delivery.cast("string"))
     if last is not None:
         tagged = tagged.where(F.col("_delivery") > F.lit(last))
-    newest = tagged.groupBy(key).agg(F.max_by(F.struct(*columns, "_delivery"), "_delivery").alias("r")).select("r.*")
-    newest = newest.checkpoint(eager=True)
-    # The pending deliveries' last id and the partitions they touch: scalars
-    # and at most one value per partition, so they fit on the driver.
-    stats = newest.agg(F.max("_delivery").alias("last"), F.collect_set(partition).alias("parts")).first()
+    # The pending deliveries' last id and the partitions their rows fall in:
+    # a two-column aggregate whose result is one scalar and at most one value
+    # per partition, so it fits on the driver.
+    stats = tagged.agg(F.max("_delivery").alias("last"), F.collect_set(partition).alias("parts")).first()
     if stats["last"] is None:
         return read_table(spark, target) if found else rows.limit(0)
-    newest = newest.drop("_delivery")
+    newest = (tagged.groupBy(key).agg(F.max_by(F.struct(*columns, "_delivery"), "_delivery").alias("r"))
+              .select("r.*").drop("_delivery"))
+    # Every partition that receives a newest row is replaced; rewriting a
+    # partition whose pending rows were all superseded elsewhere only writes
+    # back its surviving rows, which is still exact.
     touched = set(stats["parts"])
     if found:
         current = read_table(spark, target)
