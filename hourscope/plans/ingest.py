@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,5 +46,7 @@ def upsert_pay_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     """
     checkpoint_dir(spark)
     feed = read_input(spark, data_dir, "pay_hours")
-    target = output_dir or job_dir(spark, "pay_hours_merged")
+    # One merge target per source folder, so feeds from different folders never mix.
+    source_key = hashlib.sha1(table_path(data_dir, "pay_hours").encode()).hexdigest()[:12]
+    target = output_dir or f"{job_dir(spark, 'pay_hours_merged')}/{source_key}"
     return merge_deliveries(spark, target, feed, F.to_date("posted_at"))

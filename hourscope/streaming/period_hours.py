@@ -106,8 +106,14 @@ def read_period_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return _latest_per_key(spark, f"{output_dir}/updates", TOTAL_KEYS, _TOTALS_SCHEMA)
 
 
+# Layout of the streaming state; part of the default checkpoint folder name so
+# that a job whose state layout changed never resumes an older checkpoint.
+STATE_LAYOUT = 1
+
+
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:
-    return f"{job_dir(spark, job)}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    key = hashlib.sha1(f"{source}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
+    return f"{job_dir(spark, job)}/{key}"
 
 
 def stream_period_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
