@@ -108,7 +108,7 @@ def read_period_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Layout of the streaming state; part of the default checkpoint folder name so
 # that a job whose state layout changed never resumes an older checkpoint.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -142,52 +142,92 @@ _EVENT_SCHEMA = T.StructType([
 ])
 
 _STATE_SCHEMA = T.StructType([
-    T.StructField("postings", T.LongType()), T.StructField("actual", T.DoubleType()),
-    T.StructField("actual_n", T.LongType()), T.StructField("budget", T.DoubleType()),
-    T.StructField("budget_n", T.LongType()), T.StructField("close_ms", T.LongType()),
+    T.StructField("hour_codes", T.ArrayType(T.IntegerType())),
+    T.StructField("postings", T.ArrayType(T.LongType())),
+    T.StructField("actual", T.ArrayType(T.DoubleType())),
+    T.StructField("actual_n", T.ArrayType(T.LongType())),
+    T.StructField("budget", T.ArrayType(T.DoubleType())),
+    T.StructField("budget_n", T.ArrayType(T.LongType())),
+    T.StructField("close_ms", T.LongType()),
 ])
 
+_TOTALS = ("postings", "actual", "actual_n", "budget", "budget_n")
 
-def _period_row(key, status: str, postings: int, actual, budget) -> dict:
-    return {"fiscal_year": key[0], "fiscal_period": key[1], "hour_code": key[2], "status": status,
-            "postings": postings, "actual_hours": actual, "budget_hours": budget,
-            "posting_id": None, "posted_at": None}
+
+def _events(key, status: str, codes, postings, actual, budget, posting_id=None, posted_at=None) -> pd.DataFrame:
+    """Output rows of one fiscal period with fixed column types."""
+    n = len(codes)
+    return pd.DataFrame({
+        "fiscal_year": pd.Series([key[0]] * n, dtype="int32"),
+        "fiscal_period": pd.Series([key[1]] * n, dtype="int32"),
+        "hour_code": pd.Series(codes, dtype="int32"),
+        "status": [status] * n,
+        "postings": pd.Series(postings, dtype="int64"),
+        "actual_hours": pd.Series(actual, dtype="float64"),
+        "budget_hours": pd.Series(budget, dtype="float64"),
+        "posting_id": pd.Series(posting_id if posting_id is not None else [pd.NA] * n, dtype="Int64"),
+        "posted_at": pd.Series(posted_at if posted_at is not None else [pd.NaT] * n, dtype="datetime64[us]"),
+    })
+
+
+def _period_totals(totals: pd.DataFrame, key, status: str) -> pd.DataFrame:
+    actual = totals["actual"].where(totals["actual_n"] > 0)
+    budget = totals["budget"].where(totals["budget_n"] > 0)
+    return _events(key, status, totals.index.to_numpy(), totals["postings"].to_numpy(), actual.to_numpy(),
+                   budget.to_numpy())
 
 
 def _close_periods(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (fiscal_year, fiscal_period, hour_code): add on-time postings, close on timeout.
+    """Per fiscal period: add on-time postings per hour code, close the period on timeout.
 
-    State per period is five numbers and the close time, and it is removed when
-    the period closes, so state stays bounded by the periods still open.
+    One state row per open fiscal period holds the on-time totals of each of
+    its hour codes and the close time; it is removed when the period closes,
+    so state stays bounded by the periods still open.  Keying by period rather
+    than by period and hour code keeps the number of Python calls small; each
+    batch is summed per hour code with one pandas group-by.
     """
     if state.hasTimedOut:
-        n, act, act_n, bud, bud_n, _ = state.get
+        codes, *values, _ = state.get
         state.remove()
-        yield pd.DataFrame([_period_row(key, "closed", n, act if act_n else None, bud if bud_n else None)])
+        totals = pd.DataFrame(dict(zip(_TOTALS, values)), index=pd.Index(codes, name="hour_code"))
+        yield _period_totals(totals, key, "closed")
         return
-    n, act, act_n, bud, bud_n, close_ms = state.get if state.exists else (0, 0.0, 0, 0.0, 0, None)
-    late_rows = []
+    if state.exists:
+        codes, *values, close_ms = state.get
+        totals = pd.DataFrame(dict(zip(_TOTALS, values)), index=pd.Index(codes, name="hour_code"))
+    else:
+        close_ms = None
+        totals = pd.DataFrame({c: pd.Series(dtype="float64") for c in _TOTALS},
+                              index=pd.Index([], dtype="int64", name="hour_code"))
+    out = []
     for pdf in batches:
-        on_time = pdf[pdf["on_time"]]
-        late = pdf[~pdf["on_time"]]
-        if len(on_time):
-            n += len(on_time)
-            act += float(on_time["actual_hours"].sum(skipna=True))
-            act_n += int(on_time["actual_hours"].notna().sum())
-            bud += float(on_time["budget_hours"].sum(skipna=True))
-            bud_n += int(on_time["budget_hours"].notna().sum())
-        if close_ms is None and len(pdf):
+        if not len(pdf):
+            continue
+        if close_ms is None:
             close_ms = int(pdf["close_ms"].iloc[0])
-        for r in late.itertuples(index=False):
-            row = _period_row(key, "late", 1, r.actual_hours, r.budget_hours)
-            row.update(posting_id=r.posting_id, posted_at=r.posted_at)
-            late_rows.append(row)
-    if n:
-        state.update((n, act, act_n, bud, bud_n, close_ms))
+        on_time = pdf["on_time"].to_numpy(dtype=bool)
+        on = pdf[on_time]
+        if len(on):
+            batch = on.groupby("hour_code").agg(
+                postings=("posting_id", "size"), actual=("actual_hours", "sum"),
+                actual_n=("actual_hours", "count"), budget=("budget_hours", "sum"),
+                budget_n=("budget_hours", "count"))
+            totals = totals.add(batch, fill_value=0)
+        late = pdf[~on_time]
+        if len(late):
+            out.append(_events(key, "late", late["hour_code"].to_numpy(), [1] * len(late),
+                               late["actual_hours"].to_numpy(), late["budget_hours"].to_numpy(),
+                               late["posting_id"].to_numpy(), late["posted_at"].to_numpy()))
+    if len(totals):
+        state.update((
+            [int(c) for c in totals.index], [int(v) for v in totals["postings"]],
+            [float(v) for v in totals["actual"]], [int(v) for v in totals["actual_n"]],
+            [float(v) for v in totals["budget"]], [int(v) for v in totals["budget_n"]], close_ms,
+        ))
         state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        late_rows.append(_period_row(key, "open", n, act if act_n else None, bud if bud_n else None))
-    if late_rows:
-        yield pd.DataFrame(late_rows)
+        out.append(_period_totals(totals, key, "open"))
+    if out:
+        yield pd.concat(out, ignore_index=True) if len(out) > 1 else out[0]
 
 
 def _route_events(output_dir: str):
@@ -227,7 +267,7 @@ def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame,
             (F.unix_micros(close_at) / 1000).cast("long").alias("close_ms"),
         )
     )
-    events = postings.groupBy("fiscal_year", "fiscal_period", "hour_code").applyInPandasWithState(
+    events = postings.groupBy("fiscal_year", "fiscal_period").applyInPandasWithState(
         _close_periods, _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (events.writeStream.outputMode("append").foreachBatch(_route_events(output_dir))
               .option("checkpointLocation", f"{output_dir}/_checkpoint"))
