@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import as_double, cents_to_hours, hour_class_productive, relabelled_program
+from hourscope.functions.expressions import cents_to_hours, hour_class_productive, relabelled_program, to_cents
 from hourscope.operators import hours as H
 from hourscope.plans.reports import ReportPeriods
 from hourscope.sources.inputs import read_inputs
@@ -35,7 +35,7 @@ def pay_run_totals(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
     ph = distinct_postings(read_inputs(spark, data_dir).pay_hours)
     return ph.groupBy("pay_date", "site", hour_class_productive(cfg).alias("hour_class")).agg(
         F.count(F.lit(1)).alias("postings"),
-        as_double(F.sum("actual_hours")).alias("actual_hours"),
+        cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"),
         F.count_distinct("cost_center").alias("cost_centers"),
     )
 
@@ -57,7 +57,7 @@ def unresolved_hours_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig
     """Hours that cannot reach the reports, by first failing reason and fiscal year."""
     inputs = read_inputs(spark, data_dir)
     facts = inputs.pay_hours.groupBy("cost_center", "site", "fiscal_year").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("actual_hours").alias("actual_hours"))
+        F.count(F.lit(1)).alias("rows"), F.sum(to_cents("actual_hours")).alias("actual_hours"))
     codes, units, programs, owners = _key_flags(inputs)
     j = (facts.join(codes, "cost_center", "left").join(units, ["cost_center", "site"], "left")
          .join(programs, ["cost_center", "site"], "left").join(owners, ["cost_center", "site"], "left"))
@@ -69,7 +69,7 @@ def unresolved_hours_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig
     )
     return j.select(reason.alias("reason"), "fiscal_year", "rows", "actual_hours").where(
         F.col("reason").isNotNull()).groupBy("reason", "fiscal_year").agg(
-        F.sum("rows").alias("rows"), as_double(F.sum("actual_hours")).alias("actual_hours"))
+        F.sum("rows").alias("rows"), cents_to_hours(F.sum("actual_hours")).alias("actual_hours"))
 
 
 def grain_multiplication_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG
@@ -95,7 +95,7 @@ def casual_orphan_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     inputs = read_inputs(spark, data_dir)
     keys = ["unit_id", "cost_center", "site", "fiscal_year"]
     casual = inputs.casual_hours.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("productive_hours").alias("productive_hours"))
+        F.count(F.lit(1)).alias("rows"), F.sum(to_cents("productive_hours")).alias("productive_hours"))
     unit_attrs = inputs.units.select("unit_id", "cost_center_id", F.col("site").alias("u_site")).join(
         inputs.cost_centers.select("cost_center_id", F.col("cost_center").alias("u_code")), "cost_center_id", "left")
     j = casual.join(unit_attrs, "unit_id", "left")
@@ -109,7 +109,7 @@ def casual_orphan_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig =
              .when(~F.col("code_ok"), F.lit("cost_center_mismatch")))
     return flags.select(issue.alias("issue"), "fiscal_year", "rows", "productive_hours").where(
         F.col("issue").isNotNull()).groupBy("issue", "fiscal_year").agg(
-        F.sum("rows").alias("rows"), as_double(F.sum("productive_hours")).alias("productive_hours"))
+        F.sum("rows").alias("rows"), cents_to_hours(F.sum("productive_hours")).alias("productive_hours"))
 
 
 def calendar_validation(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -176,7 +176,7 @@ def posting_lag_profile(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     j = ph.join(F.broadcast(_period_ends(inputs.fiscal_calendar)), ["fiscal_year", "fiscal_period"], "inner")
     lag = F.datediff(F.to_date("posted_at"), F.col("period_end"))
     return j.groupBy("fiscal_year", "fiscal_period", _band(lag).alias("band")).agg(
-        F.count(F.lit(1)).alias("rows"), as_double(F.sum("actual_hours")).alias("actual_hours"))
+        F.count(F.lit(1)).alias("rows"), cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"))
 
 
 def _trimmed(c: Column) -> Column:
@@ -187,7 +187,7 @@ def code_text_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
     """Cost-center codes of the hours that no cost center matches exactly."""
     inputs = read_inputs(spark, data_dir)
     per = inputs.pay_hours.groupBy("cost_center").agg(
-        F.count(F.lit(1)).alias("rows"), as_double(F.sum("actual_hours")).alias("actual_hours"))
+        F.count(F.lit(1)).alias("rows"), cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"))
     codes = inputs.cost_centers.select("cost_center").distinct()
     unmatched = per.join(codes, "cost_center", "left_anti")
     trimmed = codes.select(_trimmed(F.col("cost_center")).alias("_t")).distinct().withColumn("_hit", F.lit(True))
@@ -202,9 +202,9 @@ def reversal_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
     a = F.col("actual_hours")
     g = ph.groupBy("cost_center", "fiscal_year").agg(
         F.count_if(a < 0).alias("reversals"),
-        as_double(F.sum(F.when(a < 0, a))).alias("reversed_hours"),
-        as_double(F.sum(F.when(a > 0, a))).alias("gross_hours"),
-        as_double(F.sum(a)).alias("net_hours"),
+        cents_to_hours(F.sum(F.when(a < 0, to_cents(a)))).alias("reversed_hours"),
+        cents_to_hours(F.sum(F.when(a > 0, to_cents(a)))).alias("gross_hours"),
+        cents_to_hours(F.sum(to_cents(a))).alias("net_hours"),
     )
     return g.where(F.col("reversals") > 0)
 
@@ -213,14 +213,14 @@ def dedup_postings(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
     """Re-sent copies per fiscal year and the hours they would add."""
     ph = read_inputs(spark, data_dir).pay_hours
     per_posting = ph.groupBy("fiscal_year", "posting_id").agg(
-        F.count(F.lit(1)).alias("n"), F.first("actual_hours", ignorenulls=True).alias("actual_hours"))
+        F.count(F.lit(1)).alias("n"), F.first(to_cents("actual_hours"), ignorenulls=True).alias("actual_hours"))
     g = per_posting.groupBy("fiscal_year").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_postings"),
         F.sum((F.col("n") - 1) * F.col("actual_hours")).alias("_extra"),
     )
     return g.select("fiscal_year", "rows", "distinct_postings",
                     (F.col("rows") - F.col("distinct_postings")).alias("duplicate_rows"),
-                    as_double(F.coalesce(F.col("_extra"), F.lit(0))).alias("duplicate_actual_hours"))
+                    cents_to_hours(F.coalesce(F.col("_extra"), F.lit(0))).alias("duplicate_actual_hours"))
 
 
 def hot_cost_center_profile(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
@@ -228,7 +228,7 @@ def hot_cost_center_profile(spark: SparkSession, data_dir: str, cfg: ReportConfi
     """The ``k`` cost centers with the most payroll rows and their share of all rows."""
     ph = read_inputs(spark, data_dir).pay_hours
     per = ph.groupBy("cost_center").agg(
-        F.count(F.lit(1)).alias("rows"), as_double(F.sum("actual_hours")).alias("actual_hours"),
+        F.count(F.lit(1)).alias("rows"), cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"),
         F.count_distinct("site").alias("sites"))
     total = ph.count()
     top = per.orderBy(F.col("rows").desc(), F.col("cost_center").asc_nulls_last()).limit(k)
@@ -259,9 +259,9 @@ def casual_employee_summary(spark: SparkSession, data_dir: str, cfg: ReportConfi
     """Per casual employee and fiscal year: hours, and how many units and cost centers."""
     casual = read_inputs(spark, data_dir).casual_hours.distinct()
     return casual.groupBy("employee_id", "fiscal_year").agg(
-        as_double(F.sum("productive_hours")).alias("productive_hours"),
-        as_double(F.sum("sick_hours")).alias("sick_hours"),
-        as_double(F.sum("overtime_hours")).alias("overtime_hours"),
+        cents_to_hours(F.sum(to_cents("productive_hours"))).alias("productive_hours"),
+        cents_to_hours(F.sum(to_cents("sick_hours"))).alias("sick_hours"),
+        cents_to_hours(F.sum(to_cents("overtime_hours"))).alias("overtime_hours"),
         F.count_distinct("unit_id").alias("units"),
         F.count_distinct("cost_center").alias("cost_centers"),
         F.count_distinct("fiscal_period").alias("periods"),
@@ -307,13 +307,13 @@ def hours_by_code_wide(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
         "other_non_productive": (code > cfg.productive_max_code) & (code != cfg.sick_code) & (code != 201),
     }
     g = ph.groupBy("cost_center", "site", "fiscal_year", "fiscal_period").agg(
-        *[F.coalesce(F.sum(F.when(cond, F.col("actual_hours"))), F.lit(0)).alias(name)
+        *[F.coalesce(F.sum(F.when(cond, to_cents("actual_hours"))), F.lit(0)).alias(name)
           for name, cond in classes.items()])
     total = F.lit(0)
     for name in HOUR_COLUMNS:
         total = total + F.col(name)
     return g.select("cost_center", "site", "fiscal_year", "fiscal_period",
-                    *[as_double(n).alias(n) for n in HOUR_COLUMNS], as_double(total).alias("total_hours"))
+                    *[cents_to_hours(n).alias(n) for n in HOUR_COLUMNS], cents_to_hours(total).alias("total_hours"))
 
 
 def budget_fit_by_cost_center(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
@@ -322,7 +322,7 @@ def budget_fit_by_cost_center(spark: SparkSession, data_dir: str, cfg: ReportCon
     ph = distinct_postings(read_inputs(spark, data_dir).pay_hours).where(
         F.col("hour_code") <= cfg.productive_max_code)
     per = ph.groupBy("cost_center", "fiscal_year", "fiscal_period").agg(
-        as_double(F.sum("actual_hours")).alias("y"), as_double(F.sum("budget_hours")).alias("x"))
+        cents_to_hours(F.sum(to_cents("actual_hours"))).alias("y"), cents_to_hours(F.sum(to_cents("budget_hours"))).alias("x"))
     per = per.where(F.col("x").isNotNull() & F.col("y").isNotNull())
     fit = per.groupBy("cost_center").agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
