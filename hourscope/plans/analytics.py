@@ -320,3 +320,53 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str, cfg: ReportConfig
     )
     return g.select("fiscal_year", "fiscal_period", "cost_centers", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"))
+
+
+def budget_rate_rollup(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Budgeted beside actual overtime and sick rates at all three ownership levels.
+
+    Over the reporting periods of both reports.  Each rollup row already
+    carries the budget sums of its group, so the budget rate is their ratio
+    (budget measure / budget productive hours; 0 on a zero denominator, NULL on
+    a NULL one) and rolls up by the same grouping sets as the actual rate.
+    ``gap`` = actual rate - budget rate.  Both reports share one scan.
+    """
+    inputs = read_inputs(spark, data_dir)
+    ot, st = both_reports_frame(spark, inputs, cfg)
+    rows = to_refresh_shape(ot, "overtime").unionByName(to_refresh_shape(st, "sick"))
+    budget_rate = guarded_ratio("budget_measure_hours", "budget_productive_hours")
+    return rows.select(
+        "report", "period_label", "period_end", "fiscal_year", "fiscal_period", "level", "senior", "junior",
+        F.col("rate").alias("actual_rate"), budget_rate.alias("budget_rate"),
+        (F.col("rate") - budget_rate).alias("gap"),
+    )
+
+
+def manager_span(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Span of control per manager and reporting period, to spot overloaded managers.
+
+    Over the owned overtime detail (programs excluded, owners resolved by
+    override, map and fallback) of the reporting periods: how many directors
+    a manager reports to and how many cost centers and sites they answer for,
+    with the productive and overtime hours the reports give them and the
+    overtime rate.  Rows without a manager (unmapped) form one NULL group.
+    The detail is already summed to the finance grain, so the distinct counts
+    run over at most one row per cost center, site and sub-program.
+    """
+    inputs = read_inputs(spark, data_dir)
+    periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
+    owned = assign_owners(H.overtime_detail(inputs, cfg, periods.predicate), inputs.owner_map, cfg)
+    per = owned.groupBy("fiscal_year", "fiscal_period", "manager").agg(
+        F.count_distinct("director").cast("int").alias("directors"),
+        F.count_distinct("cost_center").cast("int").alias("cost_centers"),
+        F.count_distinct("site").cast("int").alias("sites"),
+        F.sum("productive_hours").alias("productive_hours"),
+        F.sum("overtime_hours").alias("overtime_hours"),
+    )
+    p = F.broadcast(periods.frame.select("fiscal_year", "fiscal_period", "period_label", "period_end"))
+    return per.join(p, ["fiscal_year", "fiscal_period"], "inner").select(
+        "period_label", "period_end", "fiscal_year", "fiscal_period", "manager", "directors", "cost_centers",
+        "sites", cents_to_hours("productive_hours").alias("productive_hours"),
+        cents_to_hours("overtime_hours").alias("overtime_hours"),
+        guarded_ratio("overtime_hours", "productive_hours").alias("overtime_rate"),
+    )

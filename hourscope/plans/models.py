@@ -163,3 +163,54 @@ def cost_center_segments(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     features = cost_center_features(inputs, cfg, periods)
     return segment_cost_centers(features, k=k, seed=seed).select(
         "cost_center", "segment", *SEGMENT_FEATURES, "productive_hours")
+
+
+def backtest_forecasts(series: DataFrame, key: str, value: str, first_idx: int, last_idx: int,
+                       history: int = 13) -> DataFrame:
+    """Walk-forward scores of the one-step trend forecast against the naive last value.
+
+    For every row at period ``t`` the trend is fitted only on the key's values
+    in the ``history`` periods up to ``t`` (a range window, nothing later) and
+    scored against the key's value at ``t + 1``, which the fit never saw.  The
+    naive forecast is the value at ``t``.  Only targets in ``first_idx`` ..
+    ``last_idx`` count; a ``t`` whose next period has no value is not scored.
+    The NULL key is a key of its own.  Per key: scored forecasts, mean
+    absolute error of both forecasts, the mean actual value, and whether the
+    trend beats the naive forecast.
+    """
+    fc = trend_forecast(series, key, value, history).select(
+        F.col(key).alias("_k"), "_idx", F.col(value).alias("_now"), "forecast")
+    nxt = series.select(F.col(key).alias("_k2"), (F.col("_idx") - 1).alias("_idx2"), F.col(value).alias("_next"))
+    target = F.col("_idx") + 1
+    scored = fc.where((target >= first_idx) & (target <= last_idx)).join(
+        nxt, F.col("_k").eqNullSafe(F.col("_k2")) & (F.col("_idx") == F.col("_idx2")), "inner")
+    per = scored.groupBy("_k").agg(
+        F.count(F.lit(1)).cast("int").alias("forecasts"),
+        F.avg(F.abs(F.col("forecast") - F.col("_next"))).alias("trend_mae"),
+        F.avg(F.abs(F.col("_now") - F.col("_next"))).alias("naive_mae"),
+        F.avg("_next").alias("mean_actual"),
+    )
+    return per.select(F.col("_k").alias(key), "forecasts", "trend_mae", "naive_mae", "mean_actual",
+                      (F.col("trend_mae") < F.col("naive_mae")).alias("trend_better"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
+                      history: int = 13) -> DataFrame:
+    """Held-out accuracy of each director's next-period sick-rate forecast over the reporting periods.
+
+    The series is the TOP level of the sick rollup (net of casual staff), as
+    ``sick_rate_forecast`` uses it.  Every reporting period is a held-out
+    target: the forecast for it is fitted on earlier periods only, and is
+    compared with the naive forecast (the previous period's rate).  Only the
+    periods a forecast can reach are read: the reporting window and the
+    ``history`` periods before it.
+    """
+    inputs = read_inputs(spark, data_dir)
+    periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
+    first_idx = min(y * 13 + p - 1 for y, p in periods.keys)
+    last_idx = max(y * 13 + p - 1 for y, p in periods.keys)
+    reach = [(i // 13, i % 13 + 1) for i in range(first_idx - history, last_idx + 1)]
+    top = sick_rollup_frame(inputs, cfg, period_filter=period_predicate(reach), levels=("TOP",)).select(
+        F.col("junior").alias("director"), period_index().alias("_idx"), F.col("sick_rate").alias("rate"))
+    top = top.where(F.col("rate").isNotNull())
+    return backtest_forecasts(top, "director", "rate", first_idx, last_idx, history)

@@ -774,3 +774,24 @@ SELECT fiscal_year, fiscal_period, hour_code, COUNT(*) FILTER (WHERE on_time),
        CAST(SUM(actual_hours) FILTER (WHERE on_time) AS DOUBLE),
        CAST(SUM(budget_hours) FILTER (WHERE on_time) AS DOUBLE)
 FROM p GROUP BY 1, 2, 3"""
+
+BUDGET_RATE_ROLLUP = f"""
+WITH r AS ({WORKFORCE_REPORTS_REFRESH})
+SELECT report, period_label, period_end, fiscal_year, fiscal_period, level, senior, junior, rate AS actual_rate,
+       CASE WHEN budget_productive_hours IS NULL THEN NULL WHEN budget_productive_hours = 0 THEN 0.0
+            ELSE budget_measure_hours / budget_productive_hours END AS budget_rate,
+       rate - CASE WHEN budget_productive_hours IS NULL THEN NULL WHEN budget_productive_hours = 0 THEN 0.0
+                   ELSE budget_measure_hours / budget_productive_hours END AS gap
+FROM r"""
+
+MANAGER_SPAN = (_with(*_BASE_OT, _overtime_detail(), _owned("ot_owned", "ot_detail"))
+                + "," + _PERIODS.format(cutoff=CUTOFF) + f"""
+SELECT d.period_label, d.period_end, o.fiscal_year, o.fiscal_period, o.manager,
+       CAST(COUNT(DISTINCT o.director) AS INTEGER) AS directors,
+       CAST(COUNT(DISTINCT o.cost_center) AS INTEGER) AS cost_centers,
+       CAST(COUNT(DISTINCT o.site) AS INTEGER) AS sites,
+       CAST(SUM(o.productive_hours) AS DOUBLE) AS productive_hours,
+       CAST(SUM(o.overtime_hours) AS DOUBLE) AS overtime_hours,
+       {_ratio('o.overtime_hours', 'o.productive_hours')} AS overtime_rate
+FROM ot_owned o JOIN periods d ON d.fiscal_year = o.fiscal_year AND d.fiscal_period = o.fiscal_period
+GROUP BY d.period_label, d.period_end, o.fiscal_year, o.fiscal_period, o.manager""")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
+from hourscope.functions.expressions import cents_to_hours, guarded_ratio, to_cents
 from hourscope.operators.hours import scoped_cells
 from hourscope.operators.periods import period_predicate
 from hourscope.plans.reports import (
@@ -190,3 +191,64 @@ def overtime_restatements(spark: SparkSession, data_dir: str, cfg: ReportConfig
         any_diff.alias("_diff"),
     )
     return out.where(F.col("_diff")).drop("_diff")
+
+
+def _organisation_totals(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, periods: ReportPeriods
+                         ) -> DataFrame:
+    """Per report and reporting period, the sums of the TOP level (which every level sums to)."""
+    ot, st = both_reports_frame(spark, inputs, cfg, periods=periods)
+    rows = to_refresh_shape(ot, "overtime").unionByName(to_refresh_shape(st, "sick"))
+    return rows.where(F.col("level") == "TOP").groupBy("report", "fiscal_year", "fiscal_period").agg(
+        F.sum("measure_hours").alias("measure_hours"), F.sum("productive_hours").alias("productive_hours"))
+
+
+def late_posting_impact(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How far late postings moved each report's organisation-wide rate, per reporting period.
+
+    A period's first close is the first scheduled run that reports it:
+    as_of = period_end + lag days, counting the postings posted before that
+    day begins, as ``point_in_time_overtime_report`` counts them.  The latest
+    run counts every posting.  Per report and reporting period: the
+    organisation totals and rate at first close and now, the change, and the
+    distinct postings (and their hours) that arrived after the close.
+
+    Each period keeps its own cut-off in one pass: the payroll lines of the
+    reporting window meet a broadcast of the period close times (at most
+    ``n_periods`` rows).  Both reports are then computed over the on-time
+    lines and over all lines; casual hours and dimensions carry no posting
+    time and are used whole in both.
+    """
+    inputs = read_inputs(spark, data_dir)
+    periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
+    closes = periods.frame.select(
+        "fiscal_year", "fiscal_period", "period_label",
+        F.date_add("period_end", cfg.lag_days).cast("timestamp").alias("close_at"))
+    window_lines = inputs.pay_hours.where(periods.predicate).join(
+        F.broadcast(closes.select("fiscal_year", "fiscal_period", "close_at")), ["fiscal_year", "fiscal_period"])
+    on_time = window_lines.where(F.col("posted_at") < F.col("close_at")).select(*inputs.pay_hours.columns)
+    first = _organisation_totals(spark, inputs.replace(pay_hours=on_time), cfg, periods).alias("f")
+    latest = _organisation_totals(spark, inputs, cfg, periods).alias("l")
+    keys = ["report", "fiscal_year", "fiscal_period"]
+    both = first.join(latest, [F.col(f"f.{k}") == F.col(f"l.{k}") for k in keys], "full").select(
+        *[F.coalesce(F.col(f"l.{k}"), F.col(f"f.{k}")).alias(k) for k in keys],
+        F.col("f.measure_hours").alias("first_measure_hours"),
+        F.col("l.measure_hours").alias("latest_measure_hours"),
+        F.col("f.productive_hours").alias("first_productive_hours"),
+        F.col("l.productive_hours").alias("latest_productive_hours"),
+    )
+    late = (window_lines.where(F.col("posted_at") >= F.col("close_at")).dropDuplicates(["posting_id"])
+            .groupBy("fiscal_year", "fiscal_period")
+            .agg(F.count(F.lit(1)).alias("late_postings"),
+                 cents_to_hours(F.sum(to_cents("actual_hours"))).alias("late_actual_hours")))
+    first_rate = guarded_ratio("first_measure_hours", "first_productive_hours")
+    latest_rate = guarded_ratio("latest_measure_hours", "latest_productive_hours")
+    out = both.join(F.broadcast(closes), ["fiscal_year", "fiscal_period"], "inner").join(
+        late, ["fiscal_year", "fiscal_period"], "left")
+    return out.select(
+        "report", "period_label", "fiscal_year", "fiscal_period", "close_at",
+        "first_measure_hours", "latest_measure_hours", "first_productive_hours", "latest_productive_hours",
+        first_rate.alias("first_rate"), latest_rate.alias("latest_rate"),
+        (latest_rate - first_rate).alias("rate_change"),
+        F.coalesce("late_postings", F.lit(0)).alias("late_postings"),
+        F.coalesce("late_actual_hours", F.lit(0.0)).alias("late_actual_hours"),
+    )

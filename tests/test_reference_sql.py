@@ -43,6 +43,8 @@ CASES = {
     "top_cost_centers_by_director": (analytics.top_cost_centers_by_director, R.TOP_COST_CENTERS_BY_DIRECTOR),
     "overtime_outliers": (analytics.overtime_outliers, R.OVERTIME_OUTLIERS),
     "budget_rate_report": (analytics.budget_rate_report, R.BUDGET_RATE_REPORT),
+    "budget_rate_rollup": (analytics.budget_rate_rollup, R.BUDGET_RATE_ROLLUP),
+    "manager_span": (analytics.manager_span, R.MANAGER_SPAN),
     "pay_run_totals": (audits.pay_run_totals, R.PAY_RUN_TOTALS),
     "unresolved_hours_audit": (audits.unresolved_hours_audit, R.UNRESOLVED_HOURS_AUDIT),
     "grain_multiplication_audit": (audits.grain_multiplication_audit, R.GRAIN_MULTIPLICATION_AUDIT),
@@ -74,7 +76,8 @@ CASES = {
 # The odd tables carry NULLs, repeated rows and repeated keys; the report chain is checked on them too.
 ODD = ["scoped_hours", "overtime_detail", "sick_detail", "assign_owners", "overtime_rollup", "sick_rollup",
        "overtime_report", "sick_report", "overtime_report_strict", "sick_report_strict", "casual_share",
-       "unresolved_hours_audit", "casual_orphan_audit", "code_text_audit", "dedup_postings", "load_dimensions"]
+       "unresolved_hours_audit", "casual_orphan_audit", "code_text_audit", "dedup_postings", "load_dimensions",
+       "manager_span"]
 
 
 @pytest.fixture(scope="module")
