@@ -108,7 +108,7 @@ def read_period_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Layout of the streaming state; part of the default checkpoint folder name so
 # that a job whose state layout changed never resumes an older checkpoint.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -135,6 +135,7 @@ def stream_period_hours(spark: SparkSession, data_dir: str, output_dir: str | No
 
 _EVENT_SCHEMA = T.StructType([
     T.StructField("fiscal_year", T.IntegerType()), T.StructField("fiscal_period", T.IntegerType()),
+    T.StructField("salt", T.IntegerType()),
     T.StructField("hour_code", T.IntegerType()), T.StructField("status", T.StringType()),
     T.StructField("postings", T.LongType()), T.StructField("actual_hours", T.DoubleType()),
     T.StructField("budget_hours", T.DoubleType()), T.StructField("posting_id", T.LongType()),
@@ -160,6 +161,7 @@ def _events(key, status: str, codes, postings, actual, budget, posting_id=None,
     return pd.DataFrame({
         "fiscal_year": pd.Series([key[0]] * n, dtype="int32"),
         "fiscal_period": pd.Series([key[1]] * n, dtype="int32"),
+        "salt": pd.Series([key[2]] * n, dtype="int32"),
         "hour_code": pd.Series(codes, dtype="int32"),
         "status": [status] * n,
         "postings": pd.Series(postings, dtype="int64"),
@@ -178,13 +180,15 @@ def _period_totals(totals: pd.DataFrame, key, status: str) -> pd.DataFrame:
 
 
 def _close_periods(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per fiscal period: add on-time postings per hour code, close the period on timeout.
-
-    One state row per open fiscal period holds the on-time totals of each of
-    its hour codes and the close time; it is removed when the period closes,
-    so state stays bounded by the periods still open.  Keying by period rather
-    than by period and hour code keeps the number of Python calls small; each
-    batch is summed per hour code with one pandas group-by.
+    """Per fiscal period and salt: add on-time postings per hour code, close on timeout.
+
+    One state row per open (fiscal period, salt) holds the on-time totals of
+    each hour code and the close time; it is removed when the period closes,
+    so state stays bounded by the periods still open.  The salt splits a
+    period's postings over several groups, so a period carrying a large share
+    of all postings is worked on by several tasks; every salt of a period
+    closes at the same watermark and readers add the salts up.  Each batch is
+    summed per hour code with one pandas group-by.
     """
     if state.hasTimedOut:
         codes, *values, _ = state.get
@@ -241,7 +245,7 @@ def _route_events(output_dir: str):
 
 def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame, output_dir: str,
                          grace_days: int = 14, watermark_delay: str = "1 day", available_now: bool = True,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None, salts: int = 8):
     """Start the closed-period stream.
 
     A posting is on time when posted before the start of the day
@@ -249,7 +253,10 @@ def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame,
     it passes a period's close time the period's totals are emitted once to
     ``closed/``.  Later postings for the period go to ``late/``.  Progress
     snapshots of open periods go to ``open/``.  Re-sent copies are dropped
-    within the watermark delay (copies carry the same posting time).
+    within the watermark delay (copies carry the same posting time).  State
+    is kept per period and ``salts`` hash buckets of the posting id, so no
+    single task receives all postings of a busy period; copies of a posting
+    share a bucket.
     """
     # One row per fiscal period; the calendar has a fixed size, so it is broadcast.
     periods = calendar.select("fiscal_year", "fiscal_period", "period_end").distinct()
@@ -265,9 +272,10 @@ def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame,
             F.col("budget_hours").cast("double").alias("budget_hours"),
             (F.col("posted_at") < close_at).alias("on_time"),
             (F.unix_micros(close_at) / 1000).cast("long").alias("close_ms"),
+            F.pmod(F.xxhash64("posting_id"), F.lit(salts)).cast("int").alias("salt"),
         )
     )
-    events = postings.groupBy("fiscal_year", "fiscal_period").applyInPandasWithState(
+    events = postings.groupBy("fiscal_year", "fiscal_period", "salt").applyInPandasWithState(
         _close_periods, _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     writer = (events.writeStream.outputMode("append").foreachBatch(_route_events(output_dir))
               .option("checkpointLocation", f"{output_dir}/_checkpoint"))
@@ -284,14 +292,22 @@ def _read_events(spark: SparkSession, output_dir: str, status: str) -> DataFrame
 
 
 def read_closed_periods(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per period and hour code: on-time totals (closed, or latest progress if still open) and late counts."""
+    """Per period and hour code: on-time totals (closed, or latest progress if still open) and late counts.
+
+    Each salt of a period contributes its closed totals, or its latest
+    progress while still open; the salts are then added up.
+    """
     keys = ["fiscal_year", "fiscal_period", "hour_code"]
-    closed = _read_events(spark, output_dir, "closed").dropDuplicates(keys)
+    salted = keys + ["salt"]
+    closed = _read_events(spark, output_dir, "closed").dropDuplicates(salted)
     open_ = _read_events(spark, output_dir, "open")
-    open_latest = open_.groupBy(*keys).agg(
+    open_latest = open_.groupBy(*salted).agg(
         F.max_by(F.struct("postings", "actual_hours", "budget_hours"), "batch_id").alias("v")
-    ).select(*keys, "v.*").join(closed.select(*keys), keys, "left_anti")
-    on_time = closed.select(*keys, "postings", "actual_hours", "budget_hours").unionByName(open_latest)
+    ).select(*salted, "v.*").join(closed.select(*salted), salted, "left_anti")
+    parts = closed.select(*salted, "postings", "actual_hours", "budget_hours").unionByName(open_latest)
+    on_time = parts.groupBy(*keys).agg(
+        F.sum("postings").alias("postings"), F.sum("actual_hours").alias("actual_hours"),
+        F.sum("budget_hours").alias("budget_hours"))
     late = _read_events(spark, output_dir, "late").dropDuplicates(["posting_id"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("late_postings"))
     j = on_time.join(late, keys, "full")

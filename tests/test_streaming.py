@@ -68,6 +68,29 @@ def test_closed_periods_emit_once_and_count_late_postings(spark, scratch, data_r
     r = rows[(2026, 5)]
     assert (r.on_time_postings, r.late_postings, r.on_time_actual_hours) == (2, 1, 10.0)
     closed = spark.read.parquet(f"{out}/closed").where("fiscal_year = 2026 and fiscal_period = 5")
-    assert closed.count() == 1
+    # Each salt bucket of the period is emitted once, and together they hold the on-time totals.
+    assert closed.count() == closed.select("hour_code", "salt").distinct().count()
+    assert sorted(closed.select(F.sum("postings"), F.sum("actual_hours")).first()) == [2, 10.0]
     assert [x.posting_id for x in spark.read.parquet(f"{out}/late").collect()] == [late[0]]
     assert rows[(2027, 9)].on_time_postings == 1
+
+
+def test_busy_period_is_split_over_salts_and_added_back(spark, scratch, data_root):
+    from hourscope.sources.inputs import read_table
+
+    ship_library(spark)
+    calendar = read_table(spark, f"{data_root}/sf0.001", "fiscal_calendar")
+    end = calendar.where("fiscal_year = 2026 and fiscal_period = 5").select(F.max("period_end")).first()[0]
+    close = dt.datetime.combine(end + dt.timedelta(days=15), dt.time())
+    busy = [hours_row(101 + i % 3, i % 7 + 1, posted=close - dt.timedelta(hours=i + 1)) for i in range(60)]
+    src, out = f"{scratch}/landing", f"{scratch}/closed"
+    _land(spark, src, "a", busy + busy[:5])
+    start_closed_periods(spark, f"{src}/*", calendar, out, grace_days=14, salts=4).awaitTermination()
+    rows = {r.hour_code: r for r in read_closed_periods(spark, out).collect()
+            if (r.fiscal_year, r.fiscal_period) == (2026, 5)}
+    for code in (101, 102, 103):
+        mine = [b for b in busy if b[5] == code]
+        assert rows[code].on_time_postings == len(mine)
+        assert rows[code].on_time_actual_hours == float(sum(b[6] for b in mine))
+    salts = spark.read.parquet(f"{out}/open").select("salt").distinct().count()
+    assert salts > 1
