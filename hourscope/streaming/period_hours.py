@@ -321,13 +321,14 @@ def read_closed_periods(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_closed_period_hours(spark: SparkSession, data_dir: str, grace_days: int = 14,
-                               output_dir: str | None = None) -> DataFrame:
+                               output_dir: str | None = None, salts: int = 8) -> DataFrame:
     """Stream the postings of ``data_dir`` through the closed-period job and return its totals."""
     checkpoint_dir(spark)
     ship_library(spark)
     source = table_glob(data_dir, "pay_hours")
-    out = output_dir or _default_dir(spark, f"stream_closed_period_hours_g{grace_days}", source)
-    query = start_closed_periods(spark, source, read_table(spark, data_dir, "fiscal_calendar"), out, grace_days)
+    out = output_dir or _default_dir(spark, f"stream_closed_period_hours_g{grace_days}_s{salts}", source)
+    query = start_closed_periods(spark, source, read_table(spark, data_dir, "fiscal_calendar"), out, grace_days,
+                                 salts=salts)
     query.awaitTermination()
     return read_closed_periods(spark, out)
 
