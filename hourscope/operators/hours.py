@@ -16,7 +16,7 @@ the per-class line counts record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import ReportConfig
@@ -283,6 +283,47 @@ def overtime_detail(
     )
 
 
+def _attach_sick_on_k6(cells: DataFrame) -> DataFrame:
+    """Productive rows per K7 (site from the hours), each repeated per sick row of its K6.
+
+    This is the left join of the sick aggregate onto the productive aggregate
+    on K6 by plain equality, computed from one aggregate of the cells instead
+    of two: each K7 group carries both classes, a window over K6 collects the
+    group's sick rows, and every productive row is exploded over that list
+    (one row with NULL sick hours when it is empty).  A row with a NULL K6
+    value matches nothing, as under plain equality.  The list holds at most
+    one entry per sub-program of the K6 group, so its size is bounded by the
+    dimensions, not by the number of payroll lines.  Reading the cells once
+    means the payroll lines are scanned once even though two aggregates of
+    them meet in the join.
+    """
+    grain = (
+        cells.select(*[c for c in cells.columns if c != "org_site"])
+        .withColumnRenamed("hours_site", "site")
+        .groupBy(*K7)
+        .agg(
+            F.sum("n_productive").alias("n_productive"),
+            F.sum("productive_actual").alias("productive_hours"),
+            F.sum("productive_budget").alias("budget_productive_hours"),
+            F.sum("n_sick").alias("n_sick"),
+            F.sum("sick_actual").alias("sick_hours"),
+            F.sum("sick_budget").alias("budget_sick_hours"),
+        )
+    )
+    sick_row = F.when(F.col("n_sick") > 0, F.struct(F.col("sick_hours").alias("a"),
+                                                    F.col("budget_sick_hours").alias("b")))
+    any_null = F.lit(False)
+    for k in K6:
+        any_null = any_null | F.col(k).isNull()
+    matches = F.when(any_null, F.array()).otherwise(F.collect_list(sick_row).over(Window.partitionBy(*K6)))
+    listed = grain.select(*K7, "n_productive", "productive_hours", "budget_productive_hours",
+                          matches.alias("_sick"))
+    return listed.where(F.col("n_productive") > 0).select(
+        *K7, "productive_hours", "budget_productive_hours", F.explode_outer("_sick").alias("_s")
+    ).select(*K7, "productive_hours", "budget_productive_hours",
+             F.col("_s.a").alias("sick_hours"), F.col("_s.b").alias("budget_sick_hours"))
+
+
 def sick_detail(inputs: Inputs, cfg: ReportConfig, period_filter: Column | None = None,
                 cells: DataFrame | None = None) -> DataFrame:
     """Productive and sick hours per finance grain, net of casual staff.
@@ -295,7 +336,6 @@ def sick_detail(inputs: Inputs, cfg: ReportConfig, period_filter: Column | None
     strict = cfg.strict_grain
     if cells is None:
         cells = scoped_cells(inputs, cfg, period_filter)
-    prod = productive_grain(cells, "hours").select(*K7, "productive_hours", "budget_productive_hours")
     keys = K7 if strict else K6
     if strict:
         # On the full K7 (NULL-safe) the sick sums are those of the same group.
@@ -319,8 +359,7 @@ def sick_detail(inputs: Inputs, cfg: ReportConfig, period_filter: Column | None
             F.when(F.col("n_sick") > 0, F.col("budget_sick_hours")).alias("budget_sick_hours"),
         )
     else:
-        sick = class_grain(cells, "sick", "hours")
-        with_sick = _attach(prod, sick, keys, null_safe=False)
+        with_sick = _attach_sick_on_k6(cells)
 
     casual_period = period_filter if period_filter is not None else (F.col("fiscal_year") >= cfg.min_fiscal_year)
     casual = _casual_subset(

@@ -13,6 +13,12 @@ def build_session(app_name: str = "hourscope", master: str | None = None,
     join only when the measured side is below ``autoBroadcastJoinThreshold``,
     coalesces small shuffle partitions and splits skewed ones.  The web UI is
     off; time zone is UTC so dates and timestamps read the same everywhere.
+
+    On a large cluster pass ``shuffle_partitions`` of about the largest
+    shuffle's bytes / 128 MB (the postings de-duplication is the largest:
+    every distinct posting crosses the network once); adaptive execution
+    starts from that number and merges what turns out small.  The report jobs
+    shuffle only summed cells, a tiny fraction of the payroll lines.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +27,13 @@ def build_session(app_name: str = "hourscope", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Scan splits and post-shuffle partitions of about the same size, small
+        # enough to sort and hash in an executor core's share of memory; a hot
+        # key's partition is split once it is 4x the median and over 256 MB.
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
@@ -28,6 +41,7 @@ def build_session(app_name: str = "hourscope", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -46,15 +60,20 @@ def ship_library(spark: SparkSession) -> None:
     as ``--py-files`` would.
     """
     import os
-    import tempfile
     import zipfile
 
+    from pyspark import SparkFiles
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="hourscope-lib-"), "hourscope.zip")
+    # Staged in the application's own driver file area, which Spark creates
+    # and removes with the application; executors fetch it from the driver.
+    staging = os.path.join(SparkFiles.getRootDirectory(), "staging")
+    os.makedirs(staging, exist_ok=True)
+    target = os.path.join(staging, "hourscope.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(root):
             for name in files:
