@@ -26,6 +26,7 @@ from hourscope.plans.reports import (
     ReportPeriods,
     both_reports_frame,
     overtime_rollup_frame,
+    shared_cells,
     sick_rollup_frame,
     to_refresh_shape,
 )
@@ -90,7 +91,7 @@ def rolling_overtime_rate(spark: SparkSession, data_dir: str, cfg: ReportConfig
 def year_to_date_rates(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Fiscal year-to-date overtime and sick rates per director."""
     inputs = read_inputs(spark, data_dir)
-    cells = H.scoped_cells(inputs, cfg)
+    cells = shared_cells(spark, inputs, cfg)
     ot = _top(overtime_rollup_frame(inputs, cfg, cells=cells), "overtime_hours", "overtime_rate")
     st = _top(sick_rollup_frame(inputs, cfg, cells=cells), "sick_hours", "sick_rate")
     null = F.lit(None).cast("double")
@@ -126,7 +127,7 @@ def rate_change(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_
     """
     inputs = read_inputs(spark, data_dir)
     periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
-    cells = H.scoped_cells(inputs, cfg)
+    cells = shared_cells(spark, inputs, cfg)
     tops = [
         _top(overtime_rollup_frame(inputs, cfg, cells=cells), "overtime_hours", "overtime_rate")
         .select(F.lit("overtime").alias("report"), "fiscal_year", "fiscal_period", "director",
@@ -154,7 +155,7 @@ def rate_change(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_
 def program_rates(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Overtime and sick rates per program and period (finance-hierarchy view)."""
     inputs = read_inputs(spark, data_dir)
-    cells = H.scoped_cells(inputs, cfg)
+    cells = shared_cells(spark, inputs, cfg)
     ot = H.overtime_detail(inputs, cfg, cells=cells).where(kept_program(cfg)).groupBy(
         "program", "fiscal_year", "fiscal_period").agg(
         F.sum("overtime_hours").alias("overtime_hours"), F.sum("productive_hours").alias("productive_hours"))

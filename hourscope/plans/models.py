@@ -103,14 +103,20 @@ def overtime_anomaly_model(spark: SparkSession, data_dir: str, cfg: ReportConfig
     rate = F.when(F.col("productive") > 0, as_double(zero_if_null("overtime")) / as_double("productive"))
     per = per.select("cost_center", "fiscal_year", "fiscal_period", rate.alias("overtime_rate"),
                      period_index().alias("_idx")).where(F.col("overtime_rate").isNotNull())
-    train = per.where(F.col("_idx") < first_idx)
-    overall = train.groupBy("cost_center").agg(
-        F.count(F.lit(1)).alias("history_periods"), F.avg("overtime_rate").alias("mean_rate"),
-        F.stddev_pop("overtime_rate").alias("sd_rate"))
-    seasonal = train.groupBy("cost_center", "fiscal_period").agg(
-        F.count(F.lit(1)).alias("_sn"), F.avg("overtime_rate").alias("_smean")).where(F.col("_sn") >= 2)
-    scored = (per.where(F.col("_idx") >= first_idx).where(periods.predicate)
-              .join(overall, "cost_center", "left").join(seasonal, ["cost_center", "fiscal_period"], "left"))
+    # Training statistics are windows over the same rows that are scored, so the
+    # hours are read once; a cost center's window holds one row per period.
+    train_rate = F.when(F.col("_idx") < first_idx, F.col("overtime_rate"))
+    by_cc = Window.partitionBy("cost_center")
+    by_season = Window.partitionBy("cost_center", "fiscal_period")
+    stats = per.select(
+        "*",
+        F.count(train_rate).over(by_cc).alias("history_periods"),
+        F.avg(train_rate).over(by_cc).alias("mean_rate"),
+        F.stddev_pop(train_rate).over(by_cc).alias("sd_rate"),
+        F.count(train_rate).over(by_season).alias("_sn"),
+        F.avg(train_rate).over(by_season).alias("_smean_all"),
+    ).withColumn("_smean", F.when(F.col("_sn") >= 2, F.col("_smean_all")))
+    scored = stats.where(F.col("_idx") >= first_idx).where(periods.predicate)
     expected = F.coalesce(F.col("_smean"), F.col("mean_rate"))
     usable = (F.col("history_periods") >= min_history) & (F.col("sd_rate") > 0)
     score = F.when(usable, (F.col("overtime_rate") - expected) / F.col("sd_rate"))
@@ -174,16 +180,19 @@ def backtest_forecasts(series: DataFrame, key: str, value: str, first_idx: int,
     scored against the key's value at ``t + 1``, which the fit never saw.  The
     naive forecast is the value at ``t``.  Only targets in ``first_idx`` ..
     ``last_idx`` count; a ``t`` whose next period has no value is not scored.
-    The NULL key is a key of its own.  Per key: scored forecasts, mean
+    The NULL key is a key of its own.  The series is read once: the target
+    is the key's following row in the same window, not a self-join.  Per key: scored forecasts, mean
     absolute error of both forecasts, the mean actual value, and whether the
     trend beats the naive forecast.
     """
-    fc = trend_forecast(series, key, value, history).select(
-        F.col(key).alias("_k"), "_idx", F.col(value).alias("_now"), "forecast")
-    nxt = series.select(F.col(key).alias("_k2"), (F.col("_idx") - 1).alias("_idx2"), F.col(value).alias("_next"))
+    fc = trend_forecast(series, key, value, history)
+    # The key's next row, kept only when it is the very next calendar period.
+    following = Window.partitionBy(key).orderBy("_idx")
+    ahead = fc.select(
+        F.col(key).alias("_k"), "_idx", F.col(value).alias("_now"), "forecast",
+        F.lead("_idx").over(following).alias("_next_idx"), F.lead(value).over(following).alias("_next"))
     target = F.col("_idx") + 1
-    scored = fc.where((target >= first_idx) & (target <= last_idx)).join(
-        nxt, F.col("_k").eqNullSafe(F.col("_k2")) & (F.col("_idx") == F.col("_idx2")), "inner")
+    scored = ahead.where((target >= first_idx) & (target <= last_idx) & (F.col("_next_idx") == target))
     per = scored.groupBy("_k").agg(
         F.count(F.lit(1)).cast("int").alias("forecasts"),
         F.avg(F.abs(F.col("forecast") - F.col("_next"))).alias("trend_mae"),

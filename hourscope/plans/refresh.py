@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
 from hourscope.functions.expressions import cents_to_hours, guarded_ratio, to_cents
-from hourscope.operators.hours import scoped_cells
 from hourscope.operators.periods import period_predicate
 from hourscope.plans.reports import (
     REFRESH_COLUMNS,
     ReportPeriods,
     both_reports_frame,
     overtime_report_frame,
+    shared_cells,
     to_refresh_shape,
 )
 from hourscope.sources.inputs import Inputs, read_inputs
 from hourscope.sources.tables import current_commit, partition_key, read_table, write_table
-from hourscope.sources.workspace import checkpoint_dir, job_dir
+from hourscope.sources.workspace import job_dir
 
 REPORT_PARTITIONS = ("report", "fiscal_year")
 
@@ -43,8 +43,7 @@ def refresh_frame(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, period
     """
     periods = periods or ReportPeriods(spark, inputs.fiscal_calendar, cfg)
     keys = periods.keys if period_keys is None else sorted(set(period_keys) & set(periods.keys))
-    checkpoint_dir(spark)
-    cells = scoped_cells(inputs, cfg, period_predicate(keys)).checkpoint(eager=True)
+    cells = shared_cells(spark, inputs, cfg, period_predicate(keys))
     if period_keys is not None:
         periods = _restricted(spark, periods, keys)
     ot, st = both_reports_frame(spark, inputs, cfg, periods=periods, cells=cells)

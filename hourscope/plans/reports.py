@@ -22,7 +22,7 @@ from hourscope.operators.periods import (
 from hourscope.operators.rollup import LEVELS, ownership_rollup
 from hourscope.sources.inputs import Inputs, read_inputs
 from hourscope.sources.tables import read_table, write_table
-from hourscope.sources.workspace import job_dir
+from hourscope.sources.workspace import checkpoint_dir, job_dir
 
 
 class ReportPeriods:
@@ -116,13 +116,31 @@ def to_refresh_shape(report: DataFrame, name: str) -> DataFrame:
     )
 
 
+def shared_cells(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, period_filter: Column | None = None
+                 ) -> DataFrame:
+    """Hour cells written once to the shared checkpoint folder, for jobs that read them twice.
+
+    Overtime and sick jobs need different hour classes of the same cells, so
+    the optimizer prunes two uses into two different aggregates and would scan
+    the payroll lines twice.  The cells hold one row per cost center, site and
+    period, however many lines those carry, so writing them is cheap next to
+    a second scan; the checkpoint also cuts the lineage back to the lines, so
+    a lost executor does not send the job back to them.
+    """
+    checkpoint_dir(spark)
+    return scoped_cells(inputs, cfg, period_filter).checkpoint(eager=True)
+
+
 def both_reports_frame(spark: SparkSession, inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG,
                        periods: ReportPeriods | None = None, cells: DataFrame | None = None
                        ) -> tuple[DataFrame, DataFrame]:
-    """Both reports from one as_of and one scan of the payroll hours."""
+    """Both reports from one as_of and one scan of the payroll hours.
+
+    Both reports read the same cells, written once (see ``shared_cells``).
+    """
     periods = periods or ReportPeriods(spark, inputs.fiscal_calendar, cfg)
     if cells is None:
-        cells = scoped_cells(inputs, cfg, periods.predicate)
+        cells = shared_cells(spark, inputs, cfg, periods.predicate)
     ot = overtime_report_frame(spark, inputs, cfg, periods=periods, cells=cells)
     st = sick_report_frame(spark, inputs, cfg, periods=periods, cells=cells)
     return ot, st
