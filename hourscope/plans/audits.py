@@ -230,13 +230,15 @@ def hot_cost_center_profile(spark: SparkSession, data_dir: str, cfg: ReportConfi
     per = ph.groupBy("cost_center").agg(
         F.count(F.lit(1)).alias("rows"), cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"),
         F.count_distinct("site").alias("sites"))
-    total = ph.count()
+    # All rows = the sum of the per-key counts (NULL cost center included), a
+    # scalar subquery whose aggregate reuses the per-key shuffle: one scan.
+    total = per.select(F.sum("rows")).scalar()
     top = per.orderBy(F.col("rows").desc(), F.col("cost_center").asc_nulls_last()).limit(k)
     # ``top`` is at most k rows, so numbering them in one partition is free.
     w = Window.orderBy(F.col("rows").desc(), F.col("cost_center").asc_nulls_last())
     return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "cost_center", "rows",
-        (F.col("rows") / F.lit(float(total) if total else None)).alias("row_share"), "actual_hours", "sites",
+        (F.col("rows") / total.cast("double")).alias("row_share"), "actual_hours", "sites",
     )
 
 
@@ -246,13 +248,16 @@ def approx_heavy_cost_centers(spark: SparkSession, data_dir: str, cfg: ReportCon
 
     One scan: per-key counts are combined map-side (each task keeps one
     counter per cost center it sees and spills past memory), so a key holding
-    a third of all rows costs no more than any other.  The counts are exact,
+    a third of all rows costs no more than any other; the total is the sum of
+    those counts.  The counts are exact,
     which is within any error bound.
     """
     ph = read_inputs(spark, data_dir).pay_hours
-    total = ph.count()
     per = ph.groupBy("cost_center").agg(F.count(F.lit(1)).alias("est_rows"))
-    return per.where(F.col("est_rows") >= F.lit(share * total)).select("cost_center", "est_rows")
+    # The row total is summed from the per-key counts in a scalar subquery that
+    # reuses their shuffle, so the payroll lines are read once.
+    total = per.select(F.sum("est_rows")).scalar()
+    return per.where(F.col("est_rows") >= F.lit(share) * total).select("cost_center", "est_rows")
 
 
 def casual_employee_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
