@@ -34,6 +34,9 @@ def build_session(app_name: str = "hourscope", master: str | None = None,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        # Checkpointed intermediates (shared cells, conformed rows) are removed by
+        # Spark once nothing references them, so the shared folder does not fill up.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
