@@ -18,9 +18,8 @@ SIZE = 128
 
 def add_sketch(df: DataFrame, text_col: str, to: str, size: int = SIZE, words: int = 5) -> DataFrame:
     """Add the sketch of a text column as a sorted array of hashes, empty without words."""
-    listed = df.withColumn("_words", word_list(F.col(text_col)))
-    hashes = F.array_distinct(F.sort_array(shingle_hashes(F.col("_words"), words)))
-    return listed.withColumn(to, F.slice(hashes, 1, size)).drop("_words")
+    hashes = F.array_distinct(F.sort_array(shingle_hashes(word_list(F.col(text_col)), words)))
+    return df.withColumn(to, F.slice(hashes, 1, size))
 
 
 def merged(a: Column, b: Column, size: int = SIZE) -> Column:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from hourscope.llm.components import connected_components
 from hourscope.llm.picking import pick
-from hourscope.llm.words import shingle_hashes, word_list
+from hourscope.llm.shingles import mixed, shingle_set
 from hourscope.session import ship_library
 from hourscope.sources.workspace import checkpoint_dir
 
@@ -38,13 +38,30 @@ FREQUENT = 64
 #: ... but at most so many are told apart and broadcast, 8 bytes each.
 MOST_FREQUENT = 1_000_000
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+def set_column(text: Column, words: int) -> Column:
+    """The sorted distinct hashes of a text's shingles."""
 
-def add_shingle_set(docs: DataFrame, text_col: str, words: int) -> DataFrame:
-    """Replace the text by ``shingles``, the sorted distinct hashes of its shingles, A-Z in lower case."""
-    listed = docs.withColumn("_words", word_list(F.translate(F.col(text_col), UPPER, LOWER))).drop(text_col)
-    return listed.withColumn("shingles", F.array_distinct(F.sort_array(shingle_hashes(F.col("_words"), words)))).drop("_words")
+    @F.pandas_udf("array<bigint>")
+    def hashes(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, words) for t in texts], dtype=object)
+
+    return hashes(text)
+
+
+def described(text: Column, words: int, percent: int) -> Column:
+    """Struct of the number of shingles, two hashes that tell sets apart, and the first shingles."""
+
+    @F.pandas_udf("n int, h1 bigint, h2 bigint, shingles array<bigint>")
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            own = shingle_set(text, words)
+            sums = [int(mixed(own.view(np.uint64) + np.uint64(i)).sum().view(np.int64)) for i in (1, 2)]
+            rows.append((len(own), *sums, own[: prefix_length(len(own), percent) * 3 // 2 + 4]))
+        return pd.DataFrame(rows, columns=["n", "h1", "h2", "shingles"])
+
+    return describe(text)
 
 
 def prefix_length(n, percent: int):
@@ -52,14 +69,10 @@ def prefix_length(n, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
-def prefix_length_column(n: Column, percent: int) -> Column:
-    return n - F.floor((n * percent + 99) / 100).cast("int") + 1
-
-
 def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of ids whose shingle sets are similar enough; ``texts`` has (id, text)."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    sets = add_shingle_set(pick(texts, ids), "text", words).checkpoint()
+    sets = pick(texts, ids).select("id", set_column(F.col("text"), words).alias("shingles")).checkpoint()
     shared, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
     return (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -93,16 +106,23 @@ def index_keys(shingles: np.ndarray, n: int, frequent: np.ndarray, percent: int)
     return keys
 
 
-def _add_keys(sets: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    shared = sets.sparkSession.sparkContext.broadcast(frequent)
+def _add_keys(nodes: DataFrame, texts: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Rows (id, n, keys); texts are read again only for sets whose first shingles are mostly frequent."""
+    shared = nodes.sparkSession.sparkContext.broadcast(frequent)
+
+    @F.pandas_udf("array<bigint>")
+    def from_first(sizes: pd.Series, shingles: pd.Series) -> pd.Series:
+        return pd.Series([index_keys(s, n, shared.value, percent) for n, s in zip(sizes, shingles, strict=True)], dtype=object)
 
     @F.pandas_udf("array<bigint>")
-    def keys(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for shingles, sizes in batches:
-            found = [index_keys(s, n, shared.value, percent) for s, n in zip(shingles, sizes, strict=True)]
-            yield pd.Series(found, dtype=object)
+    def from_text(texts: pd.Series) -> pd.Series:
+        sets = [shingle_set(t, words) for t in texts]
+        return pd.Series([index_keys(s, len(s), shared.value, percent) for s in sets], dtype=object)
 
-    return sets.select("id", "n", keys("shingles", "n").alias("keys"))
+    first = nodes.select("id", "n", from_first("n", "shingles").alias("keys")).checkpoint()
+    deep = first.filter("keys is null").select("id", "n").checkpoint()
+    chosen = pick(texts, deep.select("id")).select("id", from_text("text").alias("keys")).join(deep, "id")
+    return first.filter("keys is not null").unionByName(chosen)
 
 
 def _keyed_sets(nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -111,10 +131,7 @@ def _keyed_sets(nodes: DataFrame, texts: DataFrame, words: int, percent: int) ->
     total = nodes.agg(F.sum(F.size("shingles"))).first()[0] or 0
     often = counts.filter(F.col("count") > max(FREQUENT, total // MOST_FREQUENT)).select("shingle")
     frequent = np.sort(often.toPandas()["shingle"].to_numpy(np.int64))
-    first = _add_keys(nodes, frequent, percent).checkpoint()
-    deep = first.filter("keys is null").select("id").checkpoint()
-    whole = add_shingle_set(pick(texts, deep), "text", words).withColumn("n", F.size("shingles"))
-    keyed = first.filter("keys is not null").union(_add_keys(whole, frequent, percent))
+    keyed = _add_keys(nodes, texts, frequent, words, percent)
     several = F.count("*").over(W.partitionBy("key"))
     return (
         keyed.select(F.explode("keys").alias("key"), "id", "n").withColumn("sets", several)
@@ -164,15 +181,10 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     checkpoint_dir(docs.sparkSession)
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    n = F.size("shingles")
-    first = F.slice("shingles", 1, (prefix_length_column(n, percent) * 1.5 + 4).cast("int"))
-    members = add_shingle_set(texts, "text", words).select(
-        "id", n.alias("n"), F.xxhash64("shingles").alias("h1"), F.xxhash64(F.lit(1), "shingles").alias("h2"), first.alias("shingles")
-    ).checkpoint()
+    members = texts.select("id", described(F.col("text"), words, percent).alias("set")).select("id", "set.*").checkpoint()
     filled = members.filter("n > 0 and id is not null")
     nodes = filled.groupBy("n", "h1", "h2").agg(F.min("id").alias("node")).checkpoint()
-    # Sets this small are similar to no other set.
-    single = pick(filled.filter(prefix_length_column(F.col("n") + 1, percent) > 1), nodes.select(F.col("node").alias("id")))
+    single = pick(filled, nodes.select(F.col("node").alias("id")))
     links = similar_links(single.select("id", "n", "shingles"), texts, words, percent)
     groups = connected_components(links)
     placed = nodes.join(groups, "node", "left").select("n", "h1", "h2", F.coalesce("root", "node").alias("component"))

@@ -25,11 +25,12 @@ def word_list(text: Column) -> Column:
 
 
 def shingle_hashes(words: Column, length: int) -> Column:
-    """A 64-bit hash for each run of ``length`` words, or for all words when there are fewer.
-
-    Pass a column that already holds the words: an expression would be worked
-    out again for each shingle.
-    """
-    last = F.greatest(F.size(words) - F.lit(length - 1), F.lit(1))
-    hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, F.lit(length))))
-    return F.when(F.get(words, F.lit(0)) != "", hashes).otherwise(F.array().cast("array<bigint>"))
+    """A 64-bit hash for each run of ``length`` words, or for all words when there are fewer."""
+
+    def hashes(listed: Column) -> Column:
+        last = F.greatest(F.size(listed) - F.lit(length - 1), F.lit(1))
+        runs = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(listed, i, F.lit(length))))
+        return F.when(F.get(listed, F.lit(0)) != "", runs).otherwise(F.array().cast("array<bigint>"))
+
+    # As the variable of an outer function the words are worked out once, not again for each run.
+    return F.get(F.transform(F.array(words), hashes), F.lit(0))
