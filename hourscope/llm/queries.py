@@ -17,6 +17,7 @@ from hourscope.llm.html_text import extract_main_text
 from hourscope.llm.language_id import language_of, learn_languages
 from hourscope.llm.line_dedup import drop_repeated_lines
 from hourscope.llm.mixing import mix_sources
+from hourscope.llm.neighbour_graph import nearest_neighbours
 from hourscope.llm.shingle_join import similarity_groups
 from hourscope.llm.url_filter import Rule, judge_urls
 
@@ -83,6 +84,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth one."""
+    found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), every=50, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and its likeness to an edited copy and to the next document.
 
