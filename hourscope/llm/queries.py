@@ -19,6 +19,7 @@ from hourscope.llm.line_dedup import drop_repeated_lines
 from hourscope.llm.mixing import mix_sources
 from hourscope.llm.neighbour_graph import nearest_neighbours
 from hourscope.llm.shingle_join import similarity_groups
+from hourscope.llm.suffix_index import drop_repeated_passages
 from hourscope.llm.url_filter import Rule, judge_urls
 
 URL_RULES = [
@@ -28,6 +29,9 @@ URL_RULES = [
     Rule("allow", "org", "/fr/"),
 ]
 
+#: Batches in which a whole table goes through the suffix indexes.
+PASSAGE_BATCHES = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -84,6 +88,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def documents_without_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes or more that an earlier one has."""
+    left = drop_repeated_passages(read_table(spark, data_dir, "documents"), least=50, batches=PASSAGE_BATCHES)
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth one."""
     found = nearest_neighbours(read_table(spark, data_dir, "embeddings"), every=50, k=5)
