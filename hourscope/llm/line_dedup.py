@@ -43,6 +43,12 @@ def within_edits(a: str, b: str, edits: int) -> bool:
         a, b = b, a
     if len(a) - len(b) > edits:
         return False
+    # Lines under one key mostly share a long beginning, which costs nothing.
+    same, step = 0, 1 << len(b).bit_length()
+    while step := step >> 1:
+        if a[same : same + step] == b[same : same + step] and same + step <= len(b):
+            same += step
+    a, b = a[same:], b[same:]
     if len(a) <= edits:
         return True
     # Bit r stands for row j - edits + r of column j, so the band moves down by one row each column.

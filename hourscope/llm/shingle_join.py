@@ -13,7 +13,8 @@ shingles from the same bucket are indexed instead.
 
 Sets under one key are first compared with the smallest of them, and then only
 with those that this has not already put into the same group.  A group of many
-near copies thus costs a comparison for each member, not for each pair.
+near copies thus costs a comparison for each member, not for each pair.  Before whole
+sets are compared, a few bytes for each tell most pairs that can't be similar.
 """
 
 from __future__ import annotations
@@ -49,17 +50,43 @@ def set_column(text: Column, words: int) -> Column:
     return hashes(text)
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A bit for each bucket of hashes, set when it holds an odd number; about as many buckets as shingles."""
+    buckets = 1 << max(6, len(shingles).bit_length())
+    return np.packbits(np.bincount(shingles & (buckets - 1), minlength=buckets) & 1, bitorder="little").tobytes()
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """A number of shingles that two sets differ in at least: buckets whose parity differs."""
+    x, y = (np.frombuffer(p, np.uint8) for p in sorted((a, b), key=len))
+    # Half as many buckets have the parity of the two halves together.
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose parities don't rule out that they are similar."""
+
+    @F.pandas_udf("boolean")
+    def possible(x: pd.Series, y: pd.Series, sizes: pd.Series) -> pd.Series:
+        most = (sizes * (100 - percent) // (100 + percent)).tolist()
+        return pd.Series([least_apart(a, b) <= m for a, b, m in zip(x, y, most, strict=True)], dtype=bool)
+
+    one = nodes.select(F.col("id").alias("a"), F.col("n").alias("_n"), F.col("parity").alias("_p"))
+    other = nodes.select(F.col("id").alias("b"), F.col("n").alias("_m"), F.col("parity").alias("_q"))
+    return pairs.join(one, "a").join(other, "b").filter(possible("_p", "_q", F.col("_n") + F.col("_m"))).select("a", "b").checkpoint()
+
+
 def described(text: Column, words: int, percent: int) -> Column:
-    """Struct of the number of shingles, two hashes that tell sets apart, and the first shingles."""
+    """Struct of the number of shingles, two hashes that tell sets apart, the parities and the first shingles."""
 
-    @F.pandas_udf("n int, h1 bigint, h2 bigint, shingles array<bigint>")
+    @F.pandas_udf("n int, h1 bigint, h2 bigint, parity binary, shingles array<bigint>")
     def describe(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             own = shingle_set(text, words)
             sums = [int(mixed(own.view(np.uint64) + np.uint64(i)).sum().view(np.int64)) for i in (1, 2)]
-            rows.append((len(own), *sums, own[: prefix_length(len(own), percent) * 3 // 2 + 4]))
-        return pd.DataFrame(rows, columns=["n", "h1", "h2", "shingles"])
+            rows.append((len(own), *sums, parities(own), own[: prefix_length(len(own), percent) * 3 // 2 + 4]))
+        return pd.DataFrame(rows, columns=["n", "h1", "h2", "parity", "shingles"])
 
     return describe(text)
 
@@ -149,7 +176,7 @@ def similar_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int)
     hubs = keyed.groupBy("key").agg(F.min(F.struct("id", "n")).alias("hub"))
     first = keyed.join(hubs, "key").filter((F.col("hub.id") < F.col("id")) & _could_match(F.col("hub.n"), F.col("n"), percent))
     compared = first.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
-    links = similar_pairs(compared, texts, words, percent)
+    links = similar_pairs(possible_pairs(compared, nodes, percent), texts, words, percent)
 
     groups = connected_components(links).withColumnRenamed("node", "id")
     placed = keyed.join(groups, "id", "left").select("key", "id", "n", F.coalesce("root", "id").alias("root"))
@@ -163,7 +190,7 @@ def similar_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int)
         .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
         .join(compared, ["a", "b"], "left_anti").checkpoint()
     )
-    return links.union(similar_pairs(rest, texts, words, percent))
+    return links.union(similar_pairs(possible_pairs(rest, nodes, percent), texts, words, percent))
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,7 +212,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col
     filled = members.filter("n > 0 and id is not null")
     nodes = filled.groupBy("n", "h1", "h2").agg(F.min("id").alias("node")).checkpoint()
     single = pick(filled, nodes.select(F.col("node").alias("id")))
-    links = similar_links(single.select("id", "n", "shingles"), texts, words, percent)
+    links = similar_links(single.select("id", "n", "parity", "shingles"), texts, words, percent)
     groups = connected_components(links)
     placed = nodes.join(groups, "node", "left").select("n", "h1", "h2", F.coalesce("root", "node").alias("component"))
     return members.join(placed, ["n", "h1", "h2"], "left").select(
