@@ -19,7 +19,6 @@ sets are compared, a few bytes for each tell most pairs that can't be similar.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
