@@ -73,6 +73,10 @@ class ReportConfig:
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
 
+    def as_of_today(self) -> "ReportConfig":
+        """The same settings for a run that reports as of the current date."""
+        return self.with_(as_of=dt.date.today())
+
     @property
     def cutoff(self) -> dt.date:
         """Last period-end date that counts as closed."""

@@ -6,6 +6,8 @@ code generation; none of them calls back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -133,3 +135,8 @@ def period_index(year: Column | str = "fiscal_year", period: Column | str = "fis
     y = F.col(year) if isinstance(year, str) else year
     p = F.col(period) if isinstance(period, str) else period
     return y * F.lit(periods_per_year) + (p - F.lit(1))
+
+
+def moment(value: dt.datetime) -> Column:
+    """A timestamp literal read in the session's time zone, whatever the zone of the calling process."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +26,6 @@ def reporting_periods(calendar: DataFrame, cfg: ReportConfig) -> DataFrame:
     return closed.orderBy(*order).limit(cfg.n_periods)
 
 
-def period_keys(periods: DataFrame) -> list[tuple[int, int]]:
-    """The (fiscal_year, fiscal_period) pairs of a reporting-period frame.
-
-    The frame is bounded by ``n_periods`` rows, so bringing the keys to the
-    driver is cheap.  Turning them into a literal predicate lets Parquet skip
-    row groups and Spark prune partitions of the large fact tables, which a
-    join alone cannot do.
-    """
-    rows = periods.select("fiscal_year", "fiscal_period").collect()
-    return sorted({(r.fiscal_year, r.fiscal_period) for r in rows})
-
-
 def period_predicate(keys: list[tuple[int, int]], year: str = "fiscal_year", period: str = "fiscal_period") -> Column:
     """Predicate true for rows of the given periods, grouped by year for pushdown."""
     if not keys:
@@ -64,11 +51,3 @@ def label_periods(rollup: DataFrame, periods: DataFrame, front: bool) -> DataFra
     rest = [c for c in rollup.columns]
     cols = ["period_label", "period_end"] + rest if front else rest + ["period_label", "period_end"]
     return joined.select(*cols)
-
-
-def as_of_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value)[:10])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from hourscope.sources.ingest import read_raw, validate_casual_hours, validate_p
 from hourscope.sources.inputs import read_table as read_input
 from hourscope.sources.inputs import table_path
 from hourscope.sources.merge import merge_deliveries
-from hourscope.sources.workspace import checkpoint_dir, job_dir
+from hourscope.sources.workspace import checkpoint_dir, job_dir, source_key
 
 
 def ingest_pay_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
@@ -41,12 +39,11 @@ def upsert_pay_hours(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
                      output_dir: str | None = None) -> DataFrame:
     """Merge the posting feed, delivery by posting day, into the hours table by posting id.
 
-    Every posting day newer than the last merged one is applied; running the
-    job again after it finished, or after a stop, applies only what is left.
+    Running the job again after it finished, or after a stop, changes only
+    postings that are new or have a newer version, whatever day they are from.
     """
     checkpoint_dir(spark)
     feed = read_input(spark, data_dir, "pay_hours")
     # One merge target per source folder, so feeds from different folders never mix.
-    source_key = hashlib.sha1(table_path(data_dir, "pay_hours").encode()).hexdigest()[:12]
-    target = output_dir or f"{job_dir(spark, 'pay_hours_merged')}/{source_key}"
+    target = output_dir or f"{job_dir(spark, 'pay_hours_merged')}/{source_key(spark, table_path(data_dir, 'pay_hours'))}"
     return merge_deliveries(spark, target, feed, F.to_date("posted_at"))

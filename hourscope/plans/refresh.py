@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourscope.config import DEFAULT_CONFIG, ReportConfig
-from hourscope.functions.expressions import cents_to_hours, guarded_ratio, to_cents
+from hourscope.functions.expressions import cents_to_hours, guarded_ratio, moment, to_cents
 from hourscope.operators.periods import period_predicate
 from hourscope.plans.reports import (
     REFRESH_COLUMNS,
@@ -74,11 +74,6 @@ def workforce_reports_refresh(spark: SparkSession, data_dir: str, cfg: ReportCon
     return refresh_reports(spark, read_inputs(spark, data_dir), cfg, output_dir or job_dir(spark, "reports"))
 
 
-def read_report(spark: SparkSession, output_dir: str, report: str) -> DataFrame:
-    """One report of the committed report table, in the common shape."""
-    return read_table(spark, output_dir).where(F.col("report") == report)
-
-
 def refresh_touched_periods(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, output_dir: str,
                             delivery: DataFrame, delivery_id: str) -> DataFrame:
     """Bring the report table up to date after one delivery of postings.
@@ -138,7 +133,7 @@ def level_totals_check(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
 def point_in_time_frame(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, known_at: dt.datetime
                         ) -> DataFrame:
     """The overtime report as the postings known at ``known_at`` gave it."""
-    known = inputs.replace(pay_hours=inputs.pay_hours.where(F.col("posted_at") < F.lit(known_at)))
+    known = inputs.replace(pay_hours=inputs.pay_hours.where(F.col("posted_at") < moment(known_at)))
     return overtime_report_frame(spark, known, cfg.with_(as_of=known_at.date()))
 
 
@@ -165,7 +160,7 @@ def overtime_restatements(spark: SparkSession, data_dir: str, cfg: ReportConfig
     measures = ["overtime_hours", "productive_hours", "overtime_rate"]
 
     def view(known_at):
-        known = inputs.replace(pay_hours=inputs.pay_hours.where(F.col("posted_at") < F.lit(known_at)))
+        known = inputs.replace(pay_hours=inputs.pay_hours.where(F.col("posted_at") < moment(known_at)))
         return overtime_report_frame(spark, known, cfg.with_(as_of=as_of)).select(*keys, *measures)
 
     old = view(before).withColumn("_old", F.lit(True)).alias("o")
@@ -201,12 +196,12 @@ def _organisation_totals(spark: SparkSession, inputs: Inputs, cfg: ReportConfig,
         F.sum("measure_hours").alias("measure_hours"), F.sum("productive_hours").alias("productive_hours"))
 
 
-def late_posting_impact(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def late_posting_impact(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG, close_days: int = 14) -> DataFrame:
     """How far late postings moved each report's organisation-wide rate, per reporting period.
 
-    A period's first close is the first scheduled run that reports it:
-    as_of = period_end + lag days, counting the postings posted before that
-    day begins, as ``point_in_time_overtime_report`` counts them.  The latest
+    A period first closes ``close_days`` after its end, when nearly all of its
+    hours are posted; postings made before that day begins count, as in
+    ``point_in_time_overtime_report``.  The latest
     run counts every posting.  Per report and reporting period: the
     organisation totals and rate at first close and now, the change, and the
     distinct postings (and their hours) that arrived after the close.
@@ -221,7 +216,7 @@ def late_posting_impact(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
     closes = periods.frame.select(
         "fiscal_year", "fiscal_period", "period_label",
-        F.date_add("period_end", cfg.lag_days).cast("timestamp").alias("close_at"))
+        F.date_add("period_end", close_days).cast("timestamp").alias("close_at"))
     window_lines = inputs.pay_hours.where(periods.predicate).join(
         F.broadcast(closes.select("fiscal_year", "fiscal_period", "close_at")), ["fiscal_year", "fiscal_period"])
     on_time = window_lines.where(F.col("posted_at") < F.col("close_at")).select(*inputs.pay_hours.columns)

@@ -103,5 +103,3 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 K7 = ("entity", "program", "sub_program", "cost_center", "site", "fiscal_year", "fiscal_period")
 K6 = ("entity", "program", "cost_center", "site", "fiscal_year", "fiscal_period")
 PERIOD = ("fiscal_year", "fiscal_period")
-
-ROLLUP_TAIL = ("productive_hours", "casual_productive_hours", "budget_productive_hours")

@@ -1,11 +1,11 @@
 """Merging deliveries of payroll postings into the conformed hours table.
 
-Postings arrive in deliveries (one per posting day).  A merge keeps one row per
-posting_id: a new id is inserted, a known one is replaced by the row of the
-newest delivery.  The table is partitioned by fiscal year and a merge rewrites
-only the years that the merged postings land in or already live in; the last
-merged delivery is recorded with the commit, so a restart skips deliveries
-that are already in and rerunning a merged delivery changes nothing.
+A merge keeps one row per posting_id, the one with the newest version: the row
+of the latest delivery and, within a delivery, the one posted last.  Each incoming
+row is compared with the one the table holds, so the result doesn't depend on
+the order in which deliveries arrive or on how many runs it took, and merging
+the same rows again changes nothing.  The table is partitioned by fiscal year; a
+merge rewrites only the years that changed postings land in or already live in.
 """
 
 from __future__ import annotations
@@ -14,44 +14,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourscope.sources.tables import current_commit, partition_key, read_table, write_table
+from hourscope.sources.workspace import checkpoint_dir
 
 
-def merge_deliveries(spark: SparkSession, target: str, rows: DataFrame, delivery: Column,
+def merge_deliveries(spark: SparkSession, target: str, rows: DataFrame, delivery: Column, posted: str = "posted_at",
                      key: str = "posting_id", partition: str = "fiscal_year") -> DataFrame:
-    """Merge every delivery newer than the last merged one into ``target``.
+    """Merge ``rows`` into ``target`` and return the merged table.
 
-    ``delivery`` is an orderable column naming each row's delivery (for
-    example the posting day).  Deliveries are applied in that order in one
-    pass: for each key the row of its newest delivery wins, which is what
-    merging them one at a time would leave.  Returns the merged table.
+    ``delivery`` names each row's delivery by an orderable value worked out from
+    its columns, for example the posting day.  Rows equal in delivery and
+    ``posted`` are told apart by their other columns, so a rerun picks the same.
     """
+    checkpoint_dir(spark)
     columns = rows.columns
+    version = F.struct(delivery.alias("delivery"), F.col(posted).alias("posted"), F.struct(*columns).alias("row"))
+    newest = rows.groupBy(key).agg(F.max(version).alias("version"))
     found = current_commit(spark, target)
-    last = found[1].get("last_delivery") if found else None
-    tagged = rows.withColumn("_delivery", delivery.cast("string"))
-    if last is not None:
-        tagged = tagged.where(F.col("_delivery") > F.lit(last))
-    # The pending deliveries' last id and the partitions their rows fall in:
-    # a two-column aggregate whose result is one scalar and at most one value
-    # per partition, so it fits on the driver.
-    stats = tagged.agg(F.max("_delivery").alias("last"), F.collect_set(partition).alias("parts")).first()
-    if stats["last"] is None:
-        return read_table(spark, target) if found else rows.limit(0)
-    newest = (tagged.groupBy(key).agg(F.max_by(F.struct(*columns, "_delivery"), "_delivery").alias("r"))
-              .select("r.*").drop("_delivery"))
-    # Every partition that receives a newest row is replaced; rewriting a
-    # partition whose pending rows were all superseded elsewhere only writes
-    # back its surviving rows, which is still exact.
-    touched = set(stats["parts"])
     if found:
-        current = read_table(spark, target)
-        moved = current.select(key, partition).join(newest.select(key), key, "left_semi")
-        touched |= {r[partition] for r in moved.select(partition).distinct().collect()}
-        kept = current.where(F.col(partition).isin(sorted(touched))).join(newest.select(key), key, "left_anti")
-        merged = kept.unionByName(newest.select(*columns))
-        replace = [partition_key({partition: p}) for p in sorted(touched)]
-    else:
-        merged = newest.select(*columns)
-        replace = None
-    write_table(merged, target, [partition], meta={"last_delivery": stats["last"]}, replace_partitions=replace)
+        current = read_table(spark, target).select(*columns)
+        held = current.select(key, version.alias("held"))
+        newest = newest.join(held, key, "left").where(F.col("held").isNull() | (F.col("version") > F.col("held")))
+    # Only postings that change anything; used for the partitions, the rows to drop and the rows to add.
+    changed = newest.select("version.row.*").checkpoint()
+    touched = {r[partition] for r in changed.select(partition).distinct().collect()}
+    if not touched:
+        return read_table(spark, target) if found else rows.limit(0)
+    if not found:
+        write_table(changed, target, [partition])
+        return read_table(spark, target)
+    moved = current.join(changed.select(key), key, "left_semi")
+    touched |= {r[partition] for r in moved.select(partition).distinct().collect()}
+    within = F.col(partition).isin([p for p in touched if p is not None])
+    kept = current.where(within | F.col(partition).isNull() if None in touched else within)
+    merged = kept.join(changed.select(key), key, "left_anti").unionByName(changed)
+    write_table(merged, target, [partition], replace_partitions=[partition_key({partition: p}) for p in touched])
     return read_table(spark, target)

@@ -127,10 +127,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return current_commit(spark, path) is not None
-
-
 def partition_key(values: dict) -> str:
     """Folder key of one partition, e.g. ``{'fiscal_year': 2024}`` -> 'fiscal_year=2024'."""
     return "/".join(f"{k}={v}" for k, v in values.items())

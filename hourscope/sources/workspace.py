@@ -10,10 +10,12 @@ its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -23,7 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage (for example an HDFS or object-store "
@@ -35,8 +37,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A folder for one job's tables under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/hourscope/{job}"
+    """A folder for one job's tables beside the session's checkpoints.
+
+    Spark keeps checkpoints in a subfolder of its own for each application.
+    Tables go next to it, so the next application finds and replaces them.
+    """
+    return f"{checkpoint_dir(spark).rpartition('/')[0]}/hourscope/{job}"
+
+
+def source_key(spark: SparkSession, source: str) -> str:
+    """A name for the files at ``source`` that stays when files are added and changes when they are replaced."""
+    files = spark.read.format("binaryFile").load(source)
+    oldest = files.agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0]
+    return hashlib.sha1(f"{source}|{oldest}".encode()).hexdigest()[:12]
 
 
 def new_run_id() -> str:

@@ -15,11 +15,10 @@ exactly-once for readers.
 
 from __future__ import annotations
 
-import datetime as dt
-import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from hourscope import schemas
 from hourscope.sources.inputs import read_table, table_path
 from hourscope.session import ship_library
-from hourscope.sources.workspace import checkpoint_dir, job_dir
+from hourscope.sources.workspace import checkpoint_dir, job_dir, source_key
 
 TOTAL_KEYS = ("cost_center", "site", "fiscal_year", "fiscal_period", "hour_code")
 
@@ -112,8 +111,7 @@ STATE_LAYOUT = 3
 
 
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:
-    key = hashlib.sha1(f"{source}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
-    return f"{job_dir(spark, job)}/{key}"
+    return f"{job_dir(spark, job)}/{source_key(spark, source)}-{STATE_LAYOUT}"
 
 
 def stream_period_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -287,7 +285,10 @@ def _read_events(spark: SparkSession, output_dir: str, status: str) -> DataFrame
     full = T.StructType(_EVENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(f"{output_dir}/{status}")
-    except Exception:
+    except AnalysisException as error:
+        # Nothing of this kind has been written yet; any other failure is a real one.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -331,8 +332,3 @@ def stream_closed_period_hours(spark: SparkSession, data_dir: str, grace_days: i
                                  salts=salts)
     query.awaitTermination()
     return read_closed_periods(spark, out)
-
-
-def closing_time(period_end: dt.date, grace_days: int) -> dt.datetime:
-    """When a period closes: the start of the day ``period_end + grace_days + 1``."""
-    return dt.datetime.combine(period_end + dt.timedelta(days=grace_days + 1), dt.time())

@@ -64,6 +64,7 @@ def test_late_posting_impact_equals_point_in_time_runs(spark, data_root, folder)
     data_dir = f"{data_root}/{folder}"
     impact = [r for r in late_posting_impact(spark, data_dir).collect() if r.report == "overtime"]
     assert impact
+    assert any(r.first_rate is not None for r in impact)
     inputs = read_inputs(spark, data_dir)
     latest = _top_totals(overtime_report_frame(spark, inputs, DEFAULT_CONFIG), "overtime_hours")
     # The oldest, a middle and the newest reporting period, each against its own first-close run.

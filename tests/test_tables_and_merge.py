@@ -89,6 +89,20 @@ def test_merge_in_several_runs_equals_one_run_and_reruns_change_nothing(spark, s
     assert again.count() == 60
 
 
+def test_merge_takes_the_rest_of_a_day_older_days_and_same_day_corrections(spark, scratch):
+    morning, evening, older = (hours_row(101, h, posted=p) for h, p in (
+        (8, dt.datetime(2026, 9, 5, 8)), (4, dt.datetime(2026, 9, 5, 20)), (2, dt.datetime(2026, 9, 1, 8))))
+    corrected = list(morning)
+    corrected[6], corrected[9] = morning[6] * 2, dt.datetime(2026, 9, 5, 21)
+    target = f"{scratch}/hours"
+    for rows in ([morning], [evening, tuple(corrected)], [older], [morning]):
+        merged = merge_deliveries(spark, target, _feed(spark, rows), F.to_date("posted_at"))
+    assert sorted(tuple(r) for r in merged.collect()) == sorted([tuple(corrected), evening, older])
+    before = current_commit(spark, target)
+    merge_deliveries(spark, target, _feed(spark, [older, evening]), F.to_date("posted_at"))
+    assert current_commit(spark, target) == before
+
+
 def test_ingest_accounts_for_every_distinct_row(spark, scratch, data_root):
     from hourscope.sources.inputs import read_table as read_input
 
@@ -126,3 +140,17 @@ def test_casual_ingest_rejects_orphans(spark, data_root):
     ).select(*[F.col(f.name).cast(f.dataType) for f in schemas.CASUAL_HOURS.fields])
     got = {(r.unit_id, r.employee_id): r.reject_reason for r in validate_casual_hours(raw, units, calendar).collect()}
     assert got == {(10, 1): None, (11, 1): "unknown_unit", (10, 2): "no_measures"}
+
+
+def test_job_folders_stay_between_applications_and_follow_the_source(spark, scratch):
+    from hourscope.sources.workspace import checkpoint_dir, job_dir, source_key
+
+    # Spark's own folder is new in each application; a job's tables must not be under it.
+    assert not job_dir(spark, "reports").startswith(checkpoint_dir(spark))
+    source = f"{scratch}/feed"
+    _feed(spark, [hours_row(101, 8)]).coalesce(1).write.parquet(source)
+    key = source_key(spark, source)
+    _feed(spark, [hours_row(101, 4)]).coalesce(1).write.mode("append").parquet(source)
+    assert source_key(spark, source) == key
+    _feed(spark, [hours_row(101, 2)]).coalesce(1).write.mode("overwrite").parquet(source)
+    assert source_key(spark, source) != key
