@@ -25,8 +25,8 @@ from hourscope.session import ship_library
 #: How byte-level tokenizers cut text before merging: contractions, words, numbers, signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces remembered by a worker, about 100 MB; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Pieces remembered by a worker, about 25 MB; beyond that it starts afresh.
+REMEMBERED = 100_000
 
 
 def byte_letters() -> list[str]:
