@@ -29,8 +29,8 @@ URL_RULES = [
     Rule("allow", "org", "/fr/"),
 ]
 
-#: Batches in which a whole table goes through the suffix indexes.
-PASSAGE_BATCHES = 2
+#: A table that is there as a whole is one batch; more batches keep an index between them, which takes disk.
+PASSAGE_BATCHES = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
