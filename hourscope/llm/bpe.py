@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,8 @@ from hourscope.session import ship_library
 #: How byte-level tokenizers cut text before merging: contractions, words, numbers, signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces remembered by a worker, about 25 MB; beyond that it starts afresh.
-REMEMBERED = 100_000
+#: Pieces remembered by a worker, twice about 35 MB: when they are full, those not met again since the last time go.
+REMEMBERED = 150_000
 
 
 def byte_letters() -> list[str]:
@@ -41,6 +42,7 @@ class BytePairCoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = json.loads(definition)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         letters = byte_letters()
@@ -58,34 +60,40 @@ class BytePairCoder(dict):
         self.marks = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.added else None
 
     def merge(self, symbols: list[int]) -> list[int]:
-        end = len(symbols)
+        end, merges = len(symbols), self.merges
         before, after = list(range(-1, end - 1)), list(range(1, end + 1))
         heap = []
-
-        def offer(at: int, to: int) -> None:
-            found = self.merges.get((symbols[at], symbols[to]))
-            if found:
-                heapq.heappush(heap, (found[0], at, to, found[1]))
-
-        for i in range(end - 1):
-            offer(i, i + 1)
+        for at in range(end - 1):
+            pair = symbols[at], symbols[at + 1]
+            if pair in merges:
+                heap.append((merges[pair][0], at, pair))
+        heapq.heapify(heap)
         while heap:
-            rank, at, to, merged = heapq.heappop(heap)
+            _, at, pair = heapq.heappop(heap)
+            to = after[at]
             # Stale when either symbol is gone or has become another one since.
-            if after[at] != to or self.merges.get((symbols[at], symbols[to]), (None,))[0] != rank:
+            if to >= end or symbols[at] != pair[0] or symbols[to] != pair[1]:
                 continue
-            symbols[at], symbols[to] = merged, -1
-            after[at], after[to] = after[to], -1
-            if after[at] < end:
-                before[after[at]] = at
-                offer(at, after[at])
-            if before[at] >= 0:
-                offer(before[at], at)
+            symbols[at], symbols[to] = merges[pair][1], -1
+            after[at] = following = after[to]
+            if following < end:
+                before[following] = at
+                pair = symbols[at], symbols[following]
+                if pair in merges:
+                    heapq.heappush(heap, (merges[pair][0], at, pair))
+            if (previous := before[at]) >= 0:
+                pair = symbols[previous], symbols[at]
+                if pair in merges:
+                    heapq.heappush(heap, (merges[pair][0], previous, pair))
         return [s for s in symbols if s >= 0]
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.merge([self.start[b] for b in piece.encode()]), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            merged = self.merge([self.start[b] for b in piece.encode()])
+            ids = struct.pack(f"<{len(merged)}I", *merged)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         if len(piece) <= 64:
             self[piece] = ids
