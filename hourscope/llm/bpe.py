@@ -26,8 +26,8 @@ from hourscope.session import ship_library
 #: How byte-level tokenizers cut text before merging: contractions, words, numbers, signs, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces remembered by a worker, twice about 35 MB: when they are full, those not met again since the last time go.
-REMEMBERED = 150_000
+#: Pieces remembered by a worker, twice about 12 MB: when they are full, those not met again since the last time go.
+REMEMBERED = 50_000
 
 
 def byte_letters() -> list[str]:
