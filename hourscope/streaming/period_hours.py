@@ -7,26 +7,21 @@ Two streaming jobs read postings as they land in a folder:
 * per-period totals that close each fiscal period a grace time after it ends,
   emit the period once, and send postings that arrive later to a side table.
 
-Both write through ``foreachBatch`` into append-only folders tagged with the
-batch id; a batch that is retried after a failure writes the same rows again,
-and readers keep one row per key (the newest batch), so the output is
-exactly-once for readers.
+Both write through ``foreachBatch`` into folders tagged with the batch id; a
+batch that is retried after a failure writes the same rows again, and readers
+count every posting or key once, so the output is exactly-once for readers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hourscope import schemas
+from hourscope.operators.periods import period_predicate
 from hourscope.sources.inputs import read_table, table_path
-from hourscope.session import ship_library
 from hourscope.sources.workspace import checkpoint_dir, job_dir, source_key
 
 TOTAL_KEYS = ("cost_center", "site", "fiscal_year", "fiscal_period", "hour_code")
@@ -107,7 +102,7 @@ def read_period_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Layout of the streaming state; part of the default checkpoint folder name so
 # that a job whose state layout changed never resumes an older checkpoint.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -131,189 +126,108 @@ def stream_period_hours(spark: SparkSession, data_dir: str, output_dir: str | No
 # ---------------------------------------------------------------------------
 # Closed periods.
 
-_EVENT_SCHEMA = T.StructType([
-    T.StructField("fiscal_year", T.IntegerType()), T.StructField("fiscal_period", T.IntegerType()),
-    T.StructField("salt", T.IntegerType()),
-    T.StructField("hour_code", T.IntegerType()), T.StructField("status", T.StringType()),
-    T.StructField("postings", T.LongType()), T.StructField("actual_hours", T.DoubleType()),
-    T.StructField("budget_hours", T.DoubleType()), T.StructField("posting_id", T.LongType()),
-    T.StructField("posted_at", T.TimestampType()),
-])
+_PERIOD = ("fiscal_year", "fiscal_period")
+_CODE = (*_PERIOD, "hour_code")
 
-_STATE_SCHEMA = T.StructType([
-    T.StructField("hour_codes", T.ArrayType(T.IntegerType())),
-    T.StructField("postings", T.ArrayType(T.LongType())),
-    T.StructField("actual", T.ArrayType(T.DoubleType())),
-    T.StructField("actual_n", T.ArrayType(T.LongType())),
-    T.StructField("budget", T.ArrayType(T.DoubleType())),
-    T.StructField("budget_n", T.ArrayType(T.LongType())),
-    T.StructField("close_ms", T.LongType()),
-])
+_POSTINGS_SCHEMA = """posting_id bigint, hour_code int, actual_hours decimal(18,2), budget_hours decimal(18,2),
+    posted_at timestamp, batch_id bigint, fiscal_year int, fiscal_period int"""
+_CLOSED_SCHEMA = """fiscal_year int, fiscal_period int, hour_code int, postings bigint, actual_hours double,
+    budget_hours double, batch_id bigint"""
+
+
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        # Nothing of this kind has been written yet; any other failure is a real one.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _code_totals(postings: DataFrame) -> DataFrame:
+    """Totals per period and hour code, counting each posting id once."""
+    return postings.drop("batch_id", "posted_at").dropDuplicates(["posting_id"]).groupBy(*_CODE).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("actual_hours").cast("double").alias("actual_hours"),
+        F.sum("budget_hours").cast("double").alias("budget_hours"),
+    )
+
+
+def _close_due_periods(periods: DataFrame, output_dir: str, delay: str, salts: int):
+    """Batch writer: file postings as on time or late, then emit the periods whose grace time has passed."""
 
-_TOTALS = ("postings", "actual", "actual_n", "budget", "budget_n")
-
-
-def _events(key, status: str, codes, postings, actual, budget, posting_id=None, posted_at=None) -> pd.DataFrame:
-    """Output rows of one fiscal period with fixed column types."""
-    n = len(codes)
-    return pd.DataFrame({
-        "fiscal_year": pd.Series([key[0]] * n, dtype="int32"),
-        "fiscal_period": pd.Series([key[1]] * n, dtype="int32"),
-        "salt": pd.Series([key[2]] * n, dtype="int32"),
-        "hour_code": pd.Series(codes, dtype="int32"),
-        "status": [status] * n,
-        "postings": pd.Series(postings, dtype="int64"),
-        "actual_hours": pd.Series(actual, dtype="float64"),
-        "budget_hours": pd.Series(budget, dtype="float64"),
-        "posting_id": pd.Series(posting_id if posting_id is not None else [pd.NA] * n, dtype="Int64"),
-        "posted_at": pd.Series(posted_at if posted_at is not None else [pd.NaT] * n, dtype="datetime64[us]"),
-    })
-
-
-def _period_totals(totals: pd.DataFrame, key, status: str) -> pd.DataFrame:
-    actual = totals["actual"].where(totals["actual_n"] > 0)
-    budget = totals["budget"].where(totals["budget_n"] > 0)
-    return _events(key, status, totals.index.to_numpy(), totals["postings"].to_numpy(), actual.to_numpy(),
-                   budget.to_numpy())
-
-
-def _close_periods(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per fiscal period and salt: add on-time postings per hour code, close on timeout.
-
-    One state row per open (fiscal period, salt) holds the on-time totals of
-    each hour code and the close time; it is removed when the period closes,
-    so state stays bounded by the periods still open.  The salt splits a
-    period's postings over several groups, so a period carrying a large share
-    of all postings is worked on by several tasks; every salt of a period
-    closes at the same watermark and readers add the salts up.  Each batch is
-    summed per hour code with one pandas group-by.
-    """
-    if state.hasTimedOut:
-        codes, *values, _ = state.get
-        state.remove()
-        totals = pd.DataFrame(dict(zip(_TOTALS, values)), index=pd.Index(codes, name="hour_code"))
-        yield _period_totals(totals, key, "closed")
-        return
-    if state.exists:
-        codes, *values, close_ms = state.get
-        totals = pd.DataFrame(dict(zip(_TOTALS, values)), index=pd.Index(codes, name="hour_code"))
-    else:
-        close_ms = None
-        totals = pd.DataFrame({c: pd.Series(dtype="float64") for c in _TOTALS},
-                              index=pd.Index([], dtype="int64", name="hour_code"))
-    out = []
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        if close_ms is None:
-            close_ms = int(pdf["close_ms"].iloc[0])
-        on_time = pdf["on_time"].to_numpy(dtype=bool)
-        on = pdf[on_time]
-        if len(on):
-            batch = on.groupby("hour_code").agg(
-                postings=("posting_id", "size"), actual=("actual_hours", "sum"),
-                actual_n=("actual_hours", "count"), budget=("budget_hours", "sum"),
-                budget_n=("budget_hours", "count"))
-            totals = totals.add(batch, fill_value=0)
-        late = pdf[~on_time]
-        if len(late):
-            out.append(_events(key, "late", late["hour_code"].to_numpy(), [1] * len(late),
-                               late["actual_hours"].to_numpy(), late["budget_hours"].to_numpy(),
-                               late["posting_id"].to_numpy(), late["posted_at"].to_numpy()))
-    if len(totals):
-        state.update((
-            [int(c) for c in totals.index], [int(v) for v in totals["postings"]],
-            [float(v) for v in totals["actual"]], [int(v) for v in totals["actual_n"]],
-            [float(v) for v in totals["budget"]], [int(v) for v in totals["budget_n"]], close_ms,
-        ))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-        out.append(_period_totals(totals, key, "open"))
-    if out:
-        yield pd.concat(out, ignore_index=True) if len(out) > 1 else out[0]
-
-
-def _route_events(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        for status in ("closed", "open", "late"):
-            batch.where(F.col("status") == status).write.mode("append").parquet(f"{output_dir}/{status}")
-        batch.unpersist()
+        spark = batch.sparkSession
+        filed = batch.join(F.broadcast(periods), list(_PERIOD)).withColumn(
+            "on_time", F.coalesce(F.col("posted_at") < F.col("close_at"), F.lit(False))).persist()
+        columns = ["posting_id", "hour_code", "actual_hours", "budget_hours", "posted_at", *_PERIOD]
+        # A period's postings go to at most ``salts`` tasks and files, however busy it is.
+        bucket = F.pmod(F.xxhash64("posting_id"), F.lit(salts))
+        (filed.where("on_time").select(*columns).repartition(*_PERIOD, bucket)
+         .write.mode("overwrite").partitionBy(*_PERIOD).parquet(f"{output_dir}/on_time/batch_id={batch_id}"))
+        filed.where("not on_time").select(*columns).write.mode("overwrite").parquet(f"{output_dir}/late/batch_id={batch_id}")
+        filed.agg(F.max("posted_at").alias("posted_at")).write.mode("overwrite").parquet(
+            f"{output_dir}/progress/batch_id={batch_id}")
+        filed.unpersist()
+
+        reached = spark.read.schema("posted_at timestamp, batch_id bigint").parquet(f"{output_dir}/progress").agg(
+            (F.max("posted_at") - F.expr(f"interval {delay}")).alias("reached"))
+        emitted = _read_written(spark, f"{output_dir}/closed", _CLOSED_SCHEMA).where(F.col("batch_id") < batch_id)
+        due = (periods.join(F.broadcast(reached), F.col("close_at") <= F.col("reached"))
+               .join(emitted.select(*_PERIOD).distinct(), list(_PERIOD), "left_anti").select(*_PERIOD))
+        # At most one row per fiscal period; as literals they prune the folders that are read.
+        keys = [tuple(r) for r in due.collect()]
+        on_time = _read_written(spark, f"{output_dir}/on_time", _POSTINGS_SCHEMA).where(period_predicate(keys))
+        _code_totals(on_time).write.mode("overwrite").parquet(f"{output_dir}/closed/batch_id={batch_id}")
+
     return write
 
 
 def start_closed_periods(spark: SparkSession, source: str, calendar: DataFrame, output_dir: str,
-                         grace_days: int = 14, watermark_delay: str = "1 day", available_now: bool = True,
+                         grace_days: int = 14, delay: str = "1 day", available_now: bool = True,
                          max_files_per_trigger: int | None = None, salts: int = 8):
     """Start the closed-period stream.
 
     A posting is on time when posted before the start of the day
-    ``period_end + grace_days + 1``.  The watermark follows ``posted_at``; when
-    it passes a period's close time the period's totals are emitted once to
-    ``closed/``.  Later postings for the period go to ``late/``.  Progress
-    snapshots of open periods go to ``open/``.  Re-sent copies are dropped
-    within the watermark delay (copies carry the same posting time).  State
-    is kept per period and ``salts`` hash buckets of the posting id, so no
-    single task receives all postings of a busy period; copies of a posting
-    share a bucket.
+    ``period_end + grace_days + 1``.  That depends on the posting alone, so the
+    order in which files arrive changes nothing.  On-time postings are filed
+    by period under ``on_time/`` and the others under ``late/``.  Once the
+    newest posting time seen, less ``delay``, passes a period's close time, its
+    totals are emitted once to ``closed/``.  On-time postings that arrive after
+    that are filed like any other and counted by :func:`read_closed_periods`.
+
+    No operator keeps state between batches: progress is in the checkpoint and
+    the tables written, so memory doesn't grow with the feed.
     """
     # One row per fiscal period; the calendar has a fixed size, so it is broadcast.
-    periods = calendar.select("fiscal_year", "fiscal_period", "period_end").distinct()
     close_at = F.to_timestamp(F.date_add("period_end", grace_days + 1))
-    postings = (
-        _postings(spark, source, max_files_per_trigger)
-        .withWatermark("posted_at", watermark_delay)
-        .dropDuplicatesWithinWatermark(["posting_id"])
-        .join(F.broadcast(periods), ["fiscal_year", "fiscal_period"], "inner")
-        .select(
-            "fiscal_year", "fiscal_period", "hour_code", "posting_id", "posted_at",
-            F.col("actual_hours").cast("double").alias("actual_hours"),
-            F.col("budget_hours").cast("double").alias("budget_hours"),
-            (F.col("posted_at") < close_at).alias("on_time"),
-            (F.unix_micros(close_at) / 1000).cast("long").alias("close_ms"),
-            F.pmod(F.xxhash64("posting_id"), F.lit(salts)).cast("int").alias("salt"),
-        )
-    )
-    events = postings.groupBy("fiscal_year", "fiscal_period", "salt").applyInPandasWithState(
-        _close_periods, _EVENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    writer = (events.writeStream.outputMode("append").foreachBatch(_route_events(output_dir))
+    periods = calendar.select(*_PERIOD, close_at.alias("close_at")).distinct()
+    writer = (_postings(spark, source, max_files_per_trigger).writeStream
+              .foreachBatch(_close_due_periods(periods, output_dir, delay, salts))
               .option("checkpointLocation", f"{output_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _read_events(spark: SparkSession, output_dir: str, status: str) -> DataFrame:
-    full = T.StructType(_EVENT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(f"{output_dir}/{status}")
-    except AnalysisException as error:
-        # Nothing of this kind has been written yet; any other failure is a real one.
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
-
-
 def read_closed_periods(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per period and hour code: on-time totals (closed, or latest progress if still open) and late counts.
+    """Per period and hour code: on-time totals (so far, for open periods) and the number of late postings.
 
-    Each salt of a period contributes its closed totals, or its latest
-    progress while still open; the salts are then added up.
+    Closed periods are taken as emitted.  Only periods that are open, or got
+    on-time postings after they were emitted, are counted from their postings.
     """
-    keys = ["fiscal_year", "fiscal_period", "hour_code"]
-    salted = keys + ["salt"]
-    closed = _read_events(spark, output_dir, "closed").dropDuplicates(salted)
-    open_ = _read_events(spark, output_dir, "open")
-    open_latest = open_.groupBy(*salted).agg(
-        F.max_by(F.struct("postings", "actual_hours", "budget_hours"), "batch_id").alias("v")
-    ).select(*salted, "v.*").join(closed.select(*salted), salted, "left_anti")
-    parts = closed.select(*salted, "postings", "actual_hours", "budget_hours").unionByName(open_latest)
-    on_time = parts.groupBy(*keys).agg(
-        F.sum("postings").alias("postings"), F.sum("actual_hours").alias("actual_hours"),
-        F.sum("budget_hours").alias("budget_hours"))
-    late = _read_events(spark, output_dir, "late").dropDuplicates(["posting_id"]).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("late_postings"))
-    j = on_time.join(late, keys, "full")
-    return j.select(
-        *keys,
+    closed = _read_written(spark, f"{output_dir}/closed", _CLOSED_SCHEMA)
+    on_time = _read_written(spark, f"{output_dir}/on_time", _POSTINGS_SCHEMA)
+    emitted = closed.groupBy(*_PERIOD).agg(F.min("batch_id").alias("emitted"))
+    newest = on_time.groupBy(*_PERIOD).agg(F.max("batch_id").alias("newest"))
+    changed = newest.join(emitted, list(_PERIOD), "left").where("emitted is null or newest > emitted").select(*_PERIOD)
+    keys = [tuple(r) for r in changed.collect()]
+    recount = period_predicate(keys)
+    totals = closed.where(~recount).drop("batch_id").unionByName(_code_totals(on_time.where(recount)))
+    late = _code_totals(_read_written(spark, f"{output_dir}/late", _POSTINGS_SCHEMA)).select(
+        *_CODE, F.col("postings").alias("late_postings"))
+    return totals.join(late, list(_CODE), "full").select(
+        *_CODE,
         F.coalesce("postings", F.lit(0)).cast("long").alias("on_time_postings"),
         F.coalesce("late_postings", F.lit(0)).cast("long").alias("late_postings"),
         F.col("actual_hours").alias("on_time_actual_hours"),
@@ -325,7 +239,6 @@ def stream_closed_period_hours(spark: SparkSession, data_dir: str, grace_days: i
                                output_dir: str | None = None, salts: int = 8) -> DataFrame:
     """Stream the postings of ``data_dir`` through the closed-period job and return its totals."""
     checkpoint_dir(spark)
-    ship_library(spark)
     source = table_glob(data_dir, "pay_hours")
     out = output_dir or _default_dir(spark, f"stream_closed_period_hours_g{grace_days}_s{salts}", source)
     query = start_closed_periods(spark, source, read_table(spark, data_dir, "fiscal_calendar"), out, grace_days,
