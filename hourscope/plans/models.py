@@ -20,6 +20,7 @@ from hourscope.operators import hours as H
 from hourscope.operators.periods import period_predicate
 from hourscope.plans.reports import ReportPeriods, sick_rollup_frame
 from hourscope.sources.inputs import read_inputs
+from hourscope.sources.workspace import checkpoint_dir
 
 
 def _year_period(idx):
@@ -142,15 +143,19 @@ def segment_cost_centers(features: DataFrame, k: int = 4, seed: int = 7, max_ite
 
 
 def cost_center_features(inputs, cfg: ReportConfig, periods: ReportPeriods, year_periods: int = 13) -> DataFrame:
-    """Overtime rate, sick rate and casual share per cost center over the latest year of reporting periods."""
+    """Overtime rate, sick rate and casual share per cost center over the latest year of reporting periods.
+
+    Payroll and casual hours both count when their cost center and site are in
+    scope, and once each: a unit with several sub-programs doesn't repeat them.
+    """
     keys = sorted(periods.keys)[-year_periods:]
     pred = period_predicate(keys)
-    cells = H.scoped_cells(inputs, cfg, pred)
-    hours = cells.groupBy("cost_center").agg(
+    scope = H.scope_dimension(inputs, cfg).select("cost_center", "site").distinct()
+    hours = H.hour_cells(inputs.pay_hours, cfg, pred).join(scope, ["cost_center", "site"], "left_semi").groupBy("cost_center").agg(
         F.sum("productive_actual").alias("productive"), F.sum("overtime_actual").alias("overtime"),
         F.sum("sick_actual").alias("sick"))
-    casual = inputs.casual_hours.where(pred).groupBy("cost_center").agg(
-        F.sum(to_cents("productive_hours")).alias("casual"))
+    casual = inputs.casual_hours.where(pred).groupBy("cost_center", "site").agg(F.sum(to_cents("productive_hours")).alias("casual"))
+    casual = casual.join(scope, ["cost_center", "site"], "left_semi").groupBy("cost_center").agg(F.sum("casual").alias("casual"))
     j = hours.join(casual, "cost_center", "left")
     return j.where(F.col("productive") > 0).select(
         "cost_center",
@@ -166,7 +171,9 @@ def cost_center_segments(spark: SparkSession, data_dir: str, cfg: ReportConfig =
     """Group cost centers with similar overtime, sick and casual-share profiles."""
     inputs = read_inputs(spark, data_dir)
     periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
-    features = cost_center_features(inputs, cfg, periods)
+    checkpoint_dir(spark)
+    # Fitting passes over the features many times.
+    features = cost_center_features(inputs, cfg, periods).checkpoint()
     return segment_cost_centers(features, k=k, seed=seed).select(
         "cost_center", "segment", *SEGMENT_FEATURES, "productive_hours")
 

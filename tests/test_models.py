@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from hourscope.plans.models import overtime_anomaly_model, segment_cost_centers, trend_forecast
+from builders import C, casual_row, hours_row, make_inputs, org_row
+from hourscope.config import DEFAULT_CONFIG
+from hourscope.plans.models import cost_center_features, overtime_anomaly_model, segment_cost_centers, trend_forecast
+from hourscope.plans.reports import ReportPeriods
+from hourscope.sources.inputs import read_table
 
 
 def test_trend_forecast_is_exact_on_a_line(spark):
@@ -36,3 +40,17 @@ def test_anomaly_scores_need_enough_history(spark, data_root):
             assert r.score is None and not r.is_anomaly
         else:
             assert r.is_anomaly == (abs(r.score) >= 3)
+
+
+def test_features_count_each_line_once_and_in_one_scope(spark, data_root):
+    calendar = read_table(spark, f"{data_root}/sf0.001", "fiscal_calendar")
+    inputs = make_inputs(
+        spark, calendar,
+        hours=[hours_row(101, 80), hours_row(104, 20), hours_row(206, 5), hours_row(101, 999, site="900")],
+        casual=[casual_row(productive=10), casual_row(productive=999, site="900")],
+        org=[org_row(), org_row(sub_program="Ward B")],
+    )
+    periods = ReportPeriods(spark, calendar, DEFAULT_CONFIG)
+    row = cost_center_features(inputs, DEFAULT_CONFIG, periods, year_periods=39).first()
+    assert (row.cost_center, float(row.productive_hours)) == (C, 100.0)
+    assert [row.overtime_rate, row.sick_rate, row.casual_share] == pytest.approx([0.2, 0.05, 0.1])
