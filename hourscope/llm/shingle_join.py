@@ -15,6 +15,11 @@ Sets under one key are first compared with the smallest of them, and then only
 with those that this has not already put into the same group.  A group of many
 near copies thus costs a comparison for each member, not for each pair.  Before whole
 sets are compared, a few bytes for each tell most pairs that can't be similar.
+
+Many copies of one text may each be too unlike the smallest, and share all its
+keys.  Under such a key the sets are indexed again, by what sets them apart from
+the smallest: two similar sets of which one isn't similar to it have part of
+that in common, while copies changed in different places don't.
 """
 
 from __future__ import annotations
@@ -178,18 +183,84 @@ def similar_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int)
     links = similar_pairs(possible_pairs(compared, nodes, percent), texts, words, percent)
 
     groups = connected_components(links).withColumnRenamed("node", "id")
-    placed = keyed.join(groups, "id", "left").select("key", "id", "n", F.coalesce("root", "id").alias("root"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least < most")
-    open_keys = placed.join(mixed.select("key"), "key", "left_semi")
-    one, other = open_keys.alias("one"), open_keys.alias("other")
-    rest = (
+    placed = keyed.join(groups, "id", "left").select(
+        "key", "id", "n", F.coalesce("root", "id").alias("root"), F.lit(True).alias("own"), F.lit(False).alias("linked")
+    )
+    level, pairs = _open_keys(placed), compared.limit(0)
+    while not level.isEmpty():
+        pairs = pairs.union(_pairs_under_keys(level.filter(~F.col("crowded")), percent))
+        crowded = level.filter("crowded").checkpoint()
+        if crowded.isEmpty():
+            break
+        apart = _apart_from_smallest(crowded, texts, words, percent)
+        links = links.union(apart.filter("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")))
+        level = _open_keys(_difference_keys(apart))
+    rest = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+    return links.union(similar_pairs(possible_pairs(rest, nodes, percent), texts, words, percent))
+
+
+def _open_keys(keyed: DataFrame) -> DataFrame:
+    """Rows under keys that several groups have; ``crowded`` marks keys with too many sets to compare them in pairs."""
+    alone = ~F.col("linked")
+    state = keyed.groupBy("key").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"),
+        F.count_if("linked").alias("near"), F.count_if(alone).alias("far"), F.count_if(alone & F.col("own")).alias("far_own"),
+    ).filter((F.col("least") < F.col("most")) & ((F.col("near") > 0) | (F.col("far_own") > 1)))
+    crowded = (F.least("near", "far") > FREQUENT) | (F.col("far_own") > FREQUENT)
+    return keyed.join(state.select("key", crowded.alias("crowded")), "key").checkpoint()
+
+
+def _pairs_under_keys(keyed: DataFrame, percent: int) -> DataFrame:
+    one, other = keyed.alias("one"), keyed.alias("other")
+    wanted = (F.col("one.linked") != F.col("other.linked")) | (~F.col("one.linked") & F.col("one.own") & F.col("other.own"))
+    return (
         one.join(other, F.col("one.key") == F.col("other.key"))
-        .filter((F.col("one.id") < F.col("other.id")) & (F.col("one.root") != F.col("other.root")))
+        .filter((F.col("one.id") < F.col("other.id")) & (F.col("one.root") != F.col("other.root")) & wanted)
         .filter(_could_match(F.col("one.n"), F.col("other.n"), percent))
-        .select(F.col("one.id").alias("a"), F.col("other.id").alias("b")).distinct()
-        .join(compared, ["a", "b"], "left_anti").checkpoint()
+        .select(F.col("one.id").alias("a"), F.col("other.id").alias("b"))
     )
-    return links.union(similar_pairs(possible_pairs(rest, nodes, percent), texts, words, percent))
+
+
+def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, list[int], list[int]]:
+    """Whether two sets are similar, and the shingles that only one of them has, in two parts.
+
+    Take two similar sets that are not both similar to ``hub``, with the
+    differences D and E from it.  D and E share half of (size of D + size of E - their sets' distance)
+    shingles.  If E's set isn't similar to the hub, that is more than half of D,
+    corrected for the change in size, so one of them is in D's first part.  The
+    second part is only looked up by sets similar to the hub, and left out for these.
+    """
+    added, removed = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+    apart = len(added) + len(removed)
+    linked = 100 * (len(own) - len(added)) >= percent * (len(hub) + len(added))
+    shared = (apart * (100 + percent) - (100 - percent) * (len(added) - len(removed))) // (2 * (100 + percent))
+    # What a copy adds is rarer than what it lacks, so it comes first.
+    every = np.concatenate((added, removed)).tolist()
+    return linked, every[: apart - shared], [] if linked else every[apart - shared :]
+
+
+def _apart_from_smallest(keyed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows (hub, id, n, root, linked, first, second): each set's differences from the smallest under its keys."""
+
+    @F.pandas_udf("linked boolean, first array<bigint>, second array<bigint>")
+    def differ(hubs: pd.Series, sets: pd.Series) -> pd.DataFrame:
+        found = [differences(h, s, percent) for h, s in zip(hubs, sets, strict=True)]
+        return pd.DataFrame(found, columns=["linked", "first", "second"])
+
+    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"))
+    members = keyed.join(hubs, "key").filter("id != hub").select("hub", "id", "n", "root").distinct().checkpoint()
+    ids = members.select("id").union(members.select("hub")).distinct().checkpoint()
+    sets = pick(texts, ids).select("id", set_column(F.col("text"), words).alias("shingles")).checkpoint()
+    both = members.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("of_hub")), "hub")
+    return both.select("hub", "id", "n", "root", differ("of_hub", "shingles").alias("d")).select("hub", "id", "n", "root", "d.*").checkpoint()
+
+
+def _difference_keys(apart: DataFrame) -> DataFrame:
+    def keys(part: str, own: bool) -> DataFrame:
+        rows = apart.select("hub", "id", "n", "root", "linked", F.explode(part).alias("shingle"))
+        return rows.select(F.xxhash64("hub", "shingle").alias("key"), "id", "n", "root", F.lit(own).alias("own"), "linked")
+
+    return keys("first", True).union(keys("second", False))
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -146,6 +146,25 @@ def test_similarity_groups_equal_brute_force(spark, texts, monkeypatch, frequent
     assert got == brute_groups(some, 4, 85)
 
 
+def test_crowded_keys_find_every_link_between_copies_unlike_the_first(spark, monkeypatch):
+    monkeypatch.setattr("hourscope.llm.shingle_join.FREQUENT", 4)
+    rnd, base, rows = random.Random(5), words(80, 7), []
+    for _ in range(25):
+        copy = list(base)
+        for _ in range(rnd.choice([1, 3, 4, 5])):
+            at = rnd.randrange(len(copy))
+            copy[at : at + 1] = rnd.choice([[], [f"new{rnd.randrange(99)}"], ["same"], [copy[at], f"more{rnd.randrange(99)}"]])
+        rows.append(" ".join(copy))
+        # A copy of the copy is near it, but may be far from all others.
+        copy[rnd.randrange(len(copy))] = "again"
+        rows.append(" ".join(copy))
+    rnd.shuffle(rows)
+    made = list(enumerate(rows))
+    got = {r.id: (r.n_shingles, r.component) for r in similarity_groups(docs(spark, made), 4, 85).collect()}
+    assert got == brute_groups(made, 4, 85)
+    assert len({component for _, component in got.values()}) > 3
+
+
 def test_components_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (60, 50), (7, 7)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
