@@ -187,14 +187,16 @@ def similar_links(nodes: DataFrame, texts: DataFrame, words: int, percent: int)
         "key", "id", "n", F.coalesce("root", "id").alias("root"), F.lit(True).alias("own"), F.lit(False).alias("linked")
     )
     level, pairs = _open_keys(placed), compared.limit(0)
+    hubs = _shared_hubs
     while not level.isEmpty():
         pairs = pairs.union(_pairs_under_keys(level.filter(~F.col("crowded")), percent))
         crowded = level.filter("crowded").checkpoint()
         if crowded.isEmpty():
             break
-        apart = _apart_from_smallest(crowded, texts, words, percent)
+        apart = _differences_from_hubs(crowded, hubs(crowded), texts, words, percent)
         links = links.union(apart.filter("linked").select(F.col("hub").alias("a"), F.col("id").alias("b")))
-        level = _open_keys(_difference_keys(apart))
+        # The smallest set under a key has no key on the next level, so every group gets smaller.
+        level, hubs = _open_keys(_difference_keys(apart)), _smallest
     rest = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
     return links.union(similar_pairs(possible_pairs(rest, nodes, percent), texts, words, percent))
 
@@ -239,15 +241,29 @@ def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, l
     return linked, every[: apart - shared], [] if linked else every[apart - shared :]
 
 
-def _apart_from_smallest(keyed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (hub, id, n, root, linked, first, second): each set's differences from the smallest under its keys."""
+def _smallest(keyed: DataFrame) -> DataFrame:
+    """Rows (key, hub): the smallest id under each key."""
+    return keyed.groupBy("key").agg(F.min("id").alias("hub"))
+
+
+def _shared_hubs(keyed: DataFrame) -> DataFrame:
+    """Rows (key, hub): the smallest id that shares a key with one under the key.
+
+    Copies of one text meet under many keys, and few of them lack the smallest
+    copy by more than one step, so each copy is compared with one hub, not with many.
+    """
+    near = keyed.join(_smallest(keyed), "key").groupBy("id").agg(F.min("hub").alias("hub"))
+    return keyed.join(near, "id").groupBy("key").agg(F.min("hub").alias("hub"))
+
+
+def _differences_from_hubs(keyed: DataFrame, hubs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows (hub, id, n, root, linked, first, second): each set's differences from the hubs of its keys."""
 
     @F.pandas_udf("linked boolean, first array<bigint>, second array<bigint>")
     def differ(hubs: pd.Series, sets: pd.Series) -> pd.DataFrame:
         found = [differences(h, s, percent) for h, s in zip(hubs, sets, strict=True)]
         return pd.DataFrame(found, columns=["linked", "first", "second"])
 
-    hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"))
     members = keyed.join(hubs, "key").filter("id != hub").select("hub", "id", "n", "root").distinct().checkpoint()
     ids = members.select("id").union(members.select("hub")).distinct().checkpoint()
     sets = pick(texts, ids).select("id", set_column(F.col("text"), words).alias("shingles")).checkpoint()
@@ -256,11 +272,12 @@ def _apart_from_smallest(keyed: DataFrame, texts: DataFrame, words: int, percent
 
 
 def _difference_keys(apart: DataFrame) -> DataFrame:
-    def keys(part: str, own: bool) -> DataFrame:
+    def keys(apart: DataFrame, part: str, own: bool) -> DataFrame:
         rows = apart.select("hub", "id", "n", "root", "linked", F.explode(part).alias("shingle"))
         return rows.select(F.xxhash64("hub", "shingle").alias("key"), "id", "n", "root", F.lit(own).alias("own"), "linked")
 
-    return keys("first", True).union(keys("second", False))
+    looked_up = apart.join(apart.filter("linked").select("hub").distinct(), "hub", "left_semi")
+    return keys(apart, "first", True).union(keys(looked_up, "second", False))
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
