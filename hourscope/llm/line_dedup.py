@@ -10,12 +10,15 @@ only the diagonals within reach.
 
 A line goes if any earlier line is near, so lines under a key are first compared
 with the earliest of them; only those it doesn't settle are compared with the
-others.  Equal lines count as one throughout.
+others.  Where many lines share a segment, as copies with changed words do, the
+others are found by longer keys: cut into more parts, two near lines agree in all
+but as many parts as there are edits.  Equal lines count as one throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -30,11 +33,16 @@ from hourscope.sources.workspace import checkpoint_dir
 EDITS = 2
 #: Shorter lines, such as list items and greetings, may repeat.
 LEAST_CHARS = 30
+#: Above this many lines under a segment, they are looked up by longer keys.
+CROWD = 32
+#: Parts of a longer key that two near lines share at least.
+SHARED_PARTS = 6
 #: Characters whose substrings are hashed together.
 CHUNK = 1_000_000
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
+MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -76,19 +84,38 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
+class Substrings:
+    """Hashes of any substrings of some lines, each from two running sums."""
+
+    def __init__(self, lines: list[str]):
+        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        power = np.ones(len(codes) + 1, np.uint64)
+        back = np.ones(len(codes) + 1, np.uint64)
+        power[1:], back[1:] = BASE, INVERSE
+        power, self.back = np.multiply.accumulate(power), np.multiply.accumulate(back)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[:-1], dtype=np.uint64)))
+
+    def hashes(self, number: np.ndarray, place: np.ndarray, size: np.ndarray) -> np.ndarray:
+        begin = self.starts[number] + place
+        return (self.sums[begin + size] - self.sums[begin]) * self.back[begin]
+
+
+def _mixed(found: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    found = found ^ kind.astype(np.uint64) * MIX
+    found ^= found >> np.uint64(32)
+    found *= MIX
+    return found ^ (found >> np.uint64(32))
+
+
 def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(line number, key, indexed) for all segments and look-ups of some lines.
 
     ``indexed`` marks a line's own segments.  Lines must have more than ``edits`` characters.
     """
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    starts = np.cumsum(lengths) - lengths
-    power = np.ones(len(codes) + 1, np.uint64)
-    back = np.ones(len(codes) + 1, np.uint64)
-    power[1:], back[1:] = BASE, INVERSE
-    power, back = np.multiply.accumulate(power), np.multiply.accumulate(back)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[:-1], dtype=np.uint64)))
+    parts = Substrings(lines)
+    lengths = parts.lengths
     number, keys, indexed = [], [], []
     for shorter in range(edits + 1):
         target = lengths - shorter
@@ -99,17 +126,46 @@ def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray,
             size = size + (i >= edits + 1 - longer)
             for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
                 fits = np.flatnonzero((place + shift >= 0) & (place + shift + size <= lengths) & (size > 0))
-                begin = (starts + place + shift)[fits]
-                found = (sums[begin + size[fits]] - sums[begin]) * back[begin]
-                found ^= (target[fits] * (edits + 1) + i).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-                found ^= found >> np.uint64(32)
-                found *= np.uint64(0xD6E8FEB86659FD93)
+                found = parts.hashes(fits, (place + shift)[fits], size[fits])
                 number.append(fits)
-                keys.append((found ^ (found >> np.uint64(32))).view(np.int64))
+                keys.append(_mixed(found, target[fits] * (edits + 1) + i).view(np.int64))
                 indexed.append(np.full(len(fits), shorter == 0 and shift == 0))
     return np.concatenate(number), np.concatenate(keys), np.concatenate(indexed)
 
 
+def long_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`segment_keys`, with keys of all parts but ``edits`` that may have changed.
+
+    What stands before, between and after the changed parts moves by the characters
+    put in or taken out so far, so each way the moves can add up is looked up.
+    """
+    parts, count = Substrings(lines), SHARED_PARTS + edits
+    number, keys, indexed = [], [], []
+    for shorter in range(edits + 1):
+        target = parts.lengths - shorter
+        bounds = [target * i // count for i in range(count + 1)]
+        moves = [
+            (0, *between, shorter)[: edits + 1] for between in product(range(-edits, edits + 1), repeat=max(edits - 1, 0))
+            if sum(abs(b - a) for a, b in pairwise((0, *between, shorter))) <= edits
+        ]
+        for nth, changed in enumerate(combinations(range(count), edits)):
+            begins = [bounds[0], *(bounds[i + 1] for i in changed)]
+            ends = [*(bounds[i] for i in changed), target]
+            for shifts in moves:
+                runs = list(zip(begins, ends, shifts, strict=True))
+                inside = [(begin == end) | ((begin + shift >= 0) & (end + shift <= parts.lengths)) for begin, end, shift in runs]
+                fits = np.flatnonzero(np.logical_and.reduce(inside))
+                found = _mixed(np.zeros(len(fits), np.uint64), target[fits])
+                for begin, end, shift in runs:
+                    size = (end - begin)[fits]
+                    place = np.where(size > 0, (begin + shift)[fits], 0)
+                    found = _mixed(found + parts.hashes(fits, place, size), np.full(len(fits), nth + 1))
+                number.append(fits)
+                keys.append(found.view(np.int64))
+                indexed.append(np.full(len(fits), not any(shifts)))
+    return np.concatenate(number), np.concatenate(keys), np.concatenate(indexed)
+
+
 def _chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
     start = chars = 0
     for i, line in enumerate(lines):
@@ -121,21 +177,32 @@ def _chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
         yield start, len(lines)
 
 
-def _keyed_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Rows (key, line, indexed) for keys that several different lines have."""
+def _keyed_lines(lines: DataFrame, edits: int, keys_of: Callable) -> DataFrame:
+    """Rows (key, line, indexed, crowd) for keys that several different lines have; ``crowd`` is their number."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.drop_duplicates("line")
             texts, ids = batch["text"].tolist(), batch["line"].to_numpy()
             for start, end in _chunks(texts):
-                number, key, indexed = segment_keys(texts[start:end], edits)
+                number, key, indexed = keys_of(texts[start:end], edits)
                 yield pd.DataFrame({"key": key, "line": ids[start:end][number], "indexed": indexed})
 
     rows = lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint, indexed boolean")
     under = W.partitionBy("key")
     several = rows.withColumns({"least": F.min("line").over(under), "most": F.max("line").over(under)}).filter("least < most")
-    return several.groupBy("key", "line").agg(F.max("indexed").alias("indexed"))
+    each = several.groupBy("key", "line").agg(F.max("indexed").alias("indexed"))
+    return each.withColumn("crowd", F.count("*").over(under))
+
+
+def _later_pairs(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Pairs (earlier, later) of keyed lines under one key, the later from ``other``."""
+    one, other = one.alias("one"), other.alias("other")
+    return (
+        one.join(other, F.col("one.key") == F.col("other.key"))
+        .filter((F.col("one.first") < F.col("other.first")) & (F.col("one.indexed") | F.col("other.indexed")))
+        .select(F.col("one.line").alias("earlier"), F.col("other.line").alias("later"))
+    )
 
 
 def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -160,17 +227,20 @@ def repeated_lines(lines: DataFrame, edits: int) -> DataFrame:
     line's hash.  ``first`` is the first place, ``near`` whether the line is near an earlier one.
     """
     places = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
-    keyed = _keyed_lines(lines, edits).join(places.select("line", "first"), "line").checkpoint()
+    keyed = _keyed_lines(lines, edits, segment_keys).join(places.select("line", "first"), "line").checkpoint()
     hubs = keyed.groupBy("key").agg(F.min(F.struct("first", "line", "indexed")).alias("hub"))
     with_hub = keyed.join(hubs, "key").filter(F.col("first") > F.col("hub.first")).filter(F.col("indexed") | F.col("hub.indexed"))
     compared = with_hub.select(F.col("hub.line").alias("earlier"), F.col("line").alias("later")).distinct().checkpoint()
     near = _near_pairs(compared, lines, edits)
 
-    one, other = keyed.alias("one"), keyed.join(near, "line", "left_anti").alias("other")
+    unsettled = keyed.join(near, "line", "left_anti").checkpoint()
+    few, many = F.col("crowd") <= CROWD, F.col("crowd") > CROWD
+    crowded = keyed.filter(many).join(unsettled.filter(many).select("key").distinct(), "key", "left_semi")
+    crowded = pick(lines.select("line", "text"), crowded.select("line").distinct().checkpoint(), "line").dropDuplicates(["line"])
+    longer = _keyed_lines(crowded, edits, long_keys).join(places.select("line", "first"), "line").checkpoint()
     rest = (
-        one.join(other, F.col("one.key") == F.col("other.key"))
-        .filter((F.col("one.first") < F.col("other.first")) & (F.col("one.indexed") | F.col("other.indexed")))
-        .select(F.col("one.line").alias("earlier"), F.col("other.line").alias("later")).distinct()
+        _later_pairs(keyed.filter(few), unsettled.filter(few))
+        .union(_later_pairs(longer, longer.join(near, "line", "left_anti"))).distinct()
         .join(compared, ["earlier", "later"], "left_anti").checkpoint()
     )
     near = near.union(_near_pairs(rest, lines, edits)).withColumn("near", F.lit(True))

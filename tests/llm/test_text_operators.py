@@ -19,7 +19,7 @@ from hourscope.llm.components import connected_components
 from hourscope.llm.following import with_next
 from hourscope.llm.html_text import main_text
 from hourscope.llm.language_id import language_of, learn_languages
-from hourscope.llm.line_dedup import drop_repeated_lines, within_edits
+from hourscope.llm.line_dedup import CROWD, drop_repeated_lines, long_keys, within_edits
 from hourscope.llm.mixing import mix_sources
 from hourscope.llm.neighbour_graph import nearest_neighbours
 from hourscope.llm.shingle_join import similarity_groups
@@ -115,6 +115,38 @@ def test_languages_of_held_out_texts(spark):
         assert r.found.lang == r.lang and 0 <= r.found.score <= 1
 
 
+def edited(line, times, rnd):
+    for _ in range(times):
+        at = rnd.randrange(len(line) + 1)
+        line = line[:at] + rnd.choice(["", "x", "yz"[: rnd.randrange(2)]]) + line[at + rnd.randrange(2) :]
+    return line
+
+
+def test_near_lines_share_a_long_key():
+    rnd = random.Random(5)
+    for size in [4, 9, 30, 31, 200] * 60:
+        a = "".join(rnd.choice("abc ") for _ in range(size))
+        b = edited(a, 2, rnd)
+        if min(len(a), len(b)) > 2 and within_edits(a, b, 2):
+            number, key, indexed = long_keys([a, b], 2)
+            one, other = number == 0, number == 1
+            assert set(key[one & indexed]) & set(key[other]) or set(key[one]) & set(key[other & indexed]), (a, b)
+
+
+def test_lines_of_a_crowd_are_judged_as_by_brute_force(spark):
+    rnd = random.Random(6)
+    base, lines = words(40, 77), []
+    for _ in range(3 * CROWD):
+        changed = list(base)
+        for _ in range(rnd.randrange(1, 5)):
+            changed[rnd.randrange(len(base))] = f"other{rnd.randrange(1000)}"
+        lines.append(" ".join(changed))
+    lines += [edited(rnd.choice(lines), 2, rnd) for _ in range(CROWD)]
+    got = {r.doc_id for r in drop_repeated_lines(docs(spark, list(enumerate(lines)))).filter("n_removed > 0").collect()}
+    assert got == {i for i, b in enumerate(lines) if any(within_edits(a, b, 2) for a in lines[:i])}
+    assert got and len(got) < len(lines) / 2
+
+
 def test_lines_near_an_earlier_one_go(spark):
     line = "This line is long enough to be compared with others"
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}\n{line[::-1]}"), (3, f"{line}!\nx{line}y\n{line}abcde"), (4, None), (5, "")]
