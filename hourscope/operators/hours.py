@@ -28,6 +28,20 @@ CELL_KEYS = ("cost_center", "site", "fiscal_year", "fiscal_period")
 CASUAL_MEASURES = ("casual_productive_hours", "casual_sick_hours", "casual_overtime_hours")
 
 
+def scoped_programs(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
+    """Program rows of the in-scope entities and entity programs, with the program relabelled."""
+    return inputs.org_programs.where(
+        F.col("entity").isin(list(cfg.entities)) & F.col("entity_program").isin(list(cfg.entity_programs))
+    ).select(
+        "unit_id",
+        "entity",
+        "entity_program",
+        relabelled_program(cfg).alias("program"),
+        "sub_program",
+        F.col("site").alias("org_site"),
+    )
+
+
 def scope_dimension(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
     """In-scope units keyed by (cost center code, site).
 
@@ -38,16 +52,7 @@ def scope_dimension(inputs: Inputs, cfg: ReportConfig) -> DataFrame:
     """
     cc = inputs.cost_centers.select("cost_center_id", "cost_center")
     units = inputs.units.select("unit_id", "cost_center_id", "site")
-    org = inputs.org_programs.where(
-        F.col("entity").isin(list(cfg.entities)) & F.col("entity_program").isin(list(cfg.entity_programs))
-    ).select(
-        "unit_id",
-        "entity",
-        "entity_program",
-        relabelled_program(cfg).alias("program"),
-        "sub_program",
-        F.col("site").alias("org_site"),
-    )
+    org = scoped_programs(inputs, cfg)
     return (
         cc.join(units, "cost_center_id", "inner")
         .join(org, "unit_id", "inner")

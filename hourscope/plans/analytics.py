@@ -30,7 +30,7 @@ from hourscope.plans.reports import (
     sick_rollup_frame,
     to_refresh_shape,
 )
-from hourscope.sources.inputs import read_inputs
+from hourscope.sources.inputs import Inputs, read_inputs
 
 
 def _top(rollup: DataFrame, measure: str, rate: str) -> DataFrame:
@@ -45,7 +45,11 @@ def budget_variance(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
     hour_class 'productive' (codes up to 199), 'overtime' (104, also in
     productive) or 'sick' (206); a class appears where it has rows.
     """
-    cells = H.scoped_cells(read_inputs(spark, data_dir), cfg)
+    return budget_variance_frame(read_inputs(spark, data_dir), cfg)
+
+
+def budget_variance_frame(inputs: Inputs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    cells = H.scoped_cells(inputs, cfg)
     per_cc = cells.groupBy("cost_center", "fiscal_year", "fiscal_period").agg(
         *[F.sum(f"n_{c}").alias(f"n_{c}") for c in ("productive", "overtime", "sick")],
         *[F.sum(f"{c}_{m}").alias(f"{c}_{m}") for c in ("productive", "overtime", "sick") for m in ("actual", "budget")],
@@ -223,18 +227,23 @@ def _bottom_by_cost_center(inputs, cfg) -> DataFrame:
 
 def overtime_streaks(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
                      threshold: float = 0.10, min_length: int = 3) -> DataFrame:
-    """Runs of consecutive periods with a cost center's overtime rate above ``threshold``.
+    """Runs of consecutive periods with a cost center's overtime rate above ``threshold``."""
+    per = _bottom_by_cost_center(read_inputs(spark, data_dir), cfg)
+    high = per.where(guarded_ratio("overtime_hours", "productive_hours") > threshold)
+    return period_runs(high, min_length, ["overtime_hours", "productive_hours"])
+
 
-    Classic gaps-and-islands: among a cost center's high periods, consecutive
-    period numbers minus their row number are constant within a run.
+def period_runs(rows: DataFrame, min_length: int, sums: list[str]) -> DataFrame:
+    """Runs of at least ``min_length`` consecutive periods among a cost center's rows, with ``sums`` added up.
+
+    Classic gaps-and-islands: consecutive period numbers minus their row number
+    are constant within a run.  ``rows`` has one row per cost center and period.
     """
-    per = _bottom_by_cost_center(read_inputs(spark, data_dir), cfg)
-    high = per.where(guarded_ratio("overtime_hours", "productive_hours") > threshold).withColumn(
-        "_idx", period_index())
     w = Window.partitionBy("cost_center").orderBy("_idx")
-    runs = high.withColumn("_run", F.col("_idx") - F.row_number().over(w)).groupBy("cost_center", "_run").agg(
+    numbered = rows.withColumn("_idx", period_index())
+    runs = numbered.withColumn("_run", F.col("_idx") - F.row_number().over(w)).groupBy("cost_center", "_run").agg(
         F.min("_idx").alias("_start"), F.max("_idx").alias("_end"), F.count(F.lit(1)).alias("periods"),
-        F.sum("overtime_hours").alias("overtime_hours"), F.sum("productive_hours").alias("productive_hours"))
+        *[F.sum(c).alias(c) for c in sums])
     return runs.where(F.col("periods") >= min_length).select(
         "cost_center",
         F.floor(F.col("_start") / 13).cast("int").alias("start_year"),
@@ -242,7 +251,7 @@ def overtime_streaks(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEF
         F.floor(F.col("_end") / 13).cast("int").alias("end_year"),
         (F.col("_end") % 13 + 1).cast("int").alias("end_period"),
         F.col("periods").cast("int").alias("periods"),
-        "overtime_hours", "productive_hours",
+        *sums,
     )
 
 
