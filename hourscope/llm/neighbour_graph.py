@@ -31,7 +31,7 @@ PROJECTIONS = 2
 #: Vectors side by side in a projection that are compared.
 BESIDE = 512
 #: Finds that a query keeps, how many it opens in a step, and its steps.
-BEAM, OPENED, STEPS = 256, 64, 6
+BEAM, OPENED, STEPS = 256, 64, 10
 #: Queries whose vectors are broadcast together.
 QUERY_BLOCK = 4096
 
