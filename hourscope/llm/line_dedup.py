@@ -1,24 +1,25 @@
 """Remove lines that nearly repeat an earlier line of any document.
 
-Two lines are near when at most ``edits`` insertions, deletions or replacements
-of one character turn one into the other.  Cut a line into one segment more than
-that and at least one segment stays whole, so it appears in the other line, not
-far from its place.  Each line is indexed by its segments and looks up, for every
-length a near line can have, the substrings that could be such a segment.  Lines
-that meet under a key are compared by a bit-parallel edit distance that follows
+Two lines are near when few insertions, deletions or replacements of one
+character turn one into the other: one for every ``SHARE`` characters of the
+shorter line, and at least ``edits``.
+
+An edit changes only the short substrings that it touches, so of enough
+substrings that don't overlap some stay whole.  All lines rank their substrings
+in the same order, rare ones first, and are indexed by the first that hold
+enough of them.  Of two near lines, the one whose substrings end earlier in that
+order keeps some of them, and the other is indexed by these as well.  Pairs that
+meet in enough places are compared by a bit-parallel edit distance that follows
 only the diagonals within reach.
 
-A line goes if any earlier line is near, so lines under a key are first compared
-with the earliest of them; only those it doesn't settle are compared with the
-others.  Where many lines share a segment, as copies with changed words do, the
-others are found by longer keys: cut into more parts, two near lines agree in all
-but as many parts as there are edits.  Equal lines count as one throughout.
+A line goes if any earlier line is near, so lines under a crowded key are first
+compared with the earliest of them; only those it doesn't settle are compared
+with the others.  Equal lines count as one throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import combinations, pairwise, product
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,18 +32,31 @@ from hourscope.session import ship_library
 from hourscope.sources.workspace import checkpoint_dir
 
 EDITS = 2
+#: Characters of a line for each edit it may differ by.
+SHARE = 20
 #: Shorter lines, such as list items and greetings, may repeat.
 LEAST_CHARS = 30
-#: Above this many lines under a segment, they are looked up by longer keys.
+#: Characters of the substrings that lines are indexed by.
+GRAM = 10
+#: Substrings, apart from each other, that two near lines share if they are long enough.
+SHARED = 3
+#: Above this many lines under a key, the earliest is compared first.
 CROWD = 32
-#: Parts of a longer key that two near lines share at least.
-SHARED_PARTS = 6
+#: Lines whose substrings tell which are rare, and the characters read of each.
+SAMPLED_LINES, SAMPLED_CHARS = 20_000, 1000
 #: Characters whose substrings are hashed together.
 CHUNK = 1_000_000
 
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+#: Counters of sampled substrings; a rank has four bits for the count and twelve of the hash.
+COUNTERS = 1 << 22
+LAST_RANK = (1 << 16) - 1
+
+
+def edits_allowed(chars: int | np.ndarray, edits: int) -> np.ndarray:
+    """Edits by which a line of ``chars`` characters may differ from a longer one."""
+    return np.maximum(edits, chars // SHARE)
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -63,12 +77,13 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     band = 2 * edits + 1
     full, last = (1 << band) - 1, 1 << (band - 1)
     up, down, distance = full ^ ((1 << edits) - 1), 0, edits
+    places = dict.fromkeys(b, 0)
+    for i, char in enumerate(a):
+        if char in places:
+            places[char] |= 1 << i
     for j, char in enumerate(b, 1):
         start = j - edits - 1
-        same = 0
-        for r in range(max(0, -start), min(band, len(a) - start)):
-            if a[start + r] == char:
-                same |= 1 << r
+        same = (places[char] >> start if start > 0 else places[char] << -start) & full
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up, right_down = (down | ~(diagonal | up)) & full, diagonal & up
         if j <= len(a) - edits:
@@ -84,125 +99,121 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-class Substrings:
-    """Hashes of any substrings of some lines, each from two running sums."""
+def _hashes(codes: np.ndarray) -> np.ndarray:
+    """Hashes of the substrings that begin at each place of the first axis."""
+    places = len(codes) - GRAM + 1
+    found = np.zeros((places, *codes.shape[1:]), np.uint64)
+    for i in range(GRAM):
+        found *= BASE
+        found += codes[i : i + places]
+    found ^= found >> np.uint64(32)
+    found *= MIX
+    found ^= found >> np.uint64(32)
+    return found
+
 
-    def __init__(self, lines: list[str]):
-        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-        self.lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        power = np.ones(len(codes) + 1, np.uint64)
-        back = np.ones(len(codes) + 1, np.uint64)
-        power[1:], back[1:] = BASE, INVERSE
-        power, self.back = np.multiply.accumulate(power), np.multiply.accumulate(back)
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * power[:-1], dtype=np.uint64)))
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
-    def hashes(self, number: np.ndarray, place: np.ndarray, size: np.ndarray) -> np.ndarray:
-        begin = self.starts[number] + place
-        return (self.sums[begin + size] - self.sums[begin]) * self.back[begin]
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).view(np.int64)
 
-def _mixed(found: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    found = found ^ kind.astype(np.uint64) * MIX
-    found ^= found >> np.uint64(32)
-    found *= MIX
-    return found ^ (found >> np.uint64(32))
 
+def commonness(lines: list[str]) -> np.ndarray:
+    """For each counter, how often its substrings occur in some lines, from 0 to 15 in powers of two."""
+    text = "\n".join(lines)
+    found = _hashes(_codes(text).astype(np.uint64)) if len(text) >= GRAM else np.zeros(0, np.uint64)
+    return np.minimum(15, np.ceil(np.log2(np.bincount(_counter(found), minlength=COUNTERS) + 1))).astype(np.uint8)
 
-def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(line number, key, indexed) for all segments and look-ups of some lines.
 
-    ``indexed`` marks a line's own segments.  Lines must have more than ``edits`` characters.
+def _alike_long(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of lines in blocks of similar length and about ``CHUNK`` characters."""
+    order = np.argsort(lengths, kind="stable")
+    start = 0
+    while start < len(order):
+        end = min(len(order), start + max(1, CHUNK // int(lengths[order[start]])))
+        while end - start > 1 and (end - start) * int(lengths[order[end - 1]]) > 2 * CHUNK:
+            end = start + (end - start) // 2
+        yield order[start:end]
+        start = end
+
+
+def line_keys(lines: list[str], edits: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(line number, key, place) of the substrings that some lines are indexed by.
+
+    Lines need room for ``edits`` + 1 substrings.
     """
-    parts = Substrings(lines)
-    lengths = parts.lengths
-    number, keys, indexed = [], [], []
-    for shorter in range(edits + 1):
-        target = lengths - shorter
-        for i in range(edits + 1):
-            size, longer = target // (edits + 1), target % (edits + 1)
-            # The last segments take the characters that are left over.
-            place = i * size + np.maximum(0, i - (edits + 1 - longer))
-            size = size + (i >= edits + 1 - longer)
-            for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                fits = np.flatnonzero((place + shift >= 0) & (place + shift + size <= lengths) & (size > 0))
-                found = parts.hashes(fits, (place + shift)[fits], size[fits])
-                number.append(fits)
-                keys.append(_mixed(found, target[fits] * (edits + 1) + i).view(np.int64))
-                indexed.append(np.full(len(fits), shorter == 0 and shift == 0))
-    return np.concatenate(number), np.concatenate(keys), np.concatenate(indexed)
-
-
-def long_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like :func:`segment_keys`, with keys of all parts but ``edits`` that may have changed.
-
-    What stands before, between and after the changed parts moves by the characters
-    put in or taken out so far, so each way the moves can add up is looked up.
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    number, keys, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for block in _alike_long(lengths):
+        own = lengths[block]
+        codes = np.zeros((len(block), int(own[-1])), np.uint32)
+        codes[np.arange(own[-1]) < own[:, None]] = _codes("".join([lines[i] for i in block]))
+        found = _hashes(np.ascontiguousarray(codes.T).astype(np.uint64))
+        rank = (common[_counter(found)].astype(np.int32) << 12) | (found >> np.uint64(52)).astype(np.int32)
+        rank[np.arange(len(found))[:, None] > own - GRAM] = LAST_RANK + 1
+        needed = np.minimum(edits_allowed(own, edits) + SHARED, own // GRAM)
+        # The lowest rank up to which enough substrings lie apart.
+        low, high = np.full(len(block), -1), np.full(len(block), LAST_RANK)
+        for _ in range(12):
+            middle = (low + high) // 2
+            chosen = rank <= middle
+            free, apart = np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
+            for place, here in enumerate(chosen):
+                hit = here & (free <= place)
+                apart += hit
+                free[hit] = place + GRAM
+            enough = apart >= needed
+            low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+        place, line = np.nonzero(rank <= high)
+        number.append(block[line])
+        keys.append(found[place, line].view(np.int64))
+        places.append(place)
+    return np.concatenate(number), np.concatenate(keys), np.concatenate(places)
+
+
+def _keyed_lines(lines: DataFrame, edits: int, common: np.ndarray) -> DataFrame:
+    """Rows (key, line, chars, low, high, crowd) for keys that several different lines have.
+
+    ``low`` and ``high`` are the key's first and last place in the line, ``crowd`` is the number of lines.
     """
-    parts, count = Substrings(lines), SHARED_PARTS + edits
-    number, keys, indexed = [], [], []
-    for shorter in range(edits + 1):
-        target = parts.lengths - shorter
-        bounds = [target * i // count for i in range(count + 1)]
-        moves = [
-            (0, *between, shorter)[: edits + 1] for between in product(range(-edits, edits + 1), repeat=max(edits - 1, 0))
-            if sum(abs(b - a) for a, b in pairwise((0, *between, shorter))) <= edits
-        ]
-        for nth, changed in enumerate(combinations(range(count), edits)):
-            begins = [bounds[0], *(bounds[i + 1] for i in changed)]
-            ends = [*(bounds[i] for i in changed), target]
-            for shifts in moves:
-                runs = list(zip(begins, ends, shifts, strict=True))
-                inside = [(begin == end) | ((begin + shift >= 0) & (end + shift <= parts.lengths)) for begin, end, shift in runs]
-                fits = np.flatnonzero(np.logical_and.reduce(inside))
-                found = _mixed(np.zeros(len(fits), np.uint64), target[fits])
-                for begin, end, shift in runs:
-                    size = (end - begin)[fits]
-                    place = np.where(size > 0, (begin + shift)[fits], 0)
-                    found = _mixed(found + parts.hashes(fits, place, size), np.full(len(fits), nth + 1))
-                number.append(fits)
-                keys.append(found.view(np.int64))
-                indexed.append(np.full(len(fits), not any(shifts)))
-    return np.concatenate(number), np.concatenate(keys), np.concatenate(indexed)
-
-
-def _chunks(lines: list[str]) -> Iterator[tuple[int, int]]:
-    start = chars = 0
-    for i, line in enumerate(lines):
-        chars += len(line)
-        if chars >= CHUNK:
-            yield start, i + 1
-            start, chars = i + 1, 0
-    if start < len(lines):
-        yield start, len(lines)
-
-
-def _keyed_lines(lines: DataFrame, edits: int, keys_of: Callable) -> DataFrame:
-    """Rows (key, line, indexed, crowd) for keys that several different lines have; ``crowd`` is their number."""
+    shared = lines.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch = batch.drop_duplicates("line")
             texts, ids = batch["text"].tolist(), batch["line"].to_numpy()
-            for start, end in _chunks(texts):
-                number, key, indexed = keys_of(texts[start:end], edits)
-                yield pd.DataFrame({"key": key, "line": ids[start:end][number], "indexed": indexed})
-
-    rows = lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint, indexed boolean")
+            chars = np.fromiter(map(len, texts), np.int32, len(texts))
+            number, key, place = line_keys(texts, edits, shared.value)
+            rows = pd.DataFrame({"key": key, "line": ids[number], "chars": chars[number], "low": place, "high": place})
+            again = rows.duplicated(["key", "line"], keep=False)
+            several = rows[again].groupby(["key", "line"], as_index=False).agg({"chars": "first", "low": "min", "high": "max"})
+            yield pd.concat([rows[~again], several])
+
+    rows = lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint, chars int, low int, high int")
     under = W.partitionBy("key")
     several = rows.withColumns({"least": F.min("line").over(under), "most": F.max("line").over(under)}).filter("least < most")
-    each = several.groupBy("key", "line").agg(F.max("indexed").alias("indexed"))
+    each = several.groupBy("key", "line").agg(*(F.first(c).alias(c) for c in ("chars", "low", "high")))
     return each.withColumn("crowd", F.count("*").over(under))
 
 
-def _later_pairs(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Pairs (earlier, later) of keyed lines under one key, the later from ``other``."""
-    one, other = one.alias("one"), other.alias("other")
-    return (
-        one.join(other, F.col("one.key") == F.col("other.key"))
-        .filter((F.col("one.first") < F.col("other.first")) & (F.col("one.indexed") | F.col("other.indexed")))
-        .select(F.col("one.line").alias("earlier"), F.col("other.line").alias("later"))
+def _later_pairs(one: DataFrame, other: DataFrame, edits: int) -> DataFrame:
+    """Pairs (earlier, later) of keyed lines that can be near, the later from ``other``."""
+    a, b = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
+    chars = F.least(a("chars"), b("chars"))
+    reach = F.greatest(F.lit(edits), F.floor(chars / SHARE))
+    meets = (
+        (a("key") == b("key")) & (a("first") < b("first")) & (F.abs(a("chars") - b("chars")) <= reach)
+        & (a("low") - reach <= b("high")) & (b("low") - reach <= a("high"))
     )
+    met = one.alias("one").join(other.alias("other"), meets).select(
+        a("line").alias("earlier"), b("line").alias("later"), b("low").alias("low"), b("high").alias("high"),
+        (F.least(F.lit(SHARED), F.floor(chars / GRAM) - reach) - 1).alias("more"),
+    )
+    # Substrings that lie apart reach over as many lengths.
+    together = met.groupBy("earlier", "later").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.first("more").alias("more"))
+    return together.filter(F.col("high") - F.col("low") >= F.col("more") * GRAM).select("earlier", "later")
 
 
 def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -210,7 +221,7 @@ def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(x, y, edits) for x, y in zip(a, b, strict=True)], dtype=bool)
+        return pd.Series([within_edits(x, y, int(edits_allowed(min(len(x), len(y)), edits))) for x, y in zip(a, b, strict=True)], dtype=bool)
 
     ids = pairs.select(F.col("earlier").alias("line")).union(pairs.select("later")).distinct().checkpoint()
     texts = pick(lines.select("line", "text"), ids, "line").dropDuplicates(["line"]).checkpoint()
@@ -220,6 +231,12 @@ def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     return both.filter(near("a", "b")).select(F.col("later").alias("line")).distinct().checkpoint()
 
 
+def _some_lines(lines: DataFrame, count: int) -> list[str]:
+    """About ``SAMPLED_LINES`` of ``count`` different lines."""
+    some = lines.filter(F.pmod("line", F.lit(-(-count // SAMPLED_LINES) or 1)) == 0).dropDuplicates(["line"])
+    return [r.text for r in some.select(F.substring("text", 1, SAMPLED_CHARS).alias("text")).limit(2 * SAMPLED_LINES).collect()]
+
+
 def repeated_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Rows (line, first, near) for lines that occur again or are near an earlier one.
 
@@ -227,22 +244,15 @@ def repeated_lines(lines: DataFrame, edits: int) -> DataFrame:
     line's hash.  ``first`` is the first place, ``near`` whether the line is near an earlier one.
     """
     places = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
-    keyed = _keyed_lines(lines, edits, segment_keys).join(places.select("line", "first"), "line").checkpoint()
-    hubs = keyed.groupBy("key").agg(F.min(F.struct("first", "line", "indexed")).alias("hub"))
-    with_hub = keyed.join(hubs, "key").filter(F.col("first") > F.col("hub.first")).filter(F.col("indexed") | F.col("hub.indexed"))
-    compared = with_hub.select(F.col("hub.line").alias("earlier"), F.col("line").alias("later")).distinct().checkpoint()
+    common = commonness(_some_lines(lines, places.count()))
+    keyed = _keyed_lines(lines, edits, common).join(places.select("line", "first"), "line").checkpoint()
+    crowded = keyed.filter(F.col("crowd") > CROWD)
+    hubs = crowded.groupBy("key").agg(F.min(F.struct("first", *(c for c in keyed.columns if c != "first"))).alias("hub")).select("hub.*")
+    compared = _later_pairs(hubs, crowded, edits).checkpoint()
     near = _near_pairs(compared, lines, edits)
 
-    unsettled = keyed.join(near, "line", "left_anti").checkpoint()
-    few, many = F.col("crowd") <= CROWD, F.col("crowd") > CROWD
-    crowded = keyed.filter(many).join(unsettled.filter(many).select("key").distinct(), "key", "left_semi")
-    crowded = pick(lines.select("line", "text"), crowded.select("line").distinct().checkpoint(), "line").dropDuplicates(["line"])
-    longer = _keyed_lines(crowded, edits, long_keys).join(places.select("line", "first"), "line").checkpoint()
-    rest = (
-        _later_pairs(keyed.filter(few), unsettled.filter(few))
-        .union(_later_pairs(longer, longer.join(near, "line", "left_anti"))).distinct()
-        .join(compared, ["earlier", "later"], "left_anti").checkpoint()
-    )
+    unsettled = keyed.join(near, "line", "left_anti")
+    rest = _later_pairs(keyed, unsettled, edits).join(compared, ["earlier", "later"], "left_anti").checkpoint()
     near = near.union(_near_pairs(rest, lines, edits)).withColumn("near", F.lit(True))
     found = places.join(near, "line", "left").filter("near or times > 1")
     return found.select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
@@ -258,8 +268,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     with 0 lines.  Ids should be unique: rows that share one are judged
     alike only where their lines are.  Rows with a null id stay as they are.
     """
-    if least_chars <= edits + 1:
-        raise ValueError("least_chars must be larger than edits + 1")
+    if least_chars < (edits + 1) * GRAM:
+        raise ValueError(f"least_chars must be at least {GRAM} * (edits + 1)")
     checkpoint_dir(docs.sparkSession)
     ship_library(docs.sparkSession)
     split = F.split(F.col(text_col), "\n", -1)

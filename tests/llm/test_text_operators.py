@@ -19,7 +19,7 @@ from hourscope.llm.components import connected_components
 from hourscope.llm.following import with_next
 from hourscope.llm.html_text import main_text
 from hourscope.llm.language_id import language_of, learn_languages
-from hourscope.llm.line_dedup import CROWD, drop_repeated_lines, long_keys, within_edits
+from hourscope.llm.line_dedup import CROWD, GRAM, commonness, drop_repeated_lines, edits_allowed, line_keys, within_edits
 from hourscope.llm.mixing import mix_sources
 from hourscope.llm.neighbour_graph import nearest_neighbours
 from hourscope.llm.shingle_join import similarity_groups
@@ -122,15 +122,29 @@ def edited(line, times, rnd):
     return line
 
 
-def test_near_lines_share_a_long_key():
+def near_lines(a, b):
+    return within_edits(a, b, int(edits_allowed(min(len(a), len(b)), 2)))
+
+
+def test_near_lines_share_keys_that_lie_apart():
     rnd = random.Random(5)
-    for size in [4, 9, 30, 31, 200] * 60:
-        a = "".join(rnd.choice("abc ") for _ in range(size))
-        b = edited(a, 2, rnd)
-        if min(len(a), len(b)) > 2 and within_edits(a, b, 2):
-            number, key, indexed = long_keys([a, b], 2)
-            one, other = number == 0, number == 1
-            assert set(key[one & indexed]) & set(key[other]) or set(key[one]) & set(key[other & indexed]), (a, b)
+    common = commonness([" ".join(words(60, 9))])
+    for size in [30, 31, 45, 59, 60, 79, 200, 900] * 40:
+        a = "".join(rnd.choice("abc ") for _ in range(size)) if rnd.random() < 0.5 else " ".join(words(400, rnd.random()))[:size]
+        b = edited(a, int(edits_allowed(size, 2)), rnd)
+        if min(len(a), len(b)) >= 30 and near_lines(a, b):
+            number, key, place = line_keys([a, b], 2, common)
+            both = place[(number == 1) & np.isin(key, key[number == 0])]
+            short = min(len(a), len(b))
+            assert len(both) and np.ptp(both) >= (min(3, short // GRAM - int(edits_allowed(short, 2))) - 1) * GRAM, (a, b)
+
+
+def test_long_lines_with_a_changed_word_go(spark):
+    line = " ".join(words(40, 3))
+    changed = line.replace(line.split()[20], "another", 1)
+    assert not within_edits(line, changed, 2)
+    got = {r.doc_id: r.n_removed for r in drop_repeated_lines(docs(spark, [(1, line), (2, changed), (3, " ".join(words(40, 4)))])).collect()}
+    assert got == {1: 0, 2: 1, 3: 0}
 
 
 def test_lines_of_a_crowd_are_judged_as_by_brute_force(spark):
@@ -143,7 +157,7 @@ def test_lines_of_a_crowd_are_judged_as_by_brute_force(spark):
         lines.append(" ".join(changed))
     lines += [edited(rnd.choice(lines), 2, rnd) for _ in range(CROWD)]
     got = {r.doc_id for r in drop_repeated_lines(docs(spark, list(enumerate(lines)))).filter("n_removed > 0").collect()}
-    assert got == {i for i, b in enumerate(lines) if any(within_edits(a, b, 2) for a in lines[:i])}
+    assert got == {i for i, b in enumerate(lines) if any(near_lines(a, b) for a in lines[:i])}
     assert got and len(got) < len(lines) / 2
 
 
