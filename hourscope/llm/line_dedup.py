@@ -34,7 +34,7 @@ from hourscope.sources.workspace import checkpoint_dir
 EDITS = 2
 #: Characters of a line for each edit it may differ by.
 SHARE = 20
-#: Shorter lines, such as list items and greetings, may repeat.
+#: Shorter lines go only as exact repeats.
 LEAST_CHARS = 30
 #: Characters of the substrings that lines are indexed by.
 GRAM = 10
@@ -237,13 +237,15 @@ def _some_lines(lines: DataFrame, count: int) -> list[str]:
     return [r.text for r in some.select(F.substring("text", 1, SAMPLED_CHARS).alias("text")).limit(2 * SAMPLED_LINES).collect()]
 
 
-def repeated_lines(lines: DataFrame, edits: int) -> DataFrame:
+def repeated_lines(every: DataFrame, edits: int, least_chars: int) -> DataFrame:
     """Rows (line, first, near) for lines that occur again or are near an earlier one.
 
-    ``lines`` has (at, line, text): the place of each occurrence, in order, and the
-    line's hash.  ``first`` is the first place, ``near`` whether the line is near an earlier one.
+    ``every`` has (at, line, text): the place of each occurrence, in order, and the
+    line's hash.  ``first`` is the first place, ``near`` whether the line is near an earlier one,
+    which is only asked of lines with ``least_chars`` characters or more.
     """
-    places = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
+    lines = every.filter(F.length("text") >= least_chars)
+    places = every.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
     common = commonness(_some_lines(lines, places.count()))
     keyed = _keyed_lines(lines, edits, common).join(places.select("line", "first"), "line").checkpoint()
     crowded = keyed.filter(F.col("crowd") > CROWD)
@@ -264,8 +266,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
 
     Earlier means a smaller id, or further up in the same text.  Lines are
     judged as they came in: one that is near a removed line goes too.  Lines of
-    fewer than ``least_chars`` characters always stay.  Null texts stay null
-    with 0 lines.  Ids should be unique: rows that share one are judged
+    fewer than ``least_chars`` characters go only if they equal an earlier one,
+    and blank lines always stay.  Null texts stay null with 0 lines.  Ids should be unique: rows that share one are judged
     alike only where their lines are.  Rows with a null id stay as they are.
     """
     if least_chars < (edits + 1) * GRAM:
@@ -274,10 +276,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     ship_library(docs.sparkSession)
     split = F.split(F.col(text_col), "\n", -1)
     every = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(split).alias("place", "text"))
-    lines = every.filter(F.length("text") >= least_chars).select(
+    lines = every.filter(F.col("text").rlike(r"\S")).select(
         F.struct("id", "place").alias("at"), F.xxhash64("text").alias("line"), "text"
     )
-    repeated = repeated_lines(lines, edits)
+    repeated = repeated_lines(lines, edits, least_chars)
     gone = (
         lines.select("at", "line").join(repeated, "line").filter(F.col("near") | (F.col("at") > F.col("first")))
         .groupBy(F.col("at.id").alias("_id")).agg(F.collect_set("at.place").alias("_gone"))

@@ -163,10 +163,11 @@ def test_lines_of_a_crowd_are_judged_as_by_brute_force(spark):
 
 def test_lines_near_an_earlier_one_go(spark):
     line = "This line is long enough to be compared with others"
-    rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}\n{line[::-1]}"), (3, f"{line}!\nx{line}y\n{line}abcde"), (4, None), (5, "")]
+    rows = [(1, f"{line}\nshort"), (2, f"short\n{line[:-1]}\n{line[::-1]}"), (3, f"{line}!\nx{line}y\n{line}abcde"), (4, None), (5, ""), (6, "shore\n\n \n\n ")]
     got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs(spark, rows)).collect()}
     assert got == {
-        1: (f"{line}\nshort", 2, 0), 2: (f"short\n{line[::-1]}", 3, 1), 3: (f"{line}abcde", 3, 2), 4: (None, 0, 0), 5: ("", 1, 0),
+        1: (f"{line}\nshort", 2, 0), 2: (line[::-1], 3, 2), 3: (f"{line}abcde", 3, 2), 4: (None, 0, 0), 5: ("", 1, 0),
+        6: ("shore\n\n \n\n ", 5, 0),
     }
 
 
