@@ -72,7 +72,9 @@ def _first_edges(nodes: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), BESIDE):
-                part = batch.iloc[start : start + BESIDE]
+                # The last window is a full one too; a vector can lie in it once for each projection.
+                start = min(start, max(0, len(batch) - BESIDE))
+                part = batch.iloc[start : start + BESIDE].drop_duplicates("id")
                 ids, rows = part["id"].to_numpy(), unit_rows(part["vector"])
                 scores = rows @ rows.T
                 np.fill_diagonal(scores, -2)
@@ -84,7 +86,9 @@ def _first_edges(nodes: DataFrame) -> DataFrame:
 
     spread = nodes.select("id", "vector", F.posexplode(places("vector")).alias("projection", "place"))
     order = ["projection", "place", "id"]
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges are cut by a sample, so they are made twice as long as a window at least.
+    most = nodes.count() * PROJECTIONS // (2 * BESIDE)
+    parts = max(1, min(most, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     return spread.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compare, EDGE)
 
 

@@ -231,6 +231,21 @@ def test_passages_of_smaller_ids_go_byte_by_byte(spark, texts, batches):
         assert got[i] == (bytes(b for k, b in enumerate(data) if k not in gone), len(data))
 
 
+@pytest.mark.parametrize("size", [6, 100])
+def test_small_tables_give_all_neighbours_with_many_partitions(spark, size):
+    rows = np.random.default_rng(size).normal(size=(size, 8))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+        got = {(r.query_id, r.rank): r.id for r in nearest_neighbours(df, every=50).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    near = {q: [int(i) for i in np.argsort(-(unit @ unit[q])) if i != q][:5] for q in range(0, size, 50)}
+    assert got == {(q, rank): i for q, ids in near.items() for rank, i in enumerate(ids, 1)}
+
+
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
