@@ -4,7 +4,8 @@ Every vector starts with the nearest of those that lie beside it when all are
 sorted by random projections.  Then neighbours of a common vector are compared
 with each other and each keeps the best it meets: a neighbour of a neighbour is
 likely one too.  A query walks the graph greedily: it keeps its nearest finds
-and looks at the neighbours of the best that it hasn't opened yet.
+and looks at the neighbours of the best that it hasn't opened yet, until it has
+opened all it keeps.
 
 Equal vectors are one node of the graph; otherwise a vector with many copies
 would have no other neighbours.
@@ -26,12 +27,13 @@ from hourscope.sources.workspace import checkpoint_dir
 
 #: Neighbours kept for each vector, and as many of those that have it as theirs.
 NEIGHBOURS = 32
-ROUNDS = 2
+#: Neighbours are introduced until fewer than this share of them are new.
+FEW_NEW = 0.01
 PROJECTIONS = 2
 #: Vectors side by side in a projection that are compared.
 BESIDE = 512
-#: Finds that a query keeps, how many it opens in a step, and its steps.
-BEAM, OPENED, STEPS = 256, 64, 10
+#: Finds that a query keeps, and how many it opens in a step.
+BEAM, OPENED = 256, 64
 #: Queries whose vectors are broadcast together.
 QUERY_BLOCK = 4096
 
@@ -132,9 +134,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def build_graph(nodes: DataFrame) -> DataFrame:
     """Rows (id, near) of a neighbour graph over (id, vector), both ways."""
     edges = _best(_first_edges(nodes), "id", "near", NEIGHBOURS).checkpoint()
-    for _ in range(ROUNDS):
-        edges = _best(edges.union(_introduce(nodes, edges).select("id", "near", "score")), "id", "near", NEIGHBOURS).checkpoint()
-    return _both_ways(edges)
+    while True:
+        old = edges
+        edges = _best(old.union(_introduce(nodes, old).select("id", "near", "score")), "id", "near", NEIGHBOURS).checkpoint()
+        if edges.join(old, ["id", "near"], "left_anti").count() <= FEW_NEW * edges.count():
+            return _both_ways(edges)
 
 
 def _walk(graph: DataFrame, nodes: DataFrame, queries: pd.DataFrame) -> DataFrame:
@@ -159,9 +163,9 @@ def _walk(graph: DataFrame, nodes: DataFrame, queries: pd.DataFrame) -> DataFram
     start = spark.createDataFrame(queries[["query", "node"]])
     front = start.withColumnRenamed("node", "id")
     finds = None
-    for step in range(STEPS):
+    while finds is None or not front.isEmpty():
         beside = front.join(graph, "id").select("query", F.col("near").alias("id"))
-        asked = (beside.union(front) if step == 0 else beside).distinct().groupBy("id").agg(F.collect_list("query").alias("queries"))
+        asked = (beside.union(front) if finds is None else beside).distinct().groupBy("id").agg(F.collect_list("query").alias("queries"))
         new = asked.join(nodes, "id").mapInPandas(score, "query bigint, id bigint, score float").withColumn("opened", F.lit(False))
         every = new if finds is None else finds.union(new)
         once = every.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score"), F.max("opened").alias("opened"))

@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from hourscope.llm.html_text import main_text
 from hourscope.llm.language_id import language_of, learn_languages
 from hourscope.llm.line_dedup import CROWD, GRAM, commonness, drop_repeated_lines, edits_allowed, line_keys, within_edits
 from hourscope.llm.mixing import mix_sources
-from hourscope.llm.neighbour_graph import nearest_neighbours
+from hourscope.llm.neighbour_graph import _walk, nearest_neighbours
 from hourscope.llm.shingle_join import similarity_groups
 from hourscope.llm.suffix_index import drop_repeated_passages
 from hourscope.llm.url_filter import Rule, judge_urls
@@ -246,6 +247,16 @@ def test_small_tables_give_all_neighbours_with_many_partitions(spark, size):
     assert got == {(q, rank): i for q, ids in near.items() for rank, i in enumerate(ids, 1)}
 
 
+def test_a_query_walks_until_nothing_nearer_is_left(spark):
+    angles = np.linspace(0, 1, 14)
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1).tolist()
+    nodes = spark.createDataFrame(list(enumerate(vectors)), "id long, vector array<float>").coalesce(1)
+    chain = [(i, j) for i in range(14) for j in (i - 1, i + 1) if 0 <= j < 14]
+    graph = spark.createDataFrame(chain, "id long, near long").coalesce(1)
+    asked = pd.DataFrame({"query": [99], "node": [0], "vector": [vectors[13]]})
+    assert _walk(graph, nodes, asked).orderBy(F.desc("score")).first().id == 13
+
+
 def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=8).tolist()) for i in range(200)]
