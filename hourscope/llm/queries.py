@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourscope.llm import fingerprint as fp
 from hourscope.llm.bpe import Tokenizer, token_count
-from hourscope.llm.following import with_next
+from hourscope.llm.byte_tokens import RankedTokenizer
+from hourscope.llm.divergence import source_divergence
 from hourscope.llm.html_text import extract_main_text
 from hourscope.llm.language_id import language_of, learn_languages
 from hourscope.llm.line_dedup import drop_repeated_lines
@@ -56,16 +56,30 @@ def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count and digests of the ids and the decoded text of every document."""
-    bpe = byte_bpe(spark)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+def coded_digests(spark: SparkSession, data_dir: str, tokens: Tokenizer | RankedTokenizer) -> DataFrame:
+    ids = read_table(spark, data_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
     return ids.select(
         "doc_id", token_count(F.col("ids")).alias("n_tokens"), sha256(F.col("ids")).alias("ids_sha256"),
-        sha256(bpe.decode(F.col("ids"))).alias("decoded_sha256"),
+        sha256(tokens.decode(F.col("ids"))).alias("decoded_sha256"),
     )
 
 
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count and digests of the ids and the decoded text of every document."""
+    return coded_digests(spark, data_dir, byte_bpe(spark))
+
+
+def ranked_token_digests(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The same with the multilingual ranks at ``path``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return coded_digests(spark, data_dir, RankedTokenizer(spark, path))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's word choice is from the other sources of its language, and its ten most telling terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"), least_documents=10, top=10)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document by a mix of one and a half times all words, sources weighing 5, 2, 1 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -103,26 +117,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to an edited copy and to the next document.
-
-    The edited copy has its last quarter replaced by the start of the next document.
-    """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    follow = with_next(fp.add_sketch(docs, "text", "sketch"), ["text", "sketch"])
-    n = F.length("text")
-    cut = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
-    both = fp.add_sketch(follow.withColumn("n_chars", n.cast("long")).withColumn("edited", edited), "edited", "edited_sketch")
-    return both.select(
-        "doc_id", "n_chars", sha256(F.col("edited")).alias("edited_sha256"),
-        fp.hex_text(F.col("sketch")).alias("fingerprint"), fp.hex_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fp.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fp.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-        fp.distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
-    )
-
-
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by 85 percent of their four-word shingles."""
     groups = similarity_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)
