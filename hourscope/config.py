@@ -10,6 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
 
 @dataclass(frozen=True)
 class OwnerOverride:
@@ -73,9 +76,9 @@ class ReportConfig:
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
 
-    def as_of_today(self) -> "ReportConfig":
-        """The same settings for a run that reports as of the current date."""
-        return self.with_(as_of=dt.date.today())
+    def as_of_today(self, spark: SparkSession) -> "ReportConfig":
+        """The same settings for a run that reports as of today in the session's time zone, whatever the machine's own."""
+        return self.with_(as_of=spark.range(1).select(F.current_date()).first()[0])
 
     @property
     def cutoff(self) -> dt.date:

@@ -19,7 +19,7 @@ from hourscope.functions.expressions import cents_to_hours, hour_class_productiv
 from hourscope.operators import hours as H
 from hourscope.plans.reports import ReportPeriods
 from hourscope.sources.inputs import read_inputs
-from hourscope.sources.tables import write_table
+from hourscope.sources.saved import save_table
 from hourscope.sources.workspace import job_dir
 
 log = logging.getLogger(__name__)
@@ -417,5 +417,5 @@ def load_dimensions(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
             log.warning("repeated keys in dimensions: %s", names)
     root = output_dir or job_dir(spark, "dimensions")
     for name, df in frames.items():
-        write_table(df, f"{root}/{name}", meta={"dimension": name})
+        save_table(df, f"{root}/{name}")
     return report

@@ -1,10 +1,10 @@
 """Scheduled and incremental report runs, point-in-time views and restatements.
 
-The refresh writes both reports as one versioned table partitioned by
-``report`` and ``fiscal_year``; a single commit makes the new overtime and
-sick rows visible together, so a reader never sees one report from a newer
-run than the other, and a run stopped midway leaves the previous commit in
-force.  The commit records the as_of and the deliveries the tables include.
+The refresh writes both reports as one table partitioned by ``report`` and
+``fiscal_year``.  Spark swaps the new files in when all are written, so a run
+stopped midway leaves the earlier reports readable.  Every row is saved with
+the as_of it holds for; the deliveries that the reports include are listed
+beside them.
 """
 
 from __future__ import annotations
@@ -22,15 +22,23 @@ from hourscope.plans.reports import (
     ReportPeriods,
     both_reports_frame,
     overtime_report_frame,
+    save_report,
     shared_cells,
     to_refresh_shape,
 )
 from hourscope.sources.inputs import Inputs, read_inputs
-from hourscope.sources.tables import current_commit, partition_key, read_table, write_table
+from hourscope.sources.saved import partition_folder, read_saved
 from hourscope.sources.workspace import job_dir
 
 REPORT_PARTITIONS = ("report", "fiscal_year")
 
+SAVED_REPORTS = (
+    "report string, period_label string, period_end date, fiscal_year int, fiscal_period int, level string, "
+    "indicator_name string, senior string, junior string, measure_hours double, budget_measure_hours double, "
+    "productive_hours double, casual_productive_hours double, budget_productive_hours double, rate double, as_of date"
+)
+DELIVERIES = "delivery string"
+
 
 def refresh_frame(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, periods: ReportPeriods | None = None,
                   period_keys: list[tuple[int, int]] | None = None) -> DataFrame:
@@ -61,11 +69,26 @@ def _restricted(spark: SparkSession, periods: ReportPeriods, keys) -> ReportPeri
 
 def refresh_reports(spark: SparkSession, inputs: Inputs, cfg: ReportConfig, output_dir: str,
                     deliveries: list[str] | None = None) -> DataFrame:
-    """Compute both reports and commit them as the new report table."""
+    """Compute both reports and save them in place of the earlier ones."""
     frame = refresh_frame(spark, inputs, cfg)
-    write_table(frame, output_dir, REPORT_PARTITIONS,
-                meta={"as_of": cfg.as_of.isoformat(), "deliveries": list(deliveries or [])})
-    return read_table(spark, output_dir)
+    # After a stop in between, deliveries are only applied once more.
+    _list_deliveries(spark, output_dir, [], "overwrite")
+    saved = save_report(frame, cfg, f"{output_dir}/rows", REPORT_PARTITIONS)
+    _list_deliveries(spark, output_dir, deliveries or [])
+    return saved
+
+
+def _list_deliveries(spark: SparkSession, output_dir: str, deliveries: list[str], mode: str = "append") -> None:
+    spark.createDataFrame([(d,) for d in deliveries], DELIVERIES).write.mode(mode).parquet(f"{output_dir}/deliveries")
+
+
+def saved_reports(spark: SparkSession, output_dir: str) -> tuple[DataFrame, set[str]] | None:
+    """The saved reports with their as_of, and the deliveries they include; None before the first run."""
+    rows = read_saved(spark, f"{output_dir}/rows", SAVED_REPORTS)
+    if rows is None:
+        return None
+    listed = read_saved(spark, f"{output_dir}/deliveries", DELIVERIES)
+    return rows, {r.delivery for r in listed.collect()} if listed is not None else set()
 
 
 def workforce_reports_refresh(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
@@ -82,35 +105,31 @@ def refresh_touched_periods(spark: SparkSession, inputs: Inputs, cfg: ReportConf
     reporting periods that the delivery has rows in are recomputed; within the
     fiscal-year partitions they fall in, the other periods' rows are carried
     over, and all other partitions are kept as they are.  The delivery id is
-    recorded with the commit, so applying the same delivery again is a no-op,
+    listed beside the reports, so applying the same delivery again is a no-op,
     which makes a restart after a stop safe.
     """
-    found = current_commit(spark, output_dir)
+    found = saved_reports(spark, output_dir)
     if found is None:
         return refresh_reports(spark, inputs, cfg, output_dir, [delivery_id])
-    _, meta = found
-    if meta.get("as_of") != cfg.as_of.isoformat():
-        raise ValueError(f"report table was built for as_of {meta.get('as_of')}; run a full refresh for {cfg.as_of}")
-    applied = list(meta.get("deliveries", []))
+    saved, applied = found
+    other = saved.where(F.col("as_of") != F.lit(cfg.as_of)).select("as_of").first()
+    if other:
+        raise ValueError(f"the reports were built for as_of {other.as_of}; run a full refresh for {cfg.as_of}")
+    current = saved.drop("as_of")
     if delivery_id in applied:
-        return read_table(spark, output_dir)
+        return current
     periods = ReportPeriods(spark, inputs.fiscal_calendar, cfg)
     # Distinct periods of one delivery: at most the number of calendar periods.
     touched_rows = delivery.select("fiscal_year", "fiscal_period").distinct().collect()
     touched = sorted({(r.fiscal_year, r.fiscal_period) for r in touched_rows} & set(periods.keys))
     years = sorted({y for y, _ in touched})
-    current = read_table(spark, output_dir)
     if touched:
         fresh = refresh_frame(spark, inputs, cfg, periods=periods, period_keys=touched)
         kept = current.where(F.col("fiscal_year").isin(years) & ~period_predicate(touched))
-        rows = kept.unionByName(fresh)
-    else:
-        rows = current.limit(0)
-    parts = [partition_key({"report": r, "fiscal_year": y}) for r in ("overtime", "sick") for y in years]
-    write_table(rows, output_dir, REPORT_PARTITIONS,
-                meta={"as_of": cfg.as_of.isoformat(), "deliveries": applied + [delivery_id]},
-                replace_partitions=parts)
-    return read_table(spark, output_dir)
+        parts = [partition_folder(report=r, fiscal_year=y) for r in ("overtime", "sick") for y in years]
+        current = save_report(kept.unionByName(fresh), cfg, f"{output_dir}/rows", REPORT_PARTITIONS, parts)
+    _list_deliveries(spark, output_dir, [delivery_id])
+    return current
 
 
 def level_totals_check(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

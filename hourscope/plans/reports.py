@@ -21,7 +21,7 @@ from hourscope.operators.periods import (
 )
 from hourscope.operators.rollup import LEVELS, ownership_rollup
 from hourscope.sources.inputs import Inputs, read_inputs
-from hourscope.sources.tables import read_table, write_table
+from hourscope.sources.saved import save_table
 from hourscope.sources.workspace import checkpoint_dir, job_dir
 
 
@@ -150,22 +150,22 @@ def both_reports_frame(spark: SparkSession, inputs: Inputs, cfg: ReportConfig =
 # Jobs: read a folder of inputs, write the report table, return it.
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, meta: dict) -> DataFrame:
-    write_table(df, path, partition_by=["fiscal_year"], meta=meta)
-    return read_table(spark, path)
+def save_report(report: DataFrame, cfg: ReportConfig, path: str, partition_by: tuple[str, ...] = ("fiscal_year",),
+                within: list[str] | None = None) -> DataFrame:
+    """Save report rows together with the as_of they hold for, and return them read back without it."""
+    return save_table(report.withColumn("as_of", F.lit(cfg.as_of)), path, partition_by, within).drop("as_of")
 
 
 def overtime_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
                     output_dir: str | None = None) -> DataFrame:
     """Overtime indicator (casual staff included) for the latest closed periods.
 
-    Writes the report table partitioned by fiscal year (a new committed
-    version replaces any earlier run) and returns it.
+    Writes the report table partitioned by fiscal year, in place of any
+    earlier run, and returns it.
     """
     inputs = read_inputs(spark, data_dir)
     report = overtime_report_frame(spark, inputs, cfg)
-    path = output_dir or job_dir(spark, "overtime_report")
-    return _write_and_read(spark, report, path, {"as_of": cfg.as_of.isoformat(), "report": "overtime"})
+    return save_report(report, cfg, output_dir or job_dir(spark, "overtime_report"))
 
 
 def sick_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
@@ -173,8 +173,7 @@ def sick_report(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_
     """Sick-time indicator (casual staff excluded) for the latest closed periods."""
     inputs = read_inputs(spark, data_dir)
     report = sick_report_frame(spark, inputs, cfg)
-    path = output_dir or job_dir(spark, "sick_report")
-    return _write_and_read(spark, report, path, {"as_of": cfg.as_of.isoformat(), "report": "sick"})
+    return save_report(report, cfg, output_dir or job_dir(spark, "sick_report"))
 
 
 def overtime_report_strict(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -18,7 +18,7 @@ from hourscope.operators.owners import unit_dimension as _unit_dimension
 from hourscope.operators.periods import reporting_periods as _reporting_periods
 from hourscope.schemas import K7
 from hourscope.sources.inputs import read_inputs
-from hourscope.sources.tables import read_table, write_table
+from hourscope.sources.saved import save_table
 from hourscope.sources.workspace import job_dir
 
 
@@ -114,12 +114,10 @@ def stage_snapshot(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAU
                    stage: str = "overtime_detail", output_dir: str | None = None) -> DataFrame:
     """Save a named stage as a replaceable table and return it read back.
 
-    Each save commits a new version that replaces the earlier snapshot for
-    readers; later steps read the fixed snapshot instead of recomputing it.
+    Each save replaces the earlier snapshot; later steps read the fixed
+    snapshot instead of recomputing it.
     """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; known: {sorted(STAGES)}")
     df = STAGES[stage](read_inputs(spark, data_dir), cfg)
-    path = output_dir or f"{job_dir(spark, 'stages')}/{stage}"
-    write_table(df, path, meta={"stage": stage})
-    return read_table(spark, path)
+    return save_table(df, output_dir or f"{job_dir(spark, 'stages')}/{stage}")

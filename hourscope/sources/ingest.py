@@ -1,9 +1,9 @@
 """Ingesting raw payroll and casual-staff files into conformed tables.
 
 Raw files are read with the declared schema (never an inferred one), copies
-are removed, each row is checked, and the result is written as two tables:
-accepted rows partitioned by fiscal year, and rejected rows with the first
-rule they broke in a quarantine table.  Text is kept exactly as read, so a
+are removed, each row is checked, and the result is written as one table with
+accepted rows apart from the quarantine, where each row has the first rule it
+broke.  Text is kept exactly as read, so a
 padded code is accepted here and reported by the audits instead.
 """
 
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from hourscope import schemas
-from hourscope.sources.tables import read_table, write_table
+from hourscope.sources.saved import read_saved, save_table
 
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -60,18 +61,21 @@ def validate_casual_hours(raw: DataFrame, units: DataFrame, calendar: DataFrame)
     return j.select(*cols, F.when(reason.isNotNull(), reason).alias("reject_reason"))
 
 
-def write_validated(checked: DataFrame, output_dir: str, meta: dict) -> DataFrame:
-    """Write accepted rows (by fiscal year) and the quarantine; return the accepted table.
+def write_validated(checked: DataFrame, output_dir: str) -> DataFrame:
+    """Write accepted rows and the quarantine, both by fiscal year; return the accepted rows.
 
-    The checked rows are checkpointed first so both tables come from one pass
-    over the raw files.
+    Both are partitions of one table, so the checked rows are written once and
+    neither half is ever newer than the other.
     """
-    checked = checked.checkpoint(eager=True)
-    accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    rejected = checked.where(F.col("reject_reason").isNotNull())
-    write_table(accepted, f"{output_dir}/accepted", ["fiscal_year"], meta=meta)
-    write_table(rejected, f"{output_dir}/quarantine", meta=meta)
-    return read_table(checked.sparkSession, f"{output_dir}/accepted")
+    rejected = F.col("reject_reason").isNotNull()
+    saved = save_table(checked.withColumn("rejected", rejected), output_dir, ["rejected", "fiscal_year"])
+    return saved.where(~F.col("rejected")).drop("rejected", "reject_reason")
+
+
+def read_quarantine(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    """Rejected rows of ``schema`` with the first rule they broke."""
+    columns = StructType([*schema.fields, StructField("reject_reason", StringType()), StructField("rejected", BooleanType())])
+    return read_saved(spark, output_dir, columns).where("rejected").drop("rejected")
 
 
 def read_raw(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def data_files(spark: SparkSession, source: str) -> dict[str, str]:
+    """Paths of the files at ``source`` by a name that changes with their content."""
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length").collect()
+    return {hashlib.sha1(f"{f.path}|{f.modificationTime}|{f.length}".encode()).hexdigest()[:16]: f.path for f in files}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input as Parquet with its declared schema (no inference)."""
     return spark.read.schema(schemas.INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourscope.sources.tables import current_commit, partition_key, read_table, write_table
+from hourscope.sources.saved import partition_folder, read_saved, save_table
 from hourscope.sources.workspace import checkpoint_dir
 
 
@@ -29,23 +29,20 @@ def merge_deliveries(spark: SparkSession, target: str, rows: DataFrame, delivery
     columns = rows.columns
     version = F.struct(delivery.alias("delivery"), F.col(posted).alias("posted"), F.struct(*columns).alias("row"))
     newest = rows.groupBy(key).agg(F.max(version).alias("version"))
-    found = current_commit(spark, target)
-    if found:
-        current = read_table(spark, target).select(*columns)
+    current = read_saved(spark, target, rows.schema)
+    if current is not None:
         held = current.select(key, version.alias("held"))
         newest = newest.join(held, key, "left").where(F.col("held").isNull() | (F.col("version") > F.col("held")))
     # Only postings that change anything; used for the partitions, the rows to drop and the rows to add.
     changed = newest.select("version.row.*").checkpoint()
     touched = {r[partition] for r in changed.select(partition).distinct().collect()}
+    if current is None:
+        return save_table(changed, target, [partition])
     if not touched:
-        return read_table(spark, target) if found else rows.limit(0)
-    if not found:
-        write_table(changed, target, [partition])
-        return read_table(spark, target)
+        return current
     moved = current.join(changed.select(key), key, "left_semi")
     touched |= {r[partition] for r in moved.select(partition).distinct().collect()}
     within = F.col(partition).isin([p for p in touched if p is not None])
     kept = current.where(within | F.col(partition).isNull() if None in touched else within)
     merged = kept.join(changed.select(key), key, "left_anti").unionByName(changed)
-    write_table(merged, target, [partition], replace_partitions=[partition_key({partition: p}) for p in touched])
-    return read_table(spark, target)
+    return save_table(merged, target, [partition], within=[partition_folder(**{partition: p}) for p in touched])

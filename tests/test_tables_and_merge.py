@@ -1,4 +1,4 @@
-"""Versioned tables, partition replace, posting merges and ingestion accounting."""
+"""Saved tables, partition replace, posting merges and ingestion accounting."""
 
 from __future__ import annotations
 
@@ -9,42 +9,59 @@ from pyspark.sql import functions as F
 
 from builders import hours_row
 from hourscope import schemas
-from hourscope.sources.ingest import validate_casual_hours, validate_pay_hours, write_validated
+from hourscope.plans import ingest
+from hourscope.plans.ingest import upsert_pay_hours
+from hourscope.sources.ingest import read_quarantine, validate_casual_hours, validate_pay_hours, write_validated
 from hourscope.sources.merge import merge_deliveries
-from hourscope.sources.tables import current_commit, read_table, write_table
+from hourscope.sources.saved import partition_folder, read_saved, save_table
 
 
-def test_new_version_replaces_old_for_readers(spark, scratch):
+TABLE = "id long, fiscal_year int, v string"
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_saving_again_leaves_only_the_new_rows(spark, scratch):
     path = f"{scratch}/t"
-    a = spark.createDataFrame([(1, 2024, "a"), (2, 2025, "b")], "id long, fiscal_year int, v string")
-    write_table(a, path, ["fiscal_year"], meta={"run": 1})
-    b = spark.createDataFrame([(3, 2025, "c")], "id long, fiscal_year int, v string")
-    write_table(b, path, ["fiscal_year"], meta={"run": 2})
-    assert [tuple(r) for r in read_table(spark, path).collect()] == [(3, 2025, "c")]
-    assert current_commit(spark, path)[1]["run"] == 2
-    assert read_table(spark, path).columns == ["id", "fiscal_year", "v"]
+    save_table(spark.createDataFrame([(1, 2024, "a"), (2, 2025, "b"), (5, None, "n")], TABLE), path, ["fiscal_year"])
+    saved = save_table(spark.createDataFrame([(3, 2025, "c")], TABLE), path, ["fiscal_year"])
+    assert saved.columns == ["id", "fiscal_year", "v"]
+    assert _rows(saved) == _rows(spark.read.parquet(path).select(*saved.columns)) == [(3, 2025, "c")]
+    assert save_table(spark.createDataFrame([], TABLE), path, ["fiscal_year"]).count() == 0
+
+
+def test_tables_without_partitions_are_replaced_too(spark, scratch):
+    path = f"{scratch}/one table"
+    assert read_saved(spark, path, TABLE) is None
+    assert save_table(spark.createDataFrame([], TABLE), path).count() == 0
+    for _ in range(2):
+        assert _rows(save_table(spark.createDataFrame([(1, 2024, "a"), (1, 2024, "a")], TABLE), path)) == [(1, 2024, "a")] * 2
+    assert save_table(spark.createDataFrame([], TABLE), path).count() == 0
 
 
 def test_partition_replace_keeps_other_partitions(spark, scratch):
     path = f"{scratch}/t"
-    a = spark.createDataFrame([(1, 2024, "a"), (2, 2025, "b")], "id long, fiscal_year int, v string")
-    write_table(a, path, ["fiscal_year"])
-    b = spark.createDataFrame([(9, 2025, "z")], "id long, fiscal_year int, v string")
-    write_table(b, path, ["fiscal_year"], replace_partitions=["fiscal_year=2025"])
-    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(1, 2024, "a"), (9, 2025, "z")]
-    with pytest.raises(ValueError):
-        write_table(a, path, ["fiscal_year"], replace_partitions=["fiscal_year=2025"])
-    # The refused write committed nothing.
-    assert sorted(tuple(r) for r in read_table(spark, path).collect()) == [(1, 2024, "a"), (9, 2025, "z")]
-
-
-def test_uncommitted_write_is_invisible(spark, scratch):
+    save_table(spark.createDataFrame([(1, 2024, "a"), (2, 2025, "b"), (3, 2026, "c")], TABLE), path, ["fiscal_year"])
+    folders = [partition_folder(fiscal_year=y) for y in (2025, 2026)]
+    saved = save_table(spark.createDataFrame([(9, 2025, "z")], TABLE), path, ["fiscal_year"], within=folders)
+    assert _rows(saved) == [(1, 2024, "a"), (9, 2025, "z")]
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, scratch):
     path = f"{scratch}/t"
-    a = spark.createDataFrame([(1, 2024, "a")], "id long, fiscal_year int, v string")
-    write_table(a, path, ["fiscal_year"])
-    # A stopped writer leaves data without a commit record; readers ignore it.
-    a.write.parquet(f"{path}/version=29990101000000000000-deadbeef")
-    assert read_table(spark, path).count() == 1
+    rows = spark.createDataFrame([(1, 2024, "a"), (2, 2025, "b")], TABLE)
+    save_table(rows, path, ["fiscal_year"])
+    broken = rows.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        save_table(broken, path, ["fiscal_year"])
+    assert _rows(read_saved(spark, path, TABLE)) == _rows(rows)
+
+
+def test_a_read_error_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Exception, match="nosuchstore"):
+        read_saved(spark, "nosuchstore://bucket/t", TABLE)
 
 
 def _feed(spark, rows):
@@ -98,9 +115,23 @@ def test_merge_takes_the_rest_of_a_day_older_days_and_same_day_corrections(spark
     for rows in ([morning], [evening, tuple(corrected)], [older], [morning]):
         merged = merge_deliveries(spark, target, _feed(spark, rows), F.to_date("posted_at"))
     assert sorted(tuple(r) for r in merged.collect()) == sorted([tuple(corrected), evening, older])
-    before = current_commit(spark, target)
-    merge_deliveries(spark, target, _feed(spark, [older, evening]), F.to_date("posted_at"))
-    assert current_commit(spark, target) == before
+    before = merged.inputFiles()
+    again = merge_deliveries(spark, target, _feed(spark, [older, evening]), F.to_date("posted_at"))
+    assert again.inputFiles() == before
+
+
+def test_upsert_reads_only_files_it_has_not_merged(spark, scratch, monkeypatch):
+    feed = f"{scratch}/data/pay_hours.parquet"
+    first, second = hours_row(101, 8), hours_row(101, 4)
+    _feed(spark, [first]).coalesce(1).write.parquet(feed)
+    assert [tuple(r) for r in upsert_pay_hours(spark, f"{scratch}/data", output_dir=f"{scratch}/out").collect()] == [first]
+    _feed(spark, [second]).coalesce(1).write.mode("append").parquet(feed)
+    read = []
+    monkeypatch.setattr(ingest, "merge_deliveries", lambda s, t, rows, by: read.append(rows.count()) or merge_deliveries(s, t, rows, by))
+    for _ in range(2):
+        merged = upsert_pay_hours(spark, f"{scratch}/data", output_dir=f"{scratch}/out")
+        assert sorted(tuple(r) for r in merged.collect()) == sorted([first, second])
+    assert read == [1]
 
 
 def test_ingest_accounts_for_every_distinct_row(spark, scratch, data_root):
@@ -121,9 +152,10 @@ def test_ingest_accounts_for_every_distinct_row(spark, scratch, data_root):
     reasons = {r.posting_id: r.reject_reason for r in checked.collect()}
     assert reasons == {good[0]: None, 900001: "missing_period", 900002: "unknown_period", 900003: "bad_hour_code",
                        900004: "missing_cost_center", 900005: "missing_site"}
-    accepted = write_validated(checked, f"{scratch}/pay", {})
-    quarantine = read_table(spark, f"{scratch}/pay/quarantine")
-    assert accepted.count() + quarantine.count() == raw.distinct().count()
+    accepted = write_validated(checked, f"{scratch}/pay")
+    quarantine = read_quarantine(spark, f"{scratch}/pay", schemas.PAY_HOURS)
+    assert [tuple(r) for r in accepted.collect()] == [good]
+    assert {r.posting_id: r.reject_reason for r in quarantine.collect()} == {i: r for i, r in reasons.items() if r}
 
 
 def test_casual_ingest_rejects_orphans(spark, data_root):
