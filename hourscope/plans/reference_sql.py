@@ -795,3 +795,95 @@ SELECT d.period_label, d.period_end, o.fiscal_year, o.fiscal_period, o.manager,
        {_ratio('o.overtime_hours', 'o.productive_hours')} AS overtime_rate
 FROM ot_owned o JOIN periods d ON d.fiscal_year = o.fiscal_year AND d.fiscal_period = o.fiscal_period
 GROUP BY d.period_label, d.period_end, o.fiscal_year, o.fiscal_period, o.manager""")
+
+
+FINAL_HOURS_ESTIMATE = "WITH " + _PERIODS.format(cutoff=CUTOFF) + """,
+known AS (
+    SELECT DISTINCT h.posting_id, h.fiscal_year, h.fiscal_period, h.hour_code, h.actual_hours, h.posted_at
+    FROM pay_hours h JOIN cost_centers c ON h.cost_center = c.cost_center
+    JOIN units u ON u.cost_center_id = c.cost_center_id AND u.site = h.site JOIN org_programs o ON o.unit_id = u.unit_id
+    WHERE o.entity = 'Main Hospital' AND o.entity_program IN ('Acute Care', 'Community Care')
+      AND h.fiscal_year >= 2015 AND h.posted_at < TIMESTAMP '2027-01-08'
+),
+classes AS (SELECT UNNEST(['productive', 'overtime', 'sick']) AS hour_class),
+grid AS (SELECT *, DATE '2027-01-08' - period_end AS days FROM periods CROSS JOIN classes),
+lines AS (
+    SELECT g.fiscal_year, g.fiscal_period, g.hour_class, g.days, g.period_end, k.actual_hours, k.posted_at
+    FROM grid g JOIN known k USING (fiscal_year, fiscal_period)
+    WHERE CASE g.hour_class WHEN 'productive' THEN k.hour_code <= 199 WHEN 'overtime' THEN k.hour_code = 104 ELSE k.hour_code = 206 END
+),
+settled AS (SELECT * FROM lines WHERE days >= 420),
+shares AS (
+    SELECT g.fiscal_year, g.fiscal_period, g.hour_class,
+           CASE WHEN g.days >= 420 THEN 1.0 ELSE (
+               SELECT CAST(SUM(s.actual_hours) FILTER (s.posted_at < s.period_end + CAST(g.days AS INTEGER)) AS DOUBLE)
+                      / NULLIF(CAST(SUM(s.actual_hours) AS DOUBLE), 0)
+               FROM settled s WHERE s.hour_class = g.hour_class) END AS completeness
+    FROM grid g
+),
+posted AS (SELECT fiscal_year, fiscal_period, hour_class, CAST(SUM(actual_hours) AS DOUBLE) AS posted_hours FROM lines GROUP BY ALL)
+SELECT fiscal_year, fiscal_period, hour_class, posted_hours, completeness,
+       posted_hours / NULLIF(completeness, 0) AS estimated_hours
+FROM shares LEFT JOIN posted USING (fiscal_year, fiscal_period, hour_class)"""
+
+
+def _step(report: str, step: int, name: str, rows: str, productive: str, measure: str) -> str:
+    return f"""
+    SELECT '{report}' AS report, fiscal_year, {step} AS step, '{name}' AS step_name,
+           CAST(SUM({productive}) AS DOUBLE) AS productive, CAST(SUM({measure}) AS DOUBLE) AS measure
+    FROM {rows} GROUP BY fiscal_year"""
+
+
+def _reconciliation_steps() -> str:
+    steps = []
+    for report, code, short in (("overtime", 104, "ot"), ("sick", 206, "st")):
+        productive, measure = (f"CASE WHEN hour_code {test} THEN actual_hours END" for test in ("<= 199", f"= {code}"))
+        raw = [("payroll", "postings"), ("delivered", "pay_hours"), ("resolved", "resolved"), ("scoped", "scoped")]
+        steps += [_step(report, i, name, rows, productive, measure) for i, (name, rows) in enumerate(raw, 1)]
+        done = [("detail", f"{short}_detail"), ("kept", f"{short}_kept"), ("reported", f"(SELECT * FROM {short}_rollup WHERE level = 'TOP')")]
+        steps += [_step(report, i, name, rows, "productive_hours", f"{report}_hours") for i, (name, rows) in enumerate(done, 5)]
+    return "\n    UNION ALL".join(steps)
+
+
+REPORT_RECONCILIATION = _both_rollups() + f""",
+postings AS (SELECT DISTINCT * FROM pay_hours),
+resolved AS (
+    SELECT h.* FROM pay_hours h JOIN cost_centers c ON h.cost_center = c.cost_center
+    JOIN units u ON u.cost_center_id = c.cost_center_id AND u.site = h.site JOIN org_programs o ON o.unit_id = u.unit_id
+),
+ot_kept AS (SELECT * FROM ot_detail WHERE {_KEPT}),
+st_kept AS (SELECT * FROM st_detail WHERE {_KEPT}),
+steps AS ({_reconciliation_steps()}
+),
+names AS (SELECT DISTINCT report, step, step_name FROM steps),
+years AS (SELECT DISTINCT fiscal_year FROM pay_hours WHERE fiscal_year >= 2015),
+filled AS (
+    SELECT n.report, y.fiscal_year, n.step, n.step_name, COALESCE(s.productive, 0) AS p, COALESCE(s.measure, 0) AS m
+    FROM names n CROSS JOIN years y
+    LEFT JOIN steps s ON s.report = n.report AND s.step = n.step AND s.fiscal_year = y.fiscal_year
+)
+SELECT report, fiscal_year, step, step_name,
+       ROUND(p, 2) AS productive_hours, ROUND(p - LAG(p) OVER w, 2) AS productive_change,
+       ROUND(m, 2) AS measure_hours, ROUND(m - LAG(m) OVER w, 2) AS measure_change
+FROM filled WINDOW w AS (PARTITION BY report, fiscal_year ORDER BY step)"""
+
+_TEXT_COLUMNS = {
+    "pay_hours": ("cost_center", "site"), "casual_hours": ("cost_center", "site"), "cost_centers": ("cost_center",),
+    "units": ("site",), "org_programs": ("entity", "entity_program", "program", "sub_program", "site"),
+    "owner_map": ("cost_center", "site", "director", "manager"),
+}
+
+CONFORM_TEXT_KEYS = "WITH found AS (" + " UNION ALL ".join(
+    f"SELECT '{column}' AS field, {column} AS value FROM {table} WHERE {column} IS NOT NULL"
+    for table, columns in _TEXT_COLUMNS.items() for column in columns
+) + """),
+spellings AS (
+    SELECT field, RTRIM(value, ' ') AS spelling, COUNT(*) AS uses FROM found GROUP BY ALL
+),
+best AS (
+    SELECT field, LOWER(spelling) AS same, spelling AS new_value FROM spellings
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY field, LOWER(spelling) ORDER BY uses DESC, spelling DESC) = 1
+)
+SELECT f.field, f.value, b.new_value, COUNT(*) AS rows
+FROM found f JOIN best b ON b.field = f.field AND b.same = LOWER(RTRIM(f.value, ' '))
+WHERE f.value <> b.new_value GROUP BY ALL"""
