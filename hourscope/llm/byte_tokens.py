@@ -18,7 +18,7 @@ import functools
 import heapq
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,10 +30,10 @@ from hourscope.llm.perfect_hash import PerfectHash
 from hourscope.session import ship_library
 
 #: Characters handled together.
-BLOCK = 1_000_000
+BLOCK = 250_000
 
 #: Merged pieces that a worker remembers, about 200 bytes each, and the longest of them in bytes.
-REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
 
 LETTER, NUMBER, SIGN, SPACE, SEAM = range(5)
 
@@ -211,7 +211,7 @@ class ByteTokens:
         cuts = np.append(0, np.cumsum(counts))[last_piece].tolist()
         return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text; long texts are cut where a word ends, which changes no piece."""
         block, finishes, size, ready = [], [], 0, []
         for text in texts:
@@ -252,6 +252,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def in_parts(values: Iterable[bytes]) -> Iterator[pd.Series]:
+    """Series of a few MB at most, or of one value, so that a batch's results don't wait for each other in memory."""
+    part, size = [], 0
+    for value in values:
+        part.append(value)
+        size += len(value)
+        if size >= 4 * BLOCK:
+            yield pd.Series(part, dtype=object)
+            part, size = [], 0
+    if part:
+        yield pd.Series(part, dtype=object)
+
+
 class RankedTokenizer:
     """Column functions for one file of ranks, read by the caller's process and broadcast (a few MB)."""
 
@@ -266,7 +279,7 @@ class RankedTokenizer:
         @F.pandas_udf("binary")
         def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series(list(shared.value.encode([t or "" for t in texts])), dtype=object)
+                yield from in_parts(shared.value.encode(t or "" for t in texts))
 
         return encode_texts(text)
 
@@ -277,6 +290,6 @@ class RankedTokenizer:
         @F.pandas_udf("binary")
         def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for packed in batches:
-                yield pd.Series([shared.value.decode(p or b"") for p in packed], dtype=object)
+                yield from in_parts(shared.value.decode(p or b"") for p in packed)
 
         return decode_ids(ids)
