@@ -4,13 +4,16 @@ Every block of text gives points for its length and its commas to the elements
 around it: all to the nearest, half to the next, then ever less.  An element's
 points are discounted by the share of its text that lies in links.  The element
 with the most points holds the article; siblings that score well or read like
-prose belong to it too.  Menus, forms, adverts, comments and the like are left
-out before scoring, by tag, role or class.
+prose belong to it too.  Adverts, comments and the like are left out before
+scoring, by tag, role or class.  So are forms and what a name calls a menu, a
+sidebar or a header, unless nearly all of the page's prose is in there: then it
+is a wrapper of the whole page, whatever its name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +25,7 @@ from hourscope.session import ship_library
 
 #: Elements that never hold article text.
 SKIPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas nav aside footer form button select textarea "
+    "head title script style noscript template iframe object svg canvas nav aside footer button select textarea "
     "input dialog menu audio video".split()
 )
 #: Elements without an end tag.
@@ -40,33 +43,37 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Start tags that end an open paragraph or an open element of their own kind.
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
-#: Words in class and id names that mark what surrounds an article.
-AROUND = re.compile(
+#: Words in class and id names that mark what never belongs to an article.
+BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|disqus|respon[ds]\w*|replies|cookies?|consent|"
-    r"notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|sidebar|side|widget|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|pagination|pager|footer|header|masthead|related|recommended|share|sharing|social|toolbar|login|"
-    r"search)(?:$|[\s_-])",
+    r"notice|gdpr|popup|modal|overlay|newsletter|subscribe|signup|related|recommended|share|sharing|social)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that name a part of the page's layout, which may be a wrapper of the article too.
+LAYOUT = re.compile(
+    r"(?:^|[\s_-])(?:sidebar|side|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|header|masthead|"
+    r"toolbar|login|search)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+#: Names that only tell whether there is such a part, and an article's own header.
+NO_PART = re.compile(r"(?:^|(?<=\s))(?:(?:has|no|with|without)[_-]\S+|(?:entry|post|article|story)[_-]header)(?=\s|$)", re.IGNORECASE)
+#: A part of the layout that holds this share of the page's prose is a wrapper.
+WRAPPER = 0.9
+#: Characters of a paragraph that counts as prose.
+PROSE = 80
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "skipped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "depth", "skipped", "layout", "points", "chars", "linked", "prose", "branch")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, layout: bool = False):
+        self.tag, self.parent, self.skipped, self.layout = tag, parent, skipped, layout
         self.depth = parent.depth + 1 if parent else 0
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.points, self.chars, self.linked, self.prose, self.branch = 0.0, 0, 0, 0, None
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
-    def within(self, other: Element) -> bool:
-        node = self
-        while node.depth > other.depth:
-            node = node.parent
-        return node is other
-
 
 class PageBlocks(HTMLParser):
     """Collects (element, text, linked characters) for each block, in page order."""
@@ -74,6 +81,8 @@ class PageBlocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None, False)
+        self.elements = [self.at]
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[Element, str, int]] = []
         self.parts: list[str] = []
         self.in_links = 0
@@ -93,15 +102,17 @@ class PageBlocks(HTMLParser):
 
     def leave(self, tags: frozenset[str], stop: frozenset[str]) -> None:
         """Close the nearest open element of ``tags``, unless one of ``stop`` lies between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node.parent and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in stop:
                 return
             node = node.parent
-        if node.parent:
-            while self.at is not node.parent:
-                self.links -= self.at.tag == "a"
-                self.at = self.at.parent
+        while self.at is not node.parent:
+            self.links -= self.at.tag == "a"
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_ONLY:
@@ -116,22 +127,19 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         named = dict(attrs)
-        around = tag not in ("html", "body", "article", "main") and (
-            (named.get("role") or "").lower() in ROLES
-            or "hidden" in named
-            or bool(AROUND.search(f"{named.get('class') or ''} {named.get('id') or ''}"))
-        )
+        skipped, layout = tag in SKIPPED or "hidden" in named, tag == "form"
+        if tag not in ("html", "body", "article", "main"):
+            names = NO_PART.sub("", f"{named.get('class') or ''} {named.get('id') or ''}")
+            role = (named.get("role") or "").lower()
+            skipped = skipped or bool(BESIDE.search(names)) or role in ROLES and role != "form"
+            layout = layout or bool(LAYOUT.search(names)) or role == "form"
         # A page header is left out, an article's own header holds its title.
-        header = tag == "header" and not self.inside("article", "main")
-        self.at = Element(tag, self.at, self.at.skipped or tag in SKIPPED or around or header)
+        layout = layout or tag == "header" and not (self.open["article"] or self.open["main"])
+        self.at = Element(tag, self.at, self.at.skipped or skipped, layout)
+        self.elements.append(self.at)
+        self.open[tag] += 1
         self.links += tag == "a"
 
-    def inside(self, *tags: str) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
-
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -145,48 +153,64 @@ class PageBlocks(HTMLParser):
                 self.in_links += len(data)
 
 
+def _without_layout(page: PageBlocks) -> list[tuple[Element, str, int]]:
+    """The blocks outside menus, sidebars, forms and the like."""
+    for element, text, linked in page.blocks:
+        if element.tag == "p" and len(text) > PROSE:
+            element.prose += len(text) - linked
+    for element in reversed(page.elements[1:]):
+        element.parent.prose += element.prose
+    enough = max(WRAPPER * page.elements[0].prose, 1)
+    for element in page.elements[1:]:
+        element.skipped = element.skipped or element.parent.skipped or element.layout and element.prose < enough
+    return [block for block in page.blocks if not block[0].skipped]
+
+
 def main_text(html: str) -> str:
     """Blocks of the article joined by line feeds; empty when the page has no text of its own."""
     page = PageBlocks()
     page.feed(html)
     page.close()
     page.end_block()
-    scored: dict[int, Element] = {}
-    for element, text, linked in page.blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
-        node, share = element.parent if element.tag in TEXT_BLOCKS else element, 1.0
-        while node:
-            node.points += points * share
-            node.chars += len(text)
-            node.linked += linked
-            scored[id(node)] = node
-            node, share = node.parent, share / 2
-    if not scored:
+    blocks = _without_layout(page)
+    if not blocks:
         return ""
-    best = max(scored.values(), key=lambda e: (e.score(), e.depth))
+    for element, text, linked in blocks:
+        node = element.parent if element.tag in TEXT_BLOCKS else element
+        node.points += 1 + text.count(",") + min(len(text) / 100, 3)
+        node.chars += len(text)
+        node.linked += linked
+    # Elements are listed before those within them, so each passes on what it has gathered.
+    for element in reversed(page.elements[1:]):
+        element.parent.points += element.points / 2
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
+    best = max((e for e in page.elements if e.chars), key=lambda e: (e.score(), e.depth))
     # An element that says it is the article outranks the part of it that scored best.
     node = best
     while node:
         best = node if node.tag in ("article", "main") else best
         node = node.parent
+    # The branch of an element is what it lies in beside the best one.
+    for element in page.elements:
+        if element.depth >= best.depth:
+            element.branch = element if element.depth == best.depth else element.parent.branch
     wanted = best.score() / 5
     lines = []
-    for element, text, linked in page.blocks:
-        if element.within(best) or best.parent and element.within(best.parent) and _belongs(element, text, linked, best, wanted):
+    for element, text, linked in blocks:
+        branch = element.branch
+        if branch is best or branch and branch.parent is best.parent and _belongs(element, branch, text, linked, best, wanted):
             lines.append(text)
     return "\n".join(lines)
 
 
-def _belongs(element: Element, text: str, linked: int, best: Element, wanted: float) -> bool:
-    """Whether a block beside the best element is part of the article."""
-    node = element
-    while node.depth > best.depth:
-        node = node.parent
-    if node.tag in HEADINGS:
+def _belongs(element: Element, branch: Element, text: str, linked: int, best: Element, wanted: float) -> bool:
+    """Whether a block in a branch beside the best element is part of the article."""
+    if branch.tag in HEADINGS or element.tag == "h1":
         return linked < len(text) / 2
-    if node.tag == "p":
+    if branch.tag == "p":
         return linked < len(text) / 4 and (len(text) > 80 or text[-1] in ".!?")
-    return node.depth == best.depth and node.tag == best.tag and node.score() > wanted
+    return branch.tag == best.tag and branch.score() > wanted
 
 
 def extract_main_text(spark: SparkSession, html: Column) -> Column:
