@@ -25,14 +25,19 @@ from hourscope.sources.workspace import job_dir
 log = logging.getLogger(__name__)
 
 
-def distinct_postings(pay_hours: DataFrame) -> DataFrame:
-    """One row per posting_id (re-sent copies are identical, so any copy will do)."""
-    return pay_hours.dropDuplicates(["posting_id"])
+def distinct_postings(pay_hours: DataFrame, *columns: str) -> DataFrame:
+    """One row per posting_id with some of its columns.
+
+    Re-sent copies are identical, so distinct rows are distinct postings.
+    Only the named columns are read and shuffled, and they are hashed rather
+    than sorted.
+    """
+    return pay_hours.select("posting_id", *columns).distinct()
 
 
 def pay_run_totals(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hours carried by each pay run per site and hour class."""
-    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours)
+    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours, "pay_date", "site", "hour_code", "cost_center", "actual_hours")
     return ph.groupBy("pay_date", "site", hour_class_productive(cfg).alias("hour_class")).agg(
         F.count(F.lit(1)).alias("postings"),
         cents_to_hours(F.sum(to_cents("actual_hours"))).alias("actual_hours"),
@@ -171,8 +176,7 @@ def _period_ends(calendar: DataFrame) -> DataFrame:
 def posting_lag_profile(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Postings and hours per period by how many days after period end they were posted."""
     inputs = read_inputs(spark, data_dir)
-    ph = distinct_postings(inputs.pay_hours).select("posting_id", "fiscal_year", "fiscal_period", "posted_at",
-                                                    "actual_hours")
+    ph = distinct_postings(inputs.pay_hours, "fiscal_year", "fiscal_period", "posted_at", "actual_hours")
     j = ph.join(F.broadcast(_period_ends(inputs.fiscal_calendar)), ["fiscal_year", "fiscal_period"], "inner")
     lag = F.datediff(F.to_date("posted_at"), F.col("period_end"))
     return j.groupBy("fiscal_year", "fiscal_period", _band(lag).alias("band")).agg(
@@ -198,7 +202,7 @@ def code_text_audit(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFA
 
 def reversal_summary(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reversal postings (negative actual hours) per cost center and fiscal year."""
-    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours)
+    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours, "cost_center", "fiscal_year", "actual_hours")
     a = F.col("actual_hours")
     g = ph.groupBy("cost_center", "fiscal_year").agg(
         F.count_if(a < 0).alias("reversals"),
@@ -301,7 +305,7 @@ HOUR_COLUMNS = ("regular", "overtime", "other_productive", "sick", "vacation", "
 
 def hours_by_code_wide(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per cost center, site and period with hours spread by hour class."""
-    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours)
+    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours, *H.CELL_KEYS, "hour_code", "actual_hours")
     code = F.col("hour_code")
     classes = {
         "regular": code == 101,
@@ -324,8 +328,8 @@ def hours_by_code_wide(spark: SparkSession, data_dir: str, cfg: ReportConfig = D
 def budget_fit_by_cost_center(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT_CONFIG,
                               min_pairs: int = 3) -> DataFrame:
     """Least-squares line of actual on budget productive hours per cost center."""
-    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours).where(
-        F.col("hour_code") <= cfg.productive_max_code)
+    productive = read_inputs(spark, data_dir).pay_hours.where(F.col("hour_code") <= cfg.productive_max_code)
+    ph = distinct_postings(productive, "cost_center", "fiscal_year", "fiscal_period", "actual_hours", "budget_hours")
     per = ph.groupBy("cost_center", "fiscal_year", "fiscal_period").agg(
         cents_to_hours(F.sum(to_cents("actual_hours"))).alias("y"), cents_to_hours(F.sum(to_cents("budget_hours"))).alias("x"))
     per = per.where(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -349,10 +353,10 @@ def audit_sample(spark: SparkSession, data_dir: str, cfg: ReportConfig = DEFAULT
     the same seed gives the same sample however the data is partitioned, and
     every stratum (site, hour class) is sampled independently at the same rate.
     """
-    ph = distinct_postings(read_inputs(spark, data_dir).pay_hours)
     modulus = 2_147_483_647
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("posting_id")), F.lit(modulus)) / F.lit(float(modulus))
-    return ph.where(u < fraction).select(
+    chosen = read_inputs(spark, data_dir).pay_hours.where(u < fraction)
+    return distinct_postings(chosen, "site", "hour_code", "cost_center", "fiscal_year", "fiscal_period", "actual_hours").select(
         "posting_id", "site", hour_class_productive(cfg).alias("hour_class"), "cost_center", "fiscal_year",
         "fiscal_period", "hour_code", "actual_hours")
 
