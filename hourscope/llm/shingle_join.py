@@ -24,6 +24,7 @@ that in common, while copies changed in different places don't.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -42,14 +43,18 @@ from hourscope.sources.workspace import checkpoint_dir
 FREQUENT = 64
 #: ... but at most so many are told apart and broadcast, 8 bytes each.
 MOST_FREQUENT = 1_000_000
+#: Results that a Python worker holds at a time.
+ROWS = 500
 
 
 def set_column(text: Column, words: int) -> Column:
     """The sorted distinct hashes of a text's shingles."""
 
     @F.pandas_udf("array<bigint>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words) for t in texts], dtype=object)
+    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                yield pd.Series([shingle_set(t, words) for t in texts[at : at + ROWS]], dtype=object)
 
     return hashes(text)
 
@@ -84,13 +89,16 @@ def described(text: Column, words: int, percent: int) -> Column:
     """Struct of the number of shingles, two hashes that tell sets apart, the parities and the first shingles."""
 
     @F.pandas_udf("n int, h1 bigint, h2 bigint, parity binary, shingles array<bigint>")
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            own = shingle_set(text, words)
-            sums = [int(mixed(own.view(np.uint64) + np.uint64(i)).sum().view(np.int64)) for i in (1, 2)]
-            rows.append((len(own), *sums, parities(own), own[: prefix_length(len(own), percent) * 3 // 2 + 4]))
-        return pd.DataFrame(rows, columns=["n", "h1", "h2", "parity", "shingles"])
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                rows = []
+                for text in texts[at : at + ROWS]:
+                    own = shingle_set(text, words)
+                    sums = [int(mixed(own.view(np.uint64) + np.uint64(i)).sum().view(np.int64)) for i in (1, 2)]
+                    first = own[: prefix_length(len(own), percent) * 3 // 2 + 4].copy()
+                    rows.append((len(own), *sums, parities(own), first))
+                yield pd.DataFrame(rows, columns=["n", "h1", "h2", "parity", "shingles"])
 
     return describe(text)
 
@@ -223,7 +231,7 @@ def _pairs_under_keys(keyed: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, list[int], list[int]]:
+def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, np.ndarray, np.ndarray]:
     """Whether two sets are similar, and the shingles that only one of them has, in two parts.
 
     Take two similar sets that are not both similar to ``hub``, with the
@@ -237,8 +245,8 @@ def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, l
     linked = 100 * (len(own) - len(added)) >= percent * (len(hub) + len(added))
     shared = (apart * (100 + percent) - (100 - percent) * (len(added) - len(removed))) // (2 * (100 + percent))
     # What a copy adds is rarer than what it lacks, so it comes first.
-    every = np.concatenate((added, removed)).tolist()
-    return linked, every[: apart - shared], [] if linked else every[apart - shared :]
+    every = np.concatenate((added, removed))
+    return linked, every[: apart - shared], every[:0] if linked else every[apart - shared :]
 
 
 def _smallest(keyed: DataFrame) -> DataFrame:
@@ -260,9 +268,11 @@ def _differences_from_hubs(keyed: DataFrame, hubs: DataFrame, texts: DataFrame,
     """Rows (hub, id, n, root, linked, first, second): each set's differences from the hubs of its keys."""
 
     @F.pandas_udf("linked boolean, first array<bigint>, second array<bigint>")
-    def differ(hubs: pd.Series, sets: pd.Series) -> pd.DataFrame:
-        found = [differences(h, s, percent) for h, s in zip(hubs, sets, strict=True)]
-        return pd.DataFrame(found, columns=["linked", "first", "second"])
+    def differ(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for hubs, sets in batches:
+            for at in range(0, len(hubs), ROWS):
+                pairs = zip(hubs[at : at + ROWS], sets[at : at + ROWS], strict=True)
+                yield pd.DataFrame([differences(h, s, percent) for h, s in pairs], columns=["linked", "first", "second"])
 
     members = keyed.join(hubs, "key").filter("id != hub").select("hub", "id", "n", "root").distinct().checkpoint()
     ids = members.select("id").union(members.select("hub")).distinct().checkpoint()
