@@ -150,13 +150,18 @@ def _add_keys(nodes: DataFrame, texts: DataFrame, frequent: np.ndarray, words: i
     shared = nodes.sparkSession.sparkContext.broadcast(frequent)
 
     @F.pandas_udf("array<bigint>")
-    def from_first(sizes: pd.Series, shingles: pd.Series) -> pd.Series:
-        return pd.Series([index_keys(s, n, shared.value, percent) for n, s in zip(sizes, shingles, strict=True)], dtype=object)
+    def from_first(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for sizes, shingles in batches:
+            for at in range(0, len(sizes), ROWS):
+                sets = zip(sizes[at : at + ROWS], shingles[at : at + ROWS], strict=True)
+                yield pd.Series([index_keys(s, n, shared.value, percent) for n, s in sets], dtype=object)
 
     @F.pandas_udf("array<bigint>")
-    def from_text(texts: pd.Series) -> pd.Series:
-        sets = [shingle_set(t, words) for t in texts]
-        return pd.Series([index_keys(s, len(s), shared.value, percent) for s in sets], dtype=object)
+    def from_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for at in range(0, len(texts), ROWS):
+                sets = (shingle_set(t, words) for t in texts[at : at + ROWS])
+                yield pd.Series([index_keys(s, len(s), shared.value, percent) for s in sets], dtype=object)
 
     first = nodes.select("id", "n", from_first("n", "shingles").alias("keys")).checkpoint()
     deep = first.filter("keys is null").select("id", "n").checkpoint()
