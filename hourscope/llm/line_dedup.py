@@ -1,66 +1,51 @@
 """Remove lines that nearly repeat an earlier line of any document.
 
-Two lines are near when few insertions, deletions or replacements of one
-character turn one into the other: one for every ``SHARE`` characters of the
-shorter line, and at least ``edits``.
-
-An edit changes only the short substrings that it touches, so of enough
-substrings that don't overlap some stay whole.  All lines rank their substrings
-in the same order, rare ones first, and are indexed by the first that hold
-enough of them.  Of two near lines, the one whose substrings end earlier in that
-order keeps some of them, and the other is indexed by these as well.  Pairs that
-meet in enough places are compared by a bit-parallel edit distance that follows
-only the diagonals within reach.
-
-A line goes if any earlier line is near, so lines under a crowded key are first
-compared with the earliest of them; only those it doesn't settle are compared
-with the others.  Equal lines count as one throughout.
+Two lines are near when few words have to be inserted, deleted or replaced to
+turn one into the other: at most ``edits``, and at most one for every ``SHARE``
+words of the shorter line.
+
+The shorter line, of two that may differ by n edits, is cut into n + 1 segments
+of words; n edits leave one of them whole.  Each line is indexed by its segments
+together with its length, and probes the index for every length within reach,
+with the runs of words at the few places to which edits before and behind can
+have moved a segment.  Pairs that meet are compared by a bit-parallel edit
+distance that follows only the diagonals within reach.
+
+A line goes if any earlier line is near.  Under a segment of many lines all are
+first compared with the earliest of them; only those it doesn't settle are
+compared with the others.  Equal lines count as one throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from hourscope.llm.picking import pick
+from hourscope.llm.picking import BROADCAST_IDS, pick
 from hourscope.session import ship_library
 from hourscope.sources.workspace import checkpoint_dir
 
 EDITS = 2
-#: Characters of a line for each edit it may differ by.
-SHARE = 20
-#: Shorter lines go only as exact repeats.
-LEAST_CHARS = 30
-#: Characters of the substrings that lines are indexed by.
-GRAM = 10
-#: Substrings, apart from each other, that two near lines share if they are long enough.
-SHARED = 3
-#: Above this many lines under a key, the earliest is compared first.
+#: Words of the shorter line for each edit.
+SHARE = 5
+#: Above this many lines with the same segment, the earliest is compared first.
 CROWD = 32
-#: Lines whose substrings tell which are rare, and the characters read of each.
-SAMPLED_LINES, SAMPLED_CHARS = 20_000, 1000
-#: Characters whose substrings are hashed together.
-CHUNK = 1_000_000
+#: Keys that a Python worker returns at a time.
+KEYS_AT_ONCE = 200_000
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
-MIX = np.uint64(0xD6E8FEB86659FD93)
-#: Counters of sampled substrings; a rank has four bits for the count and twelve of the hash.
-COUNTERS = 1 << 22
-LAST_RANK = (1 << 16) - 1
 
+def edits_allowed(words: int, edits: int) -> int:
+    """Edits by which a line of ``words`` words may differ from one at least as long."""
+    return min(edits, words // SHARE)
 
-def edits_allowed(chars: int | np.ndarray, edits: int) -> np.ndarray:
-    """Edits by which a line of ``chars`` characters may differ from a longer one."""
-    return np.maximum(edits, chars // SHARE)
 
-
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance of two strings is at most ``edits``."""
+def within_edits(a: Sequence, b: Sequence, edits: int) -> bool:
+    """Whether the edit distance of two strings, or two lists of words, is at most ``edits``."""
     if len(a) < len(b):
         a, b = b, a
     if len(a) - len(b) > edits:
@@ -99,196 +84,130 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def _hashes(codes: np.ndarray) -> np.ndarray:
-    """Hashes of the substrings that begin at each place of the first axis."""
-    places = len(codes) - GRAM + 1
-    found = np.zeros((places, *codes.shape[1:]), np.uint64)
-    for i in range(GRAM):
-        found *= BASE
-        found += codes[i : i + places]
-    found ^= found >> np.uint64(32)
-    found *= MIX
-    found ^= found >> np.uint64(32)
-    return found
-
-
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
+def segments(words: int, count: int) -> list[tuple[int, int]]:
+    """(start, length) of ``count`` segments of almost equal length."""
+    bounds = [words * i // count for i in range(count + 1)]
+    return [(start, end - start) for start, end in zip(bounds, bounds[1:])]
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(COUNTERS - 1)).view(np.int64)
 
+def _key(words: list[str], start: int, length: int, whole: int, segment: int) -> int:
+    return xxh64_intdigest(" ".join(words[start : start + length]), whole * 64 + segment)
 
-def commonness(lines: list[str]) -> np.ndarray:
-    """For each counter, how often its substrings occur in some lines, from 0 to 15 in powers of two."""
-    text = "\n".join(lines)
-    found = _hashes(_codes(text).astype(np.uint64)) if len(text) >= GRAM else np.zeros(0, np.uint64)
-    return np.minimum(15, np.ceil(np.log2(np.bincount(_counter(found), minlength=COUNTERS) + 1))).astype(np.uint8)
 
+def index_keys(words: list[str], edits: int) -> list[int]:
+    """Keys of a line's own segments; none if it may not differ from a longer line."""
+    allowed = edits_allowed(len(words), edits)
+    if not allowed:
+        return []
+    return [_key(words, start, length, len(words), i) for i, (start, length) in enumerate(segments(len(words), allowed + 1))]
 
-def _alike_long(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """Numbers of lines in blocks of similar length and about ``CHUNK`` characters."""
-    order = np.argsort(lengths, kind="stable")
-    start = 0
-    while start < len(order):
-        end = min(len(order), start + max(1, CHUNK // int(lengths[order[start]])))
-        while end - start > 1 and (end - start) * int(lengths[order[end - 1]]) > 2 * CHUNK:
-            end = start + (end - start) // 2
-        yield order[start:end]
-        start = end
 
+def probe_keys(words: list[str], edits: int) -> list[int]:
+    """Keys under which near lines of the same length or shorter are indexed, at least one for each."""
+    found = []
+    for whole in range(max(0, len(words) - edits), len(words) + 1):
+        allowed, longer = edits_allowed(whole, edits), len(words) - whole
+        if not allowed or longer > allowed:
+            continue
+        for i, (start, length) in enumerate(segments(whole, allowed + 1)):
+            # Of the edits, i fall before the first whole segment, and the others behind it.
+            behind = allowed - i
+            first = max(0, start - i, start + longer - behind)
+            last = min(len(words) - length, start + i, start + longer + behind)
+            found += [_key(words, place, length, whole, i) for place in range(first, last + 1)]
+    return found
 
-def line_keys(lines: list[str], edits: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(line number, key, place) of the substrings that some lines are indexed by.
 
-    Lines need room for ``edits`` + 1 substrings.
-    """
-    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    number, keys, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for block in _alike_long(lengths):
-        own = lengths[block]
-        codes = np.zeros((len(block), int(own[-1])), np.uint32)
-        codes[np.arange(own[-1]) < own[:, None]] = _codes("".join([lines[i] for i in block]))
-        found = _hashes(np.ascontiguousarray(codes.T).astype(np.uint64))
-        rank = (common[_counter(found)].astype(np.int32) << 12) | (found >> np.uint64(52)).astype(np.int32)
-        rank[np.arange(len(found))[:, None] > own - GRAM] = LAST_RANK + 1
-        needed = np.minimum(edits_allowed(own, edits) + SHARED, own // GRAM)
-        # The lowest rank up to which enough substrings lie apart.
-        low, high = np.full(len(block), -1), np.full(len(block), LAST_RANK)
-        for _ in range(12):
-            middle = (low + high) // 2
-            chosen = rank <= middle
-            free, apart = np.zeros(len(block), np.int64), np.zeros(len(block), np.int64)
-            for place, here in enumerate(chosen):
-                hit = here & (free <= place)
-                apart += hit
-                free[hit] = place + GRAM
-            enough = apart >= needed
-            low, high = np.where(enough, low, middle), np.where(enough, middle, high)
-        place, line = np.nonzero(rank <= high)
-        number.append(block[line])
-        keys.append(found[place, line].view(np.int64))
-        places.append(place)
-    return np.concatenate(number), np.concatenate(keys), np.concatenate(places)
-
-
-def _keyed_lines(lines: DataFrame, edits: int, common: np.ndarray) -> DataFrame:
-    """Rows (key, line, chars, low, high, crowd) for keys that several different lines have.
-
-    ``low`` and ``high`` are the key's first and last place in the line, ``crowd`` is the number of lines.
-    """
-    shared = lines.sparkSession.sparkContext.broadcast(common)
+def _keyed(lines: DataFrame, keys_of, edits: int) -> DataFrame:
+    """Rows (key, line) for all keys of all lines."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.drop_duplicates("line")
-            texts, ids = batch["text"].tolist(), batch["line"].to_numpy()
-            chars = np.fromiter(map(len, texts), np.int32, len(texts))
-            number, key, place = line_keys(texts, edits, shared.value)
-            rows = pd.DataFrame({"key": key, "line": ids[number], "chars": chars[number], "low": place, "high": place})
-            again = rows.duplicated(["key", "line"], keep=False)
-            several = rows[again].groupby(["key", "line"], as_index=False).agg({"chars": "first", "low": "min", "high": "max"})
-            yield pd.concat([rows[~again], several])
-
-    rows = lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint, chars int, low int, high int")
-    under = W.partitionBy("key")
-    several = rows.withColumns({"least": F.min("line").over(under), "most": F.max("line").over(under)}).filter("least < most")
-    each = several.groupBy("key", "line").agg(*(F.first(c).alias(c) for c in ("chars", "low", "high")))
-    return each.withColumn("crowd", F.count("*").over(under))
-
-
-def _later_pairs(one: DataFrame, other: DataFrame, edits: int) -> DataFrame:
-    """Pairs (earlier, later) of keyed lines that can be near, the later from ``other``."""
-    a, b = (lambda c: F.col(f"one.{c}")), (lambda c: F.col(f"other.{c}"))
-    chars = F.least(a("chars"), b("chars"))
-    reach = F.greatest(F.lit(edits), F.floor(chars / SHARE))
-    meets = (
-        (a("key") == b("key")) & (a("first") < b("first")) & (F.abs(a("chars") - b("chars")) <= reach)
-        & (a("low") - reach <= b("high")) & (b("low") - reach <= a("high"))
-    )
-    met = one.alias("one").join(other.alias("other"), meets).select(
-        a("line").alias("earlier"), b("line").alias("later"), b("low").alias("low"), b("high").alias("high"),
-        (F.least(F.lit(SHARED), F.floor(chars / GRAM) - reach) - 1).alias("more"),
-    )
-    # Substrings that lie apart reach over as many lengths.
-    together = met.groupBy("earlier", "later").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.first("more").alias("more"))
-    return together.filter(F.col("high") - F.col("low") >= F.col("more") * GRAM).select("earlier", "later")
+            found, owners = [], []
+            for line, text in zip(batch["line"], batch["text"], strict=True):
+                own = keys_of(text.split(), edits)
+                found += own
+                owners += [line] * len(own)
+                if len(found) > KEYS_AT_ONCE:
+                    yield pd.DataFrame({"key": np.array(found, np.uint64).view(np.int64), "line": owners})
+                    found, owners = [], []
+            yield pd.DataFrame({"key": np.array(found, np.uint64).view(np.int64), "line": np.array(owners, np.int64)})
+
+    return lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint")
 
 
-def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """The later lines of those pairs (earlier, later) that are near."""
+def _near_lines(pairs: DataFrame, lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """The later line of each of the ``pairs`` (a, b) that is near."""
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(x, y, int(edits_allowed(min(len(x), len(y)), edits))) for x, y in zip(a, b, strict=True)], dtype=bool)
-
-    ids = pairs.select(F.col("earlier").alias("line")).union(pairs.select("later")).distinct().checkpoint()
-    texts = pick(lines.select("line", "text"), ids, "line").dropDuplicates(["line"]).checkpoint()
-    both = pairs.join(texts.select(F.col("line").alias("earlier"), F.col("text").alias("a")), "earlier").join(
-        texts.select(F.col("line").alias("later"), F.col("text").alias("b")), "later"
-    )
-    return both.filter(near("a", "b")).select(F.col("later").alias("line")).distinct().checkpoint()
-
-
-def _some_lines(lines: DataFrame, count: int) -> list[str]:
-    """About ``SAMPLED_LINES`` of ``count`` different lines."""
-    some = lines.filter(F.pmod("line", F.lit(-(-count // SAMPLED_LINES) or 1)) == 0).dropDuplicates(["line"])
-    return [r.text for r in some.select(F.substring("text", 1, SAMPLED_CHARS).alias("text")).limit(2 * SAMPLED_LINES).collect()]
-
-
-def repeated_lines(every: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """Rows (line, first, near) for lines that occur again or are near an earlier one.
-
-    ``every`` has (at, line, text): the place of each occurrence, in order, and the
-    line's hash.  ``first`` is the first place, ``near`` whether the line is near an earlier one,
-    which is only asked of lines with ``least_chars`` characters or more.
-    """
-    lines = every.filter(F.length("text") >= least_chars)
-    places = every.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
-    common = commonness(_some_lines(lines, places.count()))
-    keyed = _keyed_lines(lines, edits, common).join(places.select("line", "first"), "line").checkpoint()
-    crowded = keyed.filter(F.col("crowd") > CROWD)
-    hubs = crowded.groupBy("key").agg(F.min(F.struct("first", *(c for c in keyed.columns if c != "first"))).alias("hub")).select("hub.*")
-    compared = _later_pairs(hubs, crowded, edits).checkpoint()
-    near = _near_pairs(compared, lines, edits)
-
-    unsettled = keyed.join(near, "line", "left_anti")
-    rest = _later_pairs(keyed, unsettled, edits).join(compared, ["earlier", "later"], "left_anti").checkpoint()
-    near = near.union(_near_pairs(rest, lines, edits)).withColumn("near", F.lit(True))
-    found = places.join(near, "line", "left").filter("near or times > 1")
-    return found.select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
-
-
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        out = []
+        for x, y in zip(a, b, strict=True):
+            x, y = x.split(), y.split()
+            out.append(within_edits(x, y, edits_allowed(min(len(x), len(y)), edits)))
+        return pd.Series(out, dtype=bool)
+
+    ids = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().checkpoint()
+    texts = pick(lines.select("line", "text"), ids, "line").join(places.select("line", "first"), "line").checkpoint()
+    one, other = (texts.select(F.col("line").alias(c), F.struct("first", "line", "text").alias(f"of_{c}")) for c in "ab")
+    both = pairs.join(one, "a").join(other, "b").filter(near("of_a.text", "of_b.text"))
+    return both.select(F.when(F.col("of_a.first") > F.col("of_b.first"), F.col("a")).otherwise(F.col("b")).alias("line")).distinct().checkpoint()
+
+
+def _pairs(a: Column, b: Column) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+
+def near_lines(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
+    """Those of the ``lines`` (line, text), all different, that are near one with an earlier place (line, first)."""
+    index = _keyed(lines, index_keys, edits).checkpoint()
+    crowds = index.groupBy("key").count().filter(F.col("count") > CROWD).select("key").checkpoint()
+    probes = _keyed(lines, probe_keys, edits)
+    one, other = F.col("one.line"), F.col("other.line")
+
+    # Lines of a crowd and their places; the earliest is compared with all others.
+    placed = places.select("line", "first")
+    held = pick(index, crowds, "key").join(placed, "line").checkpoint()
+    asking = pick(probes, crowds, "key").join(placed, "line").checkpoint()
+    hubs = held.groupBy("key").agg(F.min_by("line", "first").alias("line"))
+    compared = hubs.alias("one").join(asking.alias("other"), "key").filter(one != other).select(*_pairs(one, other)).distinct().checkpoint()
+    settled = _near_lines(compared, lines, places, edits)
+
+    done = settled.withColumn("done", F.lit(True))
+    held, asking = (rows.join(done, "line", "left").withColumn("open", F.col("done").isNull()) for rows in (held, asking))
+    later_is_open = F.when(F.col("one.first") > F.col("other.first"), F.col("one.open")).otherwise(F.col("other.open"))
+    within = held.alias("one").join(asking.alias("other"), "key").filter((one != other) & later_is_open).select(*_pairs(one, other))
+    apart = pick(index, crowds, "key", "left_anti").alias("one").join(probes.alias("other"), "key").filter(one != other).select(*_pairs(one, other))
+    rest = apart.union(within).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+    return settled.union(_near_lines(rest, lines, places, edits)).distinct()
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove lines near an earlier one from the text; add ``n_lines`` and ``n_removed``.
 
     Earlier means a smaller id, or further up in the same text.  Lines are
     judged as they came in: one that is near a removed line goes too.  Lines of
-    fewer than ``least_chars`` characters go only if they equal an earlier one,
-    and blank lines always stay.  Null texts stay null with 0 lines.  Ids should be unique: rows that share one are judged
-    alike only where their lines are.  Rows with a null id stay as they are.
+    fewer than ``SHARE`` words go only if they equal an earlier one, and blank
+    lines always stay.  Null texts stay null with 0 lines.  Ids should be
+    unique: rows that share one lose the same places.  Rows with a null id stay
+    as they are.  Other columns are kept, whatever their names.
     """
-    if least_chars < (edits + 1) * GRAM:
-        raise ValueError(f"least_chars must be at least {GRAM} * (edits + 1)")
     checkpoint_dir(docs.sparkSession)
     ship_library(docs.sparkSession)
     split = F.split(F.col(text_col), "\n", -1)
     every = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(split).alias("place", "text"))
-    lines = every.filter(F.col("text").rlike(r"\S")).select(
-        F.struct("id", "place").alias("at"), F.xxhash64("text").alias("line"), "text"
-    )
-    repeated = repeated_lines(lines, edits, least_chars)
-    gone = (
-        lines.select("at", "line").join(repeated, "line").filter(F.col("near") | (F.col("at") > F.col("first")))
-        .groupBy(F.col("at.id").alias("_id")).agg(F.collect_set("at.place").alias("_gone"))
-    )
-    return _without(docs, gone, split, id_col, text_col)
+    lines = every.filter(F.col("text").rlike(r"\S")).select(F.struct("id", "place").alias("at"), F.xxhash64("text").alias("line"), "text")
+
+    places = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("times")).checkpoint()
+    several = places.filter("times > 1").select("line", "first")
+    again = lines.select("line", "at").join(several, "line").filter("at > first").select("at").checkpoint()
+    near = near_lines(pick(lines, again, "at", "left_anti"), places, edits)
+    gone = again.union(places.join(near, "line").select("first"))
+    return _without(docs, gone.groupBy("at.id").agg(F.collect_set("at.place").alias("places")).checkpoint(), split, id_col, text_col)
 
 
 def _without(docs: DataFrame, gone: DataFrame, split: Column, id_col: str, text_col: str) -> DataFrame:
-    """Texts without the lines whose places are in ``_gone``."""
+    """Texts without the lines at the ``places`` that ``gone`` (id, places) names."""
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, places: pd.Series) -> pd.Series:
@@ -299,10 +218,13 @@ def _without(docs: DataFrame, gone: DataFrame, split: Column, id_col: str, text_
         return pd.Series(out, dtype=object)
 
     old = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(*old).join(gone, F.col(id_col) == F.col("_id"), "left").withColumns({
-        "n_lines": F.when(F.col(text_col).isNull(), 0).otherwise(F.size(split)),
-        "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
-    })
+    few = (gone.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_IDS
+    whole = docs.select(F.col(id_col).alias("id"), F.struct(*old).alias("doc"), F.coalesce(F.size(split), F.lit(0)).alias("n_lines"))
+    joined = whole.join(F.broadcast(gone) if few else gone, "id", "left")
+    text = F.col("doc").getField(text_col)
     # Only texts that lose lines go through Python.
-    changed = kept(F.when(F.col("_gone").isNotNull(), F.col(text_col)), F.col("_gone"))
-    return joined.withColumn(text_col, F.coalesce(changed, F.col(text_col))).select(*old, "n_lines", "n_removed")
+    changed = F.coalesce(kept(F.when(F.col("places").isNotNull(), text), F.col("places")), text)
+    return joined.select(
+        *(changed.alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in old),
+        F.when(text.isNull(), 0).otherwise(F.col("n_lines")).alias("n_lines"), F.coalesce(F.size("places"), F.lit(0)).alias("n_removed"),
+    )
