@@ -11,9 +11,10 @@ with the runs of words at the few places to which edits before and behind can
 have moved a segment.  Pairs that meet are compared by a bit-parallel edit
 distance that follows only the diagonals within reach.
 
-A line goes if any earlier line is near.  Under a segment of many lines all are
-first compared with the earliest of them; only those it doesn't settle are
-compared with the others.  Equal lines count as one throughout.
+A line goes if any earlier line is near.  Lines that share a segment with many
+others are first compared with the earliest of these, their hub.  Those that it
+doesn't settle are compared only with lines that differ from the hub in part as
+they do.  Equal lines count as one throughout.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from hourscope.sources.workspace import checkpoint_dir
 EDITS = 2
 #: Words of the shorter line for each edit.
 SHARE = 5
-#: Above this many lines with the same segment, the earliest is compared first.
-CROWD = 32
+#: More lines than this with the same segment are a crowd.
+CROWD = 8
 #: Keys that a Python worker returns at a time.
 KEYS_AT_ONCE = 200_000
 
@@ -136,50 +137,99 @@ def _keyed(lines: DataFrame, keys_of, edits: int) -> DataFrame:
     return lines.select("line", "text").mapInPandas(keys, "key bigint, line bigint")
 
 
-def _near_lines(pairs: DataFrame, lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
-    """The later line of each of the ``pairs`` (a, b) that is near."""
+def marks(words: list[str], hub: list[str], edits: int) -> tuple[list[int], int]:
+    """Keys of the differences between a line and the hub of its crowd, and their number.
+
+    A difference is a pair of neighbouring words that only one of the two has.
+    An edit makes two new pairs at most and breaks two, so lines near each other
+    share one of the first 2 * ``edits`` + 1 new pairs in a fixed order.  Where
+    both have fewer than that they share one of the first 4 * ``edits`` + 1
+    differences, or have no more than 4 * ``edits`` between them.
+    """
+    own, other = set(zip(words, words[1:])), set(zip(hub, hub[1:]))
+    new = sorted(xxh64_intdigest(" ".join(pair)) for pair in own - other)
+    found = new[: 2 * edits + 1]
+    if len(new) <= 2 * edits:
+        every = new + [xxh64_intdigest(" ".join(pair), 1) for pair in other - own]
+        found = found + sorted(key ^ 1 for key in every)[: 4 * edits + 1]
+    return np.array(found, np.uint64).view(np.int64).tolist(), len(own ^ other)
+
+
+def _with_texts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the texts ``text_a`` and ``text_b`` of the lines ``a`` and ``b``."""
+    ids = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().checkpoint()
+    texts = pick(lines.select("line", "text"), ids, "line").checkpoint()
+    for side in "ab":
+        pairs = pairs.join(texts.select(F.col("line").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs
+
+
+def _near(a: list[str], b: list[str], edits: int) -> bool:
+    return within_edits(a, b, edits_allowed(min(len(a), len(b)), edits))
+
+
+def _near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that are near."""
 
     @F.pandas_udf("boolean")
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            x, y = x.split(), y.split()
-            out.append(within_edits(x, y, edits_allowed(min(len(x), len(y)), edits)))
-        return pd.Series(out, dtype=bool)
+        return pd.Series([_near(x.split(), y.split(), edits) for x, y in zip(a, b, strict=True)], dtype=bool)
 
-    ids = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct().checkpoint()
-    texts = pick(lines.select("line", "text"), ids, "line").join(places.select("line", "first"), "line").checkpoint()
-    one, other = (texts.select(F.col("line").alias(c), F.struct("first", "line", "text").alias(f"of_{c}")) for c in "ab")
-    both = pairs.join(one, "a").join(other, "b").filter(near("of_a.text", "of_b.text"))
-    return both.select(F.when(F.col("of_a.first") > F.col("of_b.first"), F.col("a")).otherwise(F.col("b")).alias("line")).distinct().checkpoint()
+    return _with_texts(pairs, lines).filter(near("text_a", "text_b")).select("a", "b")
+
+
+def _compared_with_hubs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Rows (hub, line, near, marks, size) for pairs of a hub ``a`` and a line ``b``."""
+
+    @F.pandas_udf("near boolean, marks array<bigint>, size int")
+    def compared(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        rows = []
+        for hub, line in zip(a, b, strict=True):
+            hub, line = hub.split(), line.split()
+            rows.append((_near(hub, line, edits), *marks(line, hub, edits)))
+        return pd.DataFrame(rows, columns=["near", "marks", "size"])
+
+    found = _with_texts(pairs, lines).select(F.col("a").alias("hub"), F.col("b").alias("line"), compared("text_a", "text_b").alias("found"))
+    return found.select("hub", "line", "found.*")
 
 
-def _pairs(a: Column, b: Column) -> list[Column]:
+def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
 def near_lines(lines: DataFrame, places: DataFrame, edits: int) -> DataFrame:
     """Those of the ``lines`` (line, text), all different, that are near one with an earlier place (line, first)."""
+    placed = places.select("line", "first")
     index = _keyed(lines, index_keys, edits).checkpoint()
     crowds = index.groupBy("key").count().filter(F.col("count") > CROWD).select("key").checkpoint()
-    probes = _keyed(lines, probe_keys, edits)
+    # One row without a line stands for each crowd.
+    asked = pick(index, crowds, "key", "left_anti").select("key", F.col("line").alias("indexed")).union(
+        crowds.select("key", F.lit(None).cast("bigint"))
+    )
+    met = _keyed(lines, probe_keys, edits).join(asked, "key").filter("indexed is null or indexed != line").checkpoint()
+
+    # A line also probes for its own segments, so these are all lines of each crowd.
+    members = met.filter("indexed is null").join(placed, "line")
+    hubs = members.groupBy("key").agg(F.min_by("line", "first").alias("a"))
+    with_hub = members.join(hubs, "key").filter("a != line").select("a", F.col("line").alias("b")).distinct().checkpoint()
+    compared = _compared_with_hubs(with_hub, lines, edits).checkpoint()
+    settled = compared.filter("near").select("line").distinct().checkpoint()
+
+    # The others can still be near a line of their crowd that differs from the hub in the same way.
+    members = compared.join(placed, "line").join(settled.withColumn("done", F.lit(True)), "line", "left")
+    marked = members.select("hub", "line", "first", "done", F.explode("marks").alias("mark"))
+    slight = members.filter(F.col("size") <= 4 * edits).select("hub", "line", "first", "done", "size")
+    later = (F.col("one.first") < F.col("other.first")) & F.col("other.done").isNull()
+    alike = marked.alias("one").join(marked.alias("other"), ["hub", "mark"]).filter(later)
+    both_slight = slight.alias("one").join(slight.alias("other"), "hub").filter(later & (F.col("one.size") + F.col("other.size") <= 4 * edits))
+
+    apart = met.filter("indexed is not null").select(*_ordered(F.col("indexed"), F.col("line")))
     one, other = F.col("one.line"), F.col("other.line")
-
-    # Lines of a crowd and their places; the earliest is compared with all others.
-    placed = places.select("line", "first")
-    held = pick(index, crowds, "key").join(placed, "line").checkpoint()
-    asking = pick(probes, crowds, "key").join(placed, "line").checkpoint()
-    hubs = held.groupBy("key").agg(F.min_by("line", "first").alias("line"))
-    compared = hubs.alias("one").join(asking.alias("other"), "key").filter(one != other).select(*_pairs(one, other)).distinct().checkpoint()
-    settled = _near_lines(compared, lines, places, edits)
-
-    done = settled.withColumn("done", F.lit(True))
-    held, asking = (rows.join(done, "line", "left").withColumn("open", F.col("done").isNull()) for rows in (held, asking))
-    later_is_open = F.when(F.col("one.first") > F.col("other.first"), F.col("one.open")).otherwise(F.col("other.open"))
-    within = held.alias("one").join(asking.alias("other"), "key").filter((one != other) & later_is_open).select(*_pairs(one, other))
-    apart = pick(index, crowds, "key", "left_anti").alias("one").join(probes.alias("other"), "key").filter(one != other).select(*_pairs(one, other))
-    rest = apart.union(within).distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-    return settled.union(_near_lines(rest, lines, places, edits)).distinct()
+    rest = apart.union(alike.select(*_ordered(one, other))).union(both_slight.select(*_ordered(one, other))).distinct().checkpoint()
+    near = _near_pairs(rest, lines, edits)
+    for side in "ab":
+        near = near.join(placed.select(F.col("line").alias(side), F.col("first").alias(f"first_{side}")), side)
+    return settled.union(near.select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")))).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

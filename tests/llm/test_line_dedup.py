@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from hourscope.llm.line_dedup import CROWD, drop_repeated_lines, index_keys, probe_keys, within_edits
+from hourscope.llm.line_dedup import CROWD, drop_repeated_lines, index_keys, marks, probe_keys, within_edits
 
 
 def plain_distance(a, b):
@@ -68,6 +68,18 @@ def test_near_lines_meet_in_the_index(edits):
     assert met > 1000
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_near_lines_differ_from_a_hub_alike(edits):
+    rnd = random.Random(edits)
+    for _ in range(6000):
+        size = rnd.choice([3, 300])
+        hub = words(rnd.randrange(5, 30), rnd, size=size)
+        a = edited(hub, rnd.randrange(1, 8), rnd)
+        b = edited(a, edits, rnd)
+        (of_a, size_a), (of_b, size_b) = marks(a, hub, edits), marks(b, hub, edits)
+        assert set(of_a) & set(of_b) or size_a + size_b <= 4 * edits, (hub, a, b)
+
+
 def test_lines_go_as_by_brute_force(spark):
     rnd = random.Random(3)
     lines = [" ".join(words(rnd.randrange(1, 30), rnd)) for _ in range(60)]
