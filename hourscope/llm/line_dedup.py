@@ -31,7 +31,7 @@ from hourscope.llm.picking import BROADCAST_IDS, pick
 from hourscope.session import ship_library
 from hourscope.sources.workspace import checkpoint_dir
 
-EDITS = 2
+EDITS = 3
 #: Words of the shorter line for each edit.
 SHARE = 5
 #: More lines than this with the same segment are a crowd.

@@ -18,7 +18,7 @@ def plain_distance(a, b):
     return row[-1]
 
 
-def near(a, b, edits=2):
+def near(a, b, edits=3):
     """Whether two lines differ by at most ``edits`` words, and by one in five of the shorter at most."""
     a, b = a.split(), b.split()
     return plain_distance(a, b) <= min(edits, min(len(a), len(b)) // 5)
