@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourscope.llm import fingerprint as fp
+from hourscope.llm import shingle_join
 from hourscope.llm.bpe import Tokenizer, token_count
 from hourscope.llm.components import connected_components
 from hourscope.llm.following import with_next
@@ -157,6 +158,17 @@ def test_crowded_keys_find_every_link_between_copies_unlike_the_first(spark, mon
     assert len({component for _, component in got.values()}) > 3
 
 
+def test_sets_that_share_only_a_part_are_not_set_apart_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("hourscope.llm.shingle_join.FREQUENT", 4)
+    rounds, compare = [], shingle_join._differences_from_hubs
+    monkeypatch.setattr(shingle_join, "_differences_from_hubs", lambda *given: rounds.append(1) or compare(*given))
+    # Each text has less of its own than the one before, and so lacks more than it adds.
+    made = [(i, " ".join(words(40, 3) + [f"own{i}x{k}" for k in range(24 - i)])) for i in range(20)]
+    got = {r.id: (r.n_shingles, r.component) for r in similarity_groups(docs(spark, made), 4, 85).collect()}
+    assert got == brute_groups(made, 4, 85)
+    assert len(rounds) <= 4
+
+
 def test_components_reach_the_smallest_node(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (60, 50), (7, 7)]
     got = dict(tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect())
