@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourscope.llm import fingerprint as fp
-from hourscope.llm import shingle_join
+from hourscope.llm import shingle_join, suffix_index
 from hourscope.llm.bpe import Tokenizer, token_count
 from hourscope.llm.components import connected_components
 from hourscope.llm.following import with_next
@@ -24,6 +24,7 @@ from hourscope.llm.language_id import language_of, learn_languages
 from hourscope.llm.line_dedup import drop_repeated_lines
 from hourscope.llm.mixing import mix_sources
 from hourscope.llm.neighbour_graph import _walk, nearest_neighbours
+from hourscope.llm.queries import documents_without_passages
 from hourscope.llm.shingle_join import similarity_groups
 from hourscope.llm.suffix_index import drop_repeated_passages
 from hourscope.llm.url_filter import Rule, judge_urls
@@ -175,6 +176,16 @@ def test_components_reach_the_smallest_node(spark):
     assert got == {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40, 60: 40}
 
 
+def test_passages_of_a_table_are_looked_up_in_the_indexes_of_earlier_batches(spark, texts, monkeypatch, tmp_path):
+    levels, scan = [], suffix_index.merge_scan
+    monkeypatch.setattr(suffix_index, "merge_scan", lambda new, earlier: levels.append(len(earlier)) or scan(new, earlier))
+    docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.n_removed for r in documents_without_passages(spark, str(tmp_path)).collect()}
+    # The second batch merges its index with the first one's.
+    assert levels == [0, 1, 1, 2]
+    assert got == {r.id: r.n_bytes - len(r.kept) for r in drop_repeated_passages(docs(spark, texts), 50).collect()}
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_passages_of_smaller_ids_go_byte_by_byte(spark, texts, batches):
     got = {r.id: (r.kept, r.n_bytes) for r in drop_repeated_passages(docs(spark, texts), 50, batches).collect()}
