@@ -37,16 +37,11 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def _append_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
-    return write
-
-
-def _latest_per_key(spark: SparkSession, path: str, keys, schema: T.StructType) -> DataFrame:
-    """Newest batch's row per key from an append-only batch folder."""
+def _latest_per_key(spark: SparkSession, path: str, keys, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Newest batch's row per key from a folder of batches, or of those ``before`` one."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     rows = spark.read.schema(full).parquet(path)
+    rows = rows if before is None else rows.where(F.col("batch_id") < before)
     cols = [f.name for f in schema.fields]
     values = [c for c in cols if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
@@ -60,10 +55,13 @@ _TOTALS_SCHEMA = T.StructType([
     T.StructField("cost_center", T.StringType()), T.StructField("site", T.StringType()),
     T.StructField("fiscal_year", T.IntegerType()), T.StructField("fiscal_period", T.IntegerType()),
     T.StructField("hour_code", T.IntegerType()), T.StructField("postings", T.LongType()),
-    T.StructField("actual_hours", T.DoubleType()), T.StructField("budget_hours", T.DoubleType()),
+    T.StructField("actual_hours", T.DecimalType(28, 2)), T.StructField("budget_hours", T.DecimalType(28, 2)),
     T.StructField("last_posted_at", T.TimestampType()),
 ])
 
+#: Up to so many repeated posting ids (8 bytes each) are broadcast; more are joined by a shuffle.
+_FEW_REPEATS = 1_000_000
+
 
 def _postings(spark: SparkSession, source: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(schemas.PAY_HOURS)
@@ -72,24 +70,57 @@ def _postings(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
+def _count_batch(output_dir: str):
+    """Batch writer: add the postings not counted before to the totals of their keys.
+
+    The ids of every batch are kept under ``seen/``.  Only ids are shuffled to
+    find copies; just the postings that have any are then looked at one by one.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ids = batch.groupBy("posting_id").agg((F.count(F.lit(1)) > 1).alias("several"))
+        if batch_id:
+            before = spark.read.parquet(f"{output_dir}/seen").where((F.col("batch_id") < batch_id) & ~F.col("earlier"))
+            before = before.select(F.col("posting_id").alias("id"), F.lit(True).alias("earlier"))
+            ids = ids.join(before, F.col("posting_id").eqNullSafe(F.col("id")), "left").drop("id")
+        else:
+            ids = ids.withColumn("earlier", F.lit(False))
+        own = f"{output_dir}/seen/batch_id={batch_id}"
+        ids.withColumn("earlier", F.coalesce("earlier", F.lit(False))).write.mode("overwrite").parquet(own)
+
+        again = spark.read.parquet(own).where("several or earlier").select(F.col("posting_id").alias("id"), "earlier")
+        again = F.broadcast(again) if again.count() <= _FEW_REPEATS else again
+        columns = ["posting_id", *TOTAL_KEYS, "actual_hours", "budget_hours", "posted_at"]
+        postings, same = batch.select(*columns), F.col("posting_id").eqNullSafe(F.col("id"))
+        copies = postings.join(again.where("not earlier"), same, "left_semi").dropDuplicates(["posting_id"])
+        new = postings.join(again, same, "left_anti").unionByName(copies).groupBy(*TOTAL_KEYS).agg(
+            F.count(F.lit(1)).alias("postings"), F.sum("actual_hours").alias("actual_hours"),
+            F.sum("budget_hours").alias("budget_hours"), F.max("posted_at").alias("last_posted_at"),
+        )
+        if batch_id:
+            totals = _latest_per_key(spark, f"{output_dir}/updates", TOTAL_KEYS, _TOTALS_SCHEMA, before=batch_id)
+            both = new.withColumn("new", F.lit(True)).unionByName(totals.withColumn("new", F.lit(False)))
+            new = both.groupBy(*TOTAL_KEYS).agg(
+                F.sum("postings").alias("postings"), F.sum("actual_hours").alias("actual_hours"),
+                F.sum("budget_hours").alias("budget_hours"), F.max("last_posted_at").alias("last_posted_at"), F.max("new").alias("new"),
+            ).where("new").drop("new")
+        typed = new.select(*[F.col(f.name).cast(f.dataType) for f in _TOTALS_SCHEMA])
+        typed.write.mode("overwrite").parquet(f"{output_dir}/updates/batch_id={batch_id}")
+
+    return write
+
+
 def start_period_totals(spark: SparkSession, source: str, output_dir: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None):
     """Start the running-totals stream over the posting files at ``source``.
 
-    Re-sent copies are dropped by posting id whenever they arrive, which keeps
-    every posting id seen in the state store; on a large feed use the RocksDB
-    state store provider so that state lives on local disk rather than heap.
+    Re-sent copies are dropped by posting id whenever they arrive.  The ids
+    seen are kept in a table beside the totals, not in memory.
     Late postings simply update their period: nothing is dropped for lateness.
     """
-    postings = _postings(spark, source, max_files_per_trigger)
-    totals = postings.dropDuplicates(["posting_id"]).groupBy(*TOTAL_KEYS).agg(
-        F.count(F.lit(1)).alias("postings"),
-        F.sum("actual_hours").cast("double").alias("actual_hours"),
-        F.sum("budget_hours").cast("double").alias("budget_hours"),
-        F.max("posted_at").alias("last_posted_at"),
-    )
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(_append_batch(f"{output_dir}/updates"))
+    writer = (_postings(spark, source, max_files_per_trigger).writeStream
+              .foreachBatch(_count_batch(output_dir))
               .option("checkpointLocation", f"{output_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -97,12 +128,13 @@ def start_period_totals(spark: SparkSession, source: str, output_dir: str, avail
 
 def read_period_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current totals: the newest update of every key."""
-    return _latest_per_key(spark, f"{output_dir}/updates", TOTAL_KEYS, _TOTALS_SCHEMA)
+    totals = _latest_per_key(spark, f"{output_dir}/updates", TOTAL_KEYS, _TOTALS_SCHEMA)
+    return totals.withColumns({c: F.col(c).cast("double") for c in ("actual_hours", "budget_hours")})
 
 
 # Layout of the streaming state; part of the default checkpoint folder name so
 # that a job whose state layout changed never resumes an older checkpoint.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _default_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -47,6 +47,20 @@ def test_running_totals_survive_restart_without_double_counting(spark, scratch):
     assert got == _brute_totals(first + second)
 
 
+def test_running_totals_keep_no_operator_state_and_count_copies_across_batches_once(spark, scratch):
+    src, out = f"{scratch}/landing", f"{scratch}/totals"
+    first = [hours_row(101, 8), hours_row(104, 2), hours_row(101, 0.1)]
+    second = [first[0], first[0], hours_row(101, 0.2), hours_row(206, 1)]
+    third = [first[1], second[2], second[3], hours_row(206, None)]
+    for name, rows in zip("abc", (first + first[:1], second, third)):
+        _land(spark, src, name, rows)
+        query = start_period_totals(spark, f"{src}/*", out)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    got = {r.hour_code: (r.postings, r.actual_hours) for r in read_period_totals(spark, out).collect()}
+    assert got == {101: (3, 8.3), 104: (1, 2.0), 206: (2, 1.0)}
+
+
 def test_closed_periods_emit_once_and_count_late_postings(spark, scratch, data_root):
     from hourscope.sources.inputs import read_table
 
