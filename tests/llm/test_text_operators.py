@@ -159,6 +159,16 @@ def test_crowded_keys_find_every_link_between_copies_unlike_the_first(spark, mon
     assert len({component for _, component in got.values()}) > 3
 
 
+def test_token_results_leave_a_worker_in_small_parts(spark, monkeypatch):
+    tokens = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(F, "pandas_udf", lambda kind: lambda work: lambda column: work)
+    texts = pd.Series([" ".join(words(2000, i)) for i in range(200)])
+    ids = list(tokens.encode(None)(iter([texts])))
+    back = list(tokens.decode(None)(iter(ids)))
+    assert len(ids) > 2 and max(part.str.len().sum() for part in ids) < 2_000_000
+    assert pd.concat(back).tolist() == texts.tolist()
+
+
 def test_sets_that_share_only_a_part_are_not_set_apart_one_by_one(spark, monkeypatch):
     monkeypatch.setattr("hourscope.llm.shingle_join.FREQUENT", 4)
     rounds, compare = [], shingle_join._differences_from_hubs
