@@ -123,3 +123,17 @@ def test_clashing_names_and_empty_tables(spark):
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, id long, gone long"))
     assert [tuple(r) for r in got.orderBy("doc_id").collect()] == [(1, "a b c d e f", 7, 8, 1, 0), (2, "", 7, 8, 1, 1)]
     assert not drop_repeated_lines(documents(spark, [])).collect()
+
+
+def test_one_run_serves_for_several_lengths():
+    rnd = random.Random(9)
+    asked = [len(probe_keys(words(n, rnd, size=10**9), 3)) for n in range(20, 60)]
+    # Each length within reach has 4 to 8 runs of its own, 26 in all.
+    assert max(asked) <= 16 and sum(asked) / len(asked) < 13
+
+
+def test_words_that_are_parted_by_other_blanks_meet():
+    a = "one two three\tfour five six seven eight nine ten".split()
+    b = "one two three four five six seven eight nine other".split()
+    assert set(index_keys(a, 3)) & set(probe_keys(b, 3))
+    assert index_keys([], 3) == probe_keys([], 3) == probe_keys(a[:4], 3) == []
