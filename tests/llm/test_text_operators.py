@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from hourscope.llm.bpe import Tokenizer, token_count
 from hourscope.llm.components import connected_components
 from hourscope.llm.following import with_next
 from hourscope.llm.html_text import main_text
-from hourscope.llm.language_id import language_of, learn_languages
+from hourscope.llm.language_id import UNKNOWN, language_of, learn_languages, predictions, profiles, unit
 from hourscope.llm.line_dedup import drop_repeated_lines
 from hourscope.llm.mixing import mix_sources
 from hourscope.llm.neighbour_graph import _walk, nearest_neighbours
@@ -107,6 +108,18 @@ def test_article_is_kept_without_its_surroundings():
     assert main_text("") == main_text("<script>x</script>") == ""
 
 
+def test_languages_are_predicted_in_little_memory():
+    texts = pd.Series([None, "17", *(" ".join(words(3, i % 50)) for i in range(9000))])
+    known = unit(profiles(["w1 w2 w3", "other words"]))
+    tracemalloc.start()
+    found = pd.concat(list(predictions(texts, ["a", "b"], known)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["lang"].tolist() == [UNKNOWN] * 2 + ["a"] * 9000
+    # All profiles at once take 37 MB, and three times that while they are scaled.
+    assert peak < 30e6
+
+
 def test_languages_of_held_out_texts(spark):
     sounds = {"aa": "lomira", "bb": "zkrtuv"}
     rnd = random.Random(5)
