@@ -209,6 +209,17 @@ def test_passages_of_a_table_are_looked_up_in_the_indexes_of_earlier_batches(spa
     assert got == {r.id: r.n_bytes - len(r.kept) for r in drop_repeated_passages(docs(spark, texts), 50).collect()}
 
 
+def test_only_passages_that_begin_like_another_documents_enter_the_indexes(spark, monkeypatch):
+    rows, scan = [], suffix_index.merge_scan
+    monkeypatch.setattr(suffix_index, "merge_scan", lambda new, earlier: rows.extend(new.collect()) or scan(new, earlier))
+    own = [" ".join(words(100, i, 10**9)) for i in range(6)]
+    common = " ".join(words(20, 77, 10**9))
+    texts = [*enumerate(own), (6, own[0][:300] + common), (7, common + own[1][:20])]
+    got = {r.id: r.n_bytes - len(r.kept) for r in drop_repeated_passages(docs(spark, texts), 50, 2).collect()}
+    assert {r.id for r in rows} == {0, 6, 7}
+    assert got == {**dict.fromkeys(range(6), 0), 6: 300, 7: len(common)}
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_passages_of_smaller_ids_go_byte_by_byte(spark, texts, batches):
     got = {r.id: (r.kept, r.n_bytes) for r in drop_repeated_passages(docs(spark, texts), 50, batches).collect()}
