@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +122,19 @@ def test_languages_are_predicted_in_little_memory():
     assert peak < 30e6
 
 
+def test_a_batch_of_texts_is_not_held_as_strings_while_languages_are_predicted(spark, monkeypatch):
+    for kind in ("arrow_udf", "pandas_udf"):
+        monkeypatch.setattr(F, kind, lambda returns: lambda work: lambda column: work)
+    texts = pa.array(f"{i} " * 1000 for i in range(1000, 9000))
+    tracemalloc.start()
+    found = [row["lang"] for part in language_of({}, None, spark)(iter([texts])) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [UNKNOWN] * 8000
+    # The texts have 40 MB.
+    assert peak < 20e6
+
+
 def test_languages_of_held_out_texts(spark):
     sounds = {"aa": "lomira", "bb": "zkrtuv"}
     rnd = random.Random(5)
@@ -182,6 +197,17 @@ def test_token_results_leave_a_worker_in_small_parts(spark, monkeypatch):
     assert pd.concat(back).tolist() == texts.tolist()
 
 
+def test_workers_drop_the_tokenizer_when_they_go_on_to_other_work(spark):
+    def coders(batches):
+        for _ in batches:
+            yield pd.DataFrame({"n": [sum(type(o).__name__ == "BytePairCoder" for o in gc.get_objects())]})
+
+    tokens = Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    many = spark.range(0, 64, 1, 16)
+    assert many.select(tokens.encode(F.col("id").cast("string")).alias("ids")).filter("length(ids) > 0").count() == 64
+    assert {r.n for r in many.mapInPandas(coders, "n long").collect()} == {0}
+
+
 def test_sets_that_share_only_a_part_are_not_set_apart_one_by_one(spark, monkeypatch):
     monkeypatch.setattr("hourscope.llm.shingle_join.FREQUENT", 4)
     rounds, compare = [], shingle_join._differences_from_hubs
